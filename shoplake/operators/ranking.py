@@ -41,3 +41,35 @@ def rank_by(df: DataFrame, value: str, ascending: bool, out: str) -> DataFrame:
         .select(value, (F.col("_off") + F.col("_before") + 1).alias(out))
     )
     return df.join(ranked, value)
+
+
+def running_max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out`` = max of ``value`` over rows with a smaller ``order`` (NULL if none).
+
+    A prefix maximum over a global order, computed without one task: rows are
+    range-partitioned by ``order``; each partition takes its own running
+    maximum, and the maxima of all earlier partitions (one value per
+    partition) are folded in afterwards. ``order`` must be unique.
+    """
+    spark = df.sparkSession
+    ranged = (
+        df.repartitionByRange(F.col(order)).withColumn("_pid", F.spark_partition_id())
+    ).checkpoint(eager=True)
+    maxima = sorted(
+        (r["_pid"], r["_m"])
+        for r in ranged.groupBy("_pid").agg(F.max(value).alias("_m")).collect()
+    )
+    carry, prefix = None, []
+    for pid, m in maxima:
+        prefix.append((pid, carry))
+        if m is not None:
+            carry = m if carry is None else max(carry, m)
+    value_type = dict(df.dtypes)[value]
+    prefix_df = spark.createDataFrame(prefix or [(0, None)], f"_pid INT, _carry {value_type}")
+    before = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.withColumn("_local", F.max(value).over(before))
+        .join(F.broadcast(prefix_df), "_pid")
+        .withColumn(out, F.greatest("_local", "_carry"))
+        .drop("_pid", "_local", "_carry")
+    )
