@@ -96,8 +96,9 @@ class VersionedTable:
         if version not in {v.number for v in vs}:
             raise VersionNotFound(f"table {self.root} has no version {version}")
         upto = [v for v in vs if v.number <= version]
-        base = max(i for i, v in enumerate(upto) if v.kind == "full")
-        return upto[base:]
+        fulls = [i for i, v in enumerate(upto) if v.kind == "full"]
+        # A table that was only ever appended to starts from its first version.
+        return upto[fulls[-1] if fulls else 0:]
 
     def read(self, version: int | None = None) -> DataFrame:
         """Contents as of ``version`` (default: the latest)."""
