@@ -387,3 +387,11 @@ p AS (
 SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT orders_id) AS orders
 FROM p WHERE pos > 1 GROUP BY 1, 2
 """
+
+# Strict upsert of batch 1 when no order matches two of its rows: matched orders
+# take their source row, every other source row is inserted.
+MERGE_UPSERT_SQL = """
+WITH s AS (SELECT orders_id, orders_date, order_customer_id, order_status FROM order_updates WHERE batch_no = 1)
+SELECT * FROM shop_orders WHERE orders_id NOT IN (SELECT orders_id FROM s WHERE orders_id IS NOT NULL)
+UNION ALL SELECT * FROM s
+"""
