@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.parsing import parse_once
+
 # The order record, field by field, in message key order.
 ORDER_FIELDS: list[tuple[str, str]] = [
     ("OrderID", "STRING"),
@@ -47,19 +49,20 @@ def wire_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def decode_columns(payload: Column) -> list[Column]:
-    """The 14 typed order columns parsed from a JSON payload column."""
-    rec = F.from_json(payload, _WIRE_DDL)
-    cols = []
-    for name, typ in ORDER_FIELDS:
-        field = rec.getField(name)
-        cols.append((wire_date(field) if typ == "DATE" else field).alias(name))
-    return cols
-
+def decode_orders(
+    df: DataFrame, payload: str = "payload", carry: tuple[str, ...] = (), after: tuple[str, ...] = ()
+) -> DataFrame:
+    """Typed order rows from message payloads, one row per message.
 
-def decode_orders(df: DataFrame, payload: str = "payload", carry: tuple[str, ...] = ()) -> DataFrame:
-    """Typed order rows from message payloads, one row per message."""
-    return df.select(*carry, *decode_columns(F.col(payload)))
+    ``carry`` columns are kept in front of the 14 order columns, ``after``
+    columns behind them.
+    """
+    rec = F.from_json(F.col(payload), _WIRE_DDL)
+    parsed = df.select(*carry, F.inline(F.array(rec)), *after)
+    cols = [
+        (wire_date(F.col(n)) if t == "DATE" else F.col(n)).alias(n) for n, t in ORDER_FIELDS
+    ]
+    return parsed.select(*carry, *cols, *after)
 
 
 def encode_order(*, cols: list[str] | None = None) -> Column:
@@ -71,16 +74,23 @@ def _is_text(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant")) == "STRING"
 
 
-def violation(payload: Column) -> Column:
-    """First broken rule of a message, or NULL for a good one.
+def with_violation(df: DataFrame, payload: str = "payload", out: str = "reason") -> DataFrame:
+    """Add ``out``: the first broken rule of each message, NULL for a good one.
 
     null_payload, not_json, missing_field, bad_type, out_of_domain - in that
     order. Types are judged on the parsed JSON value (a quoted number is text,
-    not a number).
+    not a number). The payload is parsed once per row for each view of it.
     """
-    keys = F.json_object_keys(payload)
-    rec = F.from_json(payload, _WIRE_DDL)
-    v = F.try_parse_json(payload)
+    text = F.col(payload)
+    parsed = df.select(
+        "*",
+        parse_once(
+            F.json_object_keys(text).alias("__keys"),
+            F.from_json(text, _WIRE_DDL).alias("__rec"),
+            F.try_parse_json(text).alias("__v"),
+        ),
+    )
+    keys, rec, v = F.col("__keys"), F.col("__rec"), F.col("__v")
     missing = F.lit(False)
     for name in ORDER_COLUMNS:
         missing = missing | ~F.array_contains(keys, name)
@@ -105,13 +115,14 @@ def violation(payload: Column) -> Column:
         | ~rec.getField("CustomerID").rlike(UUID_PATTERN)
         | ~rec.getField("ProductID").rlike(UUID_PATTERN)
     )
-    return (
-        F.when(payload.isNull() | (F.trim(payload) == ""), "null_payload")
+    reason = (
+        F.when(text.isNull() | (F.trim(text) == ""), "null_payload")
         .when(keys.isNull(), "not_json")
         .when(missing, "missing_field")
         .when(bad_type, "bad_type")
         .when(out_of_domain, "out_of_domain")
     )
+    return parsed.withColumn(out, reason).drop("__keys", "__rec", "__v")
 
 
 def key_set(payload: Column) -> Column:

@@ -29,7 +29,7 @@ def run_generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decoded_events(events: DataFrame) -> DataFrame:
     """Decoded order columns of each message, with its offset and broker time."""
-    return events.select("msg_offset", *ev.decode_columns(F.col("payload")), "msg_ts")
+    return ev.decode_orders(events, "payload", carry=("msg_offset",), after=("msg_ts",))
 
 
 def run_decode_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def run_publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_events(events: DataFrame) -> DataFrame:
-    return events.select("msg_offset", ev.violation(F.col("payload")).alias("reason"), "payload")
+    return ev.with_violation(events.select("msg_offset", "payload")).select("msg_offset", "reason", "payload")
 
 
 def quarantine_events(events: DataFrame, out_root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.parsing import parse_once
 from shoplake.operators.relational import distinct_values, preview
 from shoplake.session import fresh_dir
 from shoplake.sources import csv_export as csv
@@ -95,36 +96,61 @@ def run_initial_load_retail(spark: SparkSession, data_dir: str) -> DataFrame:
     return initial_load(lines, fresh_dir(spark, "bronze"))
 
 
-def _bad_line_reason(table: str) -> F.Column:
-    """First failing check of one export line: field_count, bad_value, null_key."""
+def check_export_lines(lines: DataFrame, table: str) -> DataFrame:
+    """Lines of one export with the first check they fail (NULL if clean):
+    field_count, bad_value, null_key. Each line is parsed once as text and
+    once with the declared types."""
     cols = csv.EXPORT_SCHEMAS[table]
-    raw = F.from_csv(F.col("line"), csv.text_ddl(table), csv.CSV_OPTIONS)
-    typed = F.from_csv(F.col("line"), csv.export_ddl(table), csv.CSV_OPTIONS)
-    bad_fields = []
+    parsed = lines.select(
+        "file_path",
+        "line_no",
+        "line",
+        parse_once(
+            F.from_csv(F.col("line"), csv.text_ddl(table), csv.CSV_OPTIONS).alias("__raw"),
+            F.from_csv(F.col("line"), csv.export_ddl(table), csv.CSV_OPTIONS).alias("__typed"),
+        ),
+    )
+    raw, typed = F.col("__raw"), F.col("__typed")
+    bad_value = F.lit(False)
     for name, typ in cols:
         if typ == "STRING":
             continue
         value = csv.strict_date(raw.getField(name)) if typ == "DATE" else typed.getField(name)
-        bad_fields.append(raw.getField(name).isNotNull() & value.isNull())
-    bad_value = F.lit(False)
-    for b in bad_fields:
-        bad_value = bad_value | b
-    return (
+        bad_value = bad_value | (raw.getField(name).isNotNull() & value.isNull())
+    reason = (
         F.when(csv.field_count(F.col("line")) != len(cols), F.lit("field_count"))
         .when(bad_value, F.lit("bad_value"))
         .when(raw.getField(cols[0][0]).isNull(), F.lit("null_key"))
     )
+    return parsed.select(
+        "file_path", "line_no", F.lit(table).alias("table_name"), reason.alias("reason"), "line"
+    )
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Every export line with its table name and the reason it fails (NULL if clean)."""
-    table = csv.export_table_name(F.col("file_path"))
-    reason = F.lit("unknown_table")
-    for name in reversed(csv.EXPORT_TABLES):
-        reason = F.when(table == name, _bad_line_reason(name)).otherwise(reason)
-    return lines.select(
-        "file_path", "line_no", table.alias("table_name"), reason.alias("reason"), "line"
+    """Every export line with its table name and the reason it fails (NULL if clean).
+
+    Each export is checked on its own slice of the lines (the path-prefix
+    filter reaches the scan), with its own schema; lines of other folders are
+    marked ``unknown_table``.
+    """
+    parts = [check_export_lines(export_lines(lines, t), t) for t in csv.EXPORT_TABLES]
+    known = F.lit(False)
+    for t in csv.EXPORT_TABLES:
+        known = known | F.col("file_path").startswith(f"{EXPORT_ROOT}/{t}/")
+    parts.append(
+        lines.where(~known).select(
+            "file_path",
+            "line_no",
+            csv.export_table_name(F.col("file_path")).alias("table_name"),
+            F.lit("unknown_table").alias("reason"),
+            "line",
+        )
     )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def quarantine_lines(lines: DataFrame, out_root: str) -> DataFrame:

@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.parsing import parse_once
+
 # Declared column lists of the six exports, in file order. Ids are BIGINT
 # because exported values exceed the 32-bit range.
 EXPORT_SCHEMAS: dict[str, list[tuple[str, str]]] = {
@@ -116,9 +118,9 @@ def parse_export_lines(
     ``carry`` names columns kept in front, e.g. the file and line number.
     """
     record = F.from_csv(F.col(line_col), export_ddl(table), CSV_OPTIONS)
-    return lines.select(*carry, record.alias("r")).select(
-        *carry, *_typed_columns(F.col("r"), table)
-    )
+    # Expand through a generator so each line is parsed once, not once per column.
+    parsed = lines.select(*carry, parse_once(record.alias("r")))
+    return parsed.select(*carry, *_typed_columns(F.col("r"), table))
 
 
 def read_export_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -56,7 +56,7 @@ def test_violation_reasons(spark):
         12: good(Coupon="SAVE"), 13: good(OrderID=5),
     }
     df = spark.createDataFrame(list(payloads.items()), "msg_offset BIGINT, payload STRING")
-    got = {r[0]: r[1] for r in df.select("msg_offset", ev.violation(F.col("payload"))).collect()}
+    got = {r["msg_offset"]: r["reason"] for r in ev.with_violation(df).collect()}
     assert got == {
         1: "null_payload", 2: "null_payload", 3: "not_json", 4: "not_json", 5: "missing_field",
         6: "bad_type", 7: "bad_type", 8: "bad_type", 9: "out_of_domain", 10: "out_of_domain",
@@ -82,7 +82,8 @@ def test_generation_independent_of_partitioning(spark):
 
 def test_generated_domains(spark):
     df = generate_orders(spark.range(0, 3000), seed=1)
-    assert df.where(ev.violation(ev.encode_order()).isNotNull()).count() == 0
+    checked = ev.with_violation(df.select(ev.encode_order().alias("payload")))
+    assert checked.where(F.col("reason").isNotNull()).count() == 0
     assert df.select("OrderID").distinct().count() == 3000
     stats = df.agg(F.min("Price"), F.max("Price"), F.min("Quantity"), F.max("Quantity")).first()
     assert 10 <= stats[0] and stats[1] <= 500 and stats[2] == 1 and stats[3] == 5
