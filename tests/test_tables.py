@@ -41,24 +41,45 @@ def test_update_assignments_read_old_row(spark):
     assert (out["a"], out["b"]) == (10, 1)
 
 
-def test_merge_null_keys_and_duplicates(spark):
+# Both upsert plans: broadcast the small source, or shuffle both sides.
+PLANS = pytest.mark.parametrize("broadcast_rows", [1_000_000, None], ids=["broadcast", "shuffle"])
+
+
+@PLANS
+def test_merge_null_keys_and_duplicates(spark, broadcast_rows):
     out = merge(ids(spark, EDGE), ids(spark, [None, 2, 9, 9]), "id",
-                update={"id": "s.id"}, insert={"id": "s.id"})
+                update={"id": "s.id"}, insert={"id": "s.id"}, broadcast_rows=broadcast_rows)
     assert sorted_ids(out) == [None, None, -4, -3, 2, 2, 9, 9]
 
 
-def test_merge_ambiguous_match_fails(spark):
+@PLANS
+def test_merge_ambiguous_match_fails(spark, broadcast_rows):
     with pytest.raises(PySparkException, match="several source rows"):
-        merge(ids(spark, EDGE), ids(spark, [2, 2]), "id").collect()
+        merge(ids(spark, EDGE), ids(spark, [2, 2]), "id", broadcast_rows=broadcast_rows).collect()
 
 
-def test_merge_partial_maps(spark):
+@PLANS
+def test_merge_partial_maps(spark, broadcast_rows):
     target = spark.createDataFrame([(1, "a", 5)], "k BIGINT, v STRING, q INT")
     source = spark.createDataFrame([(1, "b", 9), (2, "c", 7)], "k BIGINT, v STRING, q INT")
-    out = merge(target, source, "k", update={"v": "s.v"}, insert={"k": "s.k"})
+    out = merge(target, source, "k", update={"v": "s.v"}, insert={"k": "s.k"}, broadcast_rows=broadcast_rows)
     assert sorted(tuple(r) for r in out.collect()) == [(1, "b", 5), (2, None, None)]
 
 
+def test_merge_plans_agree_on_orders(spark, odd_dir):
+    from shoplake.sources.lake import read_table
+
+    orders = read_table(spark, odd_dir, "shop_orders")
+    batch = read_table(spark, odd_dir, "order_updates").where("batch_no = 2").select(*orders.columns)
+    from shoplake.plans.tables import reduce_batch
+
+    source = reduce_batch(read_table(spark, odd_dir, "order_updates").where("batch_no = 2"))
+    a = merge(orders, source, "orders_id", broadcast_rows=1_000_000)
+    b = merge(orders, source, "orders_id", broadcast_rows=None)
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+    assert batch.count() > 0
+
+
 def test_reference_walkthrough(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"))
     got = golden_sequence(table, spark.range(0, 5), spark.range(5, 10), spark.range(0, 20))
@@ -138,9 +159,13 @@ small_ids = st.lists(st.one_of(st.none(), st.integers(-6, 6)), max_size=8)
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(target=small_ids, source=st.lists(st.one_of(st.none(), st.integers(-6, 6)), max_size=6, unique=True))
-def test_merge_matches_list_model(spark, target, source):
-    out = merge(ids(spark, target), ids(spark, source), "id")
+@given(
+    target=small_ids,
+    source=st.lists(st.one_of(st.none(), st.integers(-6, 6)), max_size=6, unique=True),
+    broadcast=st.booleans(),
+)
+def test_merge_matches_list_model(spark, target, source, broadcast):
+    out = merge(ids(spark, target), ids(spark, source), "id", broadcast_rows=1000 if broadcast else None)
     matched = {s for s in source if s is not None and s in target}
     expected = list(target) + [s for s in source if s is None or s not in matched]
     key = _null_first
