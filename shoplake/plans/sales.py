@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.ranking import segmented_scan
 from shoplake.session import fresh_dir
 from shoplake.sources.lake import read_table
 
@@ -167,30 +168,30 @@ def running_customer_spend(orders: DataFrame, items: DataFrame) -> DataFrame:
     heads = orders.where(
         F.col("order_customer_id").isNotNull() & F.col("orders_date").isNotNull()
     ).select("orders_id", "orders_date", "order_customer_id")
-    joined = _orders_with_totals(items, heads, "left").withColumn(
-        "order_revenue", F.coalesce(F.col("revenue"), F.lit(0.0))
+    joined = _orders_with_totals(items, heads, "left").select(
+        "order_customer_id", "orders_id", "orders_date",
+        F.coalesce(F.col("revenue"), F.lit(0.0)).alias("order_revenue"),
     )
-    w = Window.partitionBy("order_customer_id").orderBy("orders_date", "orders_id")
-    return joined.select(
+    # A segmented scan, not a per-customer window: a customer with a large
+    # share of all orders is spread over several tasks.
+    scanned = segmented_scan(joined, "order_customer_id", ["orders_date", "orders_id"], sum_col="order_revenue")
+    return scanned.select(
         F.col("order_customer_id").alias("customer_id"),
         "orders_id",
         "orders_date",
-        F.row_number().over(w).cast("int").alias("order_no"),
+        F.col("_pos").cast("int").alias("order_no"),
         "order_revenue",
-        F.sum("order_revenue")
-        .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .alias("cumulative_spend"),
+        F.col("_running").alias("cumulative_spend"),
     )
 
 
 def inter_order_gap(orders: DataFrame) -> DataFrame:
     heads = orders.where(
         F.col("order_customer_id").isNotNull() & F.col("orders_date").isNotNull()
-    )
-    w = Window.partitionBy("order_customer_id").orderBy("orders_date", "orders_id")
-    gaps = heads.select(
-        "order_customer_id",
-        F.datediff(F.col("orders_date"), F.lag("orders_date").over(w)).alias("gap"),
+    ).select("order_customer_id", "orders_date", "orders_id")
+    scanned = segmented_scan(heads, "order_customer_id", ["orders_date", "orders_id"], lag_col="orders_date")
+    gaps = scanned.select(
+        "order_customer_id", F.datediff(F.col("orders_date"), F.col("_prev")).alias("gap")
     )
     return (
         gaps.groupBy(F.col("order_customer_id").alias("customer_id"))

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shoplake.operators.ranking import rank_by, running_max_before
+from shoplake.operators.ranking import rank_by, running_max_before, segmented_scan
 from shoplake.plans.customers import connected_ids, customer_identity_graph
 from shoplake.functions.text import fold_text
 from shoplake.sources.lake import read_table
@@ -83,3 +83,22 @@ def test_components_follow_long_chains(spark):
     nodes = spark.range(1, 41).select(F.col("id").alias("customer_id"))
     labels = {r["customer_id"]: r["label"] for r in connected_ids(nodes, links).collect()}
     assert set(labels.values()) == {1}
+
+
+def test_segmented_scan_splits_a_hot_key(spark):
+    rnd = random.Random(12)
+    # Key 7 holds most rows, so it spans several range partitions.
+    rows = [(7 if rnd.random() < 0.6 else rnd.randint(0, 30), i, float(rnd.randint(1, 9))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k BIGINT, o BIGINT, v DOUBLE").repartition(16)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {r["o"]: (r["_pos"], r["_running"], r["_prev"])
+               for r in segmented_scan(df, "k", ["o"], sum_col="v", lag_col="o").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    state = {}
+    for k, o, v in sorted(rows):
+        pos, total, prev = state.get(k, (0, 0.0, None))
+        pos, total = pos + 1, total + v
+        assert got[o] == (pos, total, prev)
+        state[k] = (pos, total, o)
