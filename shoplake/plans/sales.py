@@ -36,6 +36,17 @@ def unique_items(items: DataFrame, *cols: str) -> DataFrame:
     return items.select(ITEM_KEY, *[c for c in cols if c != ITEM_KEY]).dropDuplicates([ITEM_KEY])
 
 
+def lines_by_order(items: DataFrame, *cols: str) -> DataFrame:
+    """Distinct lines, hash-partitioned by order id.
+
+    Copies of a line share its order id, so removing copies per (order, line)
+    runs on the order-id partitioning, and a following join or aggregate on
+    the order id reuses it: the lines are shuffled once.
+    """
+    keep = [ORDER_KEY, ITEM_KEY] + [c for c in cols if c not in (ORDER_KEY, ITEM_KEY)]
+    return items.select(*keep).repartition(ORDER_KEY).dropDuplicates([ORDER_KEY, ITEM_KEY])
+
+
 def order_totals(items: DataFrame) -> DataFrame:
     """Per order: distinct lines, units and revenue.
 
@@ -43,11 +54,8 @@ def order_totals(items: DataFrame) -> DataFrame:
     order and line id) and summing per order both run on that partitioning,
     so the plan has a single exchange.
     """
-    lines = (
-        items.where(F.col(ORDER_KEY).isNotNull())
-        .select(ORDER_KEY, ITEM_KEY, "order_item_quantity", "order_item_subtotal")
-        .repartition(ORDER_KEY)
-        .dropDuplicates([ORDER_KEY, ITEM_KEY])
+    lines = lines_by_order(
+        items.where(F.col(ORDER_KEY).isNotNull()), "order_item_quantity", "order_item_subtotal"
     )
     return lines.groupBy(F.col(ORDER_KEY).alias("order_id")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -133,9 +141,9 @@ def monthly_revenue_growth(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def product_rank_per_month(items: DataFrame, orders: DataFrame, top: int = 5) -> DataFrame:
-    lines = unique_items(items, ORDER_KEY, PRODUCT_KEY, "order_item_quantity").where(
-        F.col(PRODUCT_KEY).isNotNull() & F.col("order_item_quantity").isNotNull()
-    )
+    lines = lines_by_order(
+        items.where(F.col(ORDER_KEY).isNotNull()), PRODUCT_KEY, "order_item_quantity"
+    ).where(F.col(PRODUCT_KEY).isNotNull() & F.col("order_item_quantity").isNotNull())
     heads = orders.where(F.col("orders_date").isNotNull()).select(
         "orders_id", F.trunc("orders_date", "month").alias("month")
     )
@@ -237,9 +245,7 @@ def enrich_order_items(
     line. Hot customers and products are skewed join keys; adaptive execution
     splits skewed partitions of the line side (or broadcasts a small side).
     """
-    lines = unique_items(
-        items, ORDER_KEY, PRODUCT_KEY, "order_item_quantity", "order_item_subtotal"
-    )
+    lines = lines_by_order(items, PRODUCT_KEY, "order_item_quantity", "order_item_subtotal")
     heads = orders.select("orders_id", "orders_date", "order_status", "order_customer_id")
     buyers = customers.select("customer_id", "customer_city")
     catalog = products.select("product_id", "product_owner", "product_price")
