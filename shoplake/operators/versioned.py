@@ -105,6 +105,10 @@ class VersionedTable:
         chain = self._chain(version)
         return self.spark.read.parquet(*[v.path for v in chain])
 
+    def appends_since_snapshot(self) -> int:
+        """Versions appended after the newest full version (0 for a fresh snapshot)."""
+        return len(self._chain(None)) - 1
+
     def base_version(self) -> int:
         """Newest full version: the snapshot a stream over the table starts from."""
         return self._chain(None)[0].number
