@@ -152,12 +152,13 @@ def product_rank_per_month(items: DataFrame, orders: DataFrame, top: int = 5) ->
         .groupBy("month", F.col(PRODUCT_KEY).alias("product_id"))
         .agg(F.sum("order_item_quantity").cast("bigint").alias("units"))
     )
+    # A dense rank depends only on the distinct unit totals of the month, so
+    # only those are ranked; the top ``top`` values per month (bounded by the
+    # calendar) are broadcast back onto the products.
+    values = units.select("month", "units").distinct()
     w = Window.partitionBy("month").orderBy(F.col("units").desc())
-    return (
-        units.withColumn("rank", F.dense_rank().over(w).cast("int"))
-        .where(F.col("rank") <= top)
-        .select("month", "product_id", "units", "rank")
-    )
+    best = values.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    return units.join(F.broadcast(best), ["month", "units"]).select("month", "product_id", "units", "rank")
 
 
 def customer_lifetime_value(orders: DataFrame, items: DataFrame) -> DataFrame:
