@@ -125,10 +125,15 @@ def apply_changes(table: VersionedTable, updates: DataFrame) -> list[int]:
     return written
 
 
-def order_change_chain(spark: SparkSession, data_dir: str) -> VersionedTable:
+def order_change_chain(spark: SparkSession, data_dir: str, through_batch: int | None = None) -> VersionedTable:
+    """A fresh orders table: version 0 = shop_orders, then one version per
+    change batch (all of them, or those up to ``through_batch``)."""
     table = _new_table(spark, "orders")
     table.overwrite(_orders(spark, data_dir), tag="initial")
-    apply_changes(table, _updates(spark, data_dir))
+    updates = _updates(spark, data_dir)
+    if through_batch is not None:
+        updates = updates.where(F.col("batch_no") <= through_batch)
+    apply_changes(table, updates)
     return table
 
 
@@ -166,7 +171,8 @@ def version_diff(old: DataFrame, new: DataFrame, key: str = "orders_id") -> Data
 
 
 def run_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = order_change_chain(spark, data_dir)
+    """What the first change batch did: versions 0 and 1 are all it needs."""
+    table = order_change_chain(spark, data_dir, through_batch=1)
     return version_diff(table.read(0), table.read(1))
 
 

@@ -42,27 +42,28 @@ def test_update_assignments_read_old_row(spark):
 
 
 # Both upsert plans: broadcast the small source, or shuffle both sides.
-PLANS = pytest.mark.parametrize("broadcast_rows", [1_000_000, None], ids=["broadcast", "shuffle"])
+PLANS = pytest.mark.parametrize("plan", [dict(broadcast_rows=1_000_000, min_target_bytes=0),
+                                         dict(broadcast_rows=None)], ids=["broadcast", "shuffle"])
 
 
 @PLANS
-def test_merge_null_keys_and_duplicates(spark, broadcast_rows):
+def test_merge_null_keys_and_duplicates(spark, plan):
     out = merge(ids(spark, EDGE), ids(spark, [None, 2, 9, 9]), "id",
-                update={"id": "s.id"}, insert={"id": "s.id"}, broadcast_rows=broadcast_rows)
+                update={"id": "s.id"}, insert={"id": "s.id"}, **plan)
     assert sorted_ids(out) == [None, None, -4, -3, 2, 2, 9, 9]
 
 
 @PLANS
-def test_merge_ambiguous_match_fails(spark, broadcast_rows):
+def test_merge_ambiguous_match_fails(spark, plan):
     with pytest.raises(PySparkException, match="several source rows"):
-        merge(ids(spark, EDGE), ids(spark, [2, 2]), "id", broadcast_rows=broadcast_rows).collect()
+        merge(ids(spark, EDGE), ids(spark, [2, 2]), "id", **plan).collect()
 
 
 @PLANS
-def test_merge_partial_maps(spark, broadcast_rows):
+def test_merge_partial_maps(spark, plan):
     target = spark.createDataFrame([(1, "a", 5)], "k BIGINT, v STRING, q INT")
     source = spark.createDataFrame([(1, "b", 9), (2, "c", 7)], "k BIGINT, v STRING, q INT")
-    out = merge(target, source, "k", update={"v": "s.v"}, insert={"k": "s.k"}, broadcast_rows=broadcast_rows)
+    out = merge(target, source, "k", update={"v": "s.v"}, insert={"k": "s.k"}, **plan)
     assert sorted(tuple(r) for r in out.collect()) == [(1, "b", 5), (2, None, None)]
 
 
@@ -74,7 +75,7 @@ def test_merge_plans_agree_on_orders(spark, odd_dir):
     from shoplake.plans.tables import reduce_batch
 
     source = reduce_batch(read_table(spark, odd_dir, "order_updates").where("batch_no = 2"))
-    a = merge(orders, source, "orders_id", broadcast_rows=1_000_000)
+    a = merge(orders, source, "orders_id", broadcast_rows=1_000_000, min_target_bytes=0)
     b = merge(orders, source, "orders_id", broadcast_rows=None)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
     assert batch.count() > 0
@@ -165,7 +166,8 @@ small_ids = st.lists(st.one_of(st.none(), st.integers(-6, 6)), max_size=8)
     broadcast=st.booleans(),
 )
 def test_merge_matches_list_model(spark, target, source, broadcast):
-    out = merge(ids(spark, target), ids(spark, source), "id", broadcast_rows=1000 if broadcast else None)
+    plan = dict(broadcast_rows=1000, min_target_bytes=0) if broadcast else dict(broadcast_rows=None)
+    out = merge(ids(spark, target), ids(spark, source), "id", **plan)
     matched = {s for s in source if s is not None and s in target}
     expected = list(target) + [s for s in source if s is None or s not in matched]
     key = _null_first
@@ -181,3 +183,13 @@ def test_update_delete_match_list_model(spark, values):
     assert sorted_ids(update_where(df, "id % 2 = 0", {"id": "id + 100"})) == sorted(up, key=key)
     kept = [v for v in values if v is None or v % 2 != 0]
     assert sorted_ids(delete_where(df, "id % 2 = 0")) == sorted(kept, key=key)
+
+
+def test_plan_choice_follows_sizes(spark):
+    from shoplake.operators.mutations import estimated_bytes
+
+    assert estimated_bytes(spark.range(0, 10)) is not None
+    big = merge(ids(spark, [1, 2]), ids(spark, [2, 3]), "id", min_target_bytes=0)
+    small = merge(ids(spark, [1, 2]), ids(spark, [2, 3]), "id")
+    assert "BroadcastHashJoin" in big._jdf.queryExecution().executedPlan().toString()
+    assert sorted_ids(big) == sorted_ids(small) == [1, 2, 3]
