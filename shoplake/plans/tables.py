@@ -28,7 +28,7 @@ def _new_table(spark: SparkSession, name: str) -> VersionedTable:
     return VersionedTable(spark, f"{fresh_dir(spark, 'tables')}/{name}")
 
 
-# -- the walkthrough -------------------------------------------------------
+# -- overwrite, update, delete and upsert in sequence ---------------------
 
 
 def golden_sequence(table: VersionedTable, first: DataFrame, second: DataFrame, upsert: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def test_merge_plans_agree_on_orders(spark, odd_dir):
     assert batch.count() > 0
 
 
-def test_reference_walkthrough(spark, tmp_path):
+def test_overwrite_update_delete_upsert_sequence(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"))
     got = golden_sequence(table, spark.range(0, 5), spark.range(5, 10), spark.range(0, 20))
     by_version = {}
