@@ -65,9 +65,14 @@ def decode_orders(
     return parsed.select(*carry, *cols, *after)
 
 
+def json_col(*cols: str | Column) -> Column:
+    """One compact JSON object of the given columns (NULL fields omitted)."""
+    return F.to_json(F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols]))
+
+
 def encode_order(*, cols: list[str] | None = None) -> Column:
     """Compact JSON object of the order fields, in key order; NULL fields omitted."""
-    return F.to_json(F.struct(*[F.col(c) for c in (cols or ORDER_COLUMNS)]))
+    return json_col(*(cols or ORDER_COLUMNS))
 
 
 def _is_text(v: Column, name: str) -> Column:

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+
+def id_range(spark: SparkSession, start: int, end: int, partitions: int | None = None) -> DataFrame:
+    """Half-open sequence ``start .. end-1`` in one BIGINT column ``id``."""
+    return spark.range(start, end, numPartitions=partitions)
 
 
 def project(df: DataFrame, *cols: str | Column) -> DataFrame:

@@ -153,20 +153,19 @@ def stream_tag(checkpoint: str, batch_id: int) -> str:
     return f"s{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
 
 
-def append_stream(df: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None = None):
-    """Append each micro-batch of a stream to ``table`` as one new version.
+def overwrite_table(df: DataFrame, path: str) -> int:
+    """Create the table at ``path`` or replace all its rows; returns the new version."""
+    return VersionedTable(df.sparkSession, path).overwrite(df)
 
-    The batch is skipped if a version with its tag already exists, so a batch
-    replayed after a failure is written once.
-    """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.append_once(batch, stream_tag(checkpoint, batch_id))
+def append_table(df: DataFrame, path: str) -> int:
+    """Add rows to the table at ``path``; returns the new version."""
+    return VersionedTable(df.sparkSession, path).append(df)
+
 
-    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+def read_versioned(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The table at ``path`` as of ``version`` (default: the latest)."""
+    return VersionedTable(spark, path).read(version)
 
 
 def table_stream(spark: SparkSession, table: VersionedTable, checkpoint: str) -> DataFrame:

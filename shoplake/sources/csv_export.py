@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplake.functions.parsing import parse_once
 
@@ -123,6 +124,21 @@ def parse_export_lines(
     return parsed.select(*carry, *_typed_columns(F.col("r"), table))
 
 
+def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Headerless, comma-separated, positional CSV with a declared schema.
+
+    Spark's permissive defaults apply: unparsable fields are NULL and the row
+    is kept, short rows are padded with NULL, extra fields are dropped. No
+    schema is inferred, so there is no extra pass over the data.
+    """
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+
+
+def load_table_export(spark: SparkSession, lake_root: str, table: str) -> DataFrame:
+    """Typed rows of one table's export files under ``<lake_root>/Bronze/retail_db/<table>/``."""
+    return read_export_folder(spark, f"{lake_root.rstrip('/')}/Bronze/retail_db/{table}", table)
+
+
 def read_export_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Scan a folder of headerless CSV export files with the declared schema.
 

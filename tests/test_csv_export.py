@@ -133,3 +133,23 @@ def test_initial_load_rerun_replaces(spark, small_dir, tmp_path):
     assert first == second
     for table, row in first.items():
         assert row["loaded_rows"] == ingest.export_lines(lines, table).count()
+
+
+def test_export_folder_matches_line_parser(spark, small_dir, tmp_path):
+    lines = read_table(spark, small_dir, "bronze_lines")
+    for table in ("customers", "orders"):
+        picked = ingest.export_lines(lines, table).orderBy("line_no").collect()
+        folder = tmp_path / "Bronze" / "retail_db" / table
+        folder.mkdir(parents=True)
+        (folder / "part-00000").write_text("".join(r["line"] + "\n" for r in picked), encoding="utf-8")
+        from_files = csv_export.load_table_export(spark, str(tmp_path), table).drop("file_path")
+        from_lines = ingest.load_export(lines, table).drop("file_path", "line_no")
+        assert sorted(map(tuple, from_files.collect()), key=str) == sorted(map(tuple, from_lines.collect()), key=str)
+
+
+def test_read_csv_with_declared_schema(spark, tmp_path):
+    # Made-up headerless export with a short row, an extra field and a bad number.
+    (tmp_path / "d.csv").write_text('1,Fitness\n2\nx,Golf\n3,"Golf, Tennis",extra\n')
+    rows = csv_export.read_csv(spark, str(tmp_path), "departments_id INT, departments_name STRING").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(
+        [(1, "Fitness"), (2, None), (None, "Golf"), (3, "Golf, Tennis")], key=str)
