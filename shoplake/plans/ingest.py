@@ -190,3 +190,39 @@ def run_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTINCT_ORDER_STATUS_SQL = "SELECT DISTINCT order_status FROM shop_orders"
 
 PREVIEW_ORDERS_SQL = "SELECT * FROM shop_orders ORDER BY orders_id LIMIT 20"
+
+
+def repeated_export_lines(lines: DataFrame) -> DataFrame:
+    """Export lines that repeat an earlier line of the same file.
+
+    One row per repeated line: its position, the first position where the same
+    text appeared, and the table. An aggregate per (file, text) finds the first
+    position and joins it back, so a text repeated many times is one group key,
+    not a window held by one task.
+    """
+    first = lines.groupBy("file_path", "line").agg(
+        F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies")
+    ).where(F.col("copies") > 1)
+    return (
+        lines.join(first, ["file_path", "line"])
+        .where(F.col("line_no") > F.col("first_line_no"))
+        .select(
+            "file_path",
+            "line_no",
+            "first_line_no",
+            csv.export_table_name(F.col("file_path")).alias("table_name"),
+        )
+    )
+
+
+def run_repeated_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeated_export_lines(read_table(spark, data_dir, "bronze_lines"))
+
+
+REPEATED_EXPORT_LINES_SQL = """
+WITH f AS (SELECT file_path, line, min(line_no) AS first_line_no FROM bronze_lines GROUP BY 1, 2)
+SELECT b.file_path, b.line_no, f.first_line_no,
+       regexp_extract(b.file_path, 'retail_db/([^/]+)/', 1) AS table_name
+FROM bronze_lines b JOIN f USING (file_path, line)
+WHERE b.line_no > f.first_line_no
+"""

@@ -555,3 +555,40 @@ r AS (
   FROM (SELECT * FROM p UNION ALL SELECT * FROM c))
 SELECT kind, rank, key_id, rows, share FROM r WHERE rank <= 10
 """
+
+
+def returns_by_product_month(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Returns (lines with quantity zero or below) per product and order month.
+
+    Distinct lines joined to their order header (dated orders only). Returned
+    units count the absolute quantity; refunded is the absolute subtotal.
+    """
+    lines = lines_by_order(
+        items.where(F.col(ORDER_KEY).isNotNull()), PRODUCT_KEY, "order_item_quantity", "order_item_subtotal"
+    ).where(F.col(PRODUCT_KEY).isNotNull() & (F.col("order_item_quantity") <= 0))
+    heads = orders.where(F.col("orders_date").isNotNull()).select(
+        "orders_id", F.trunc("orders_date", "month").alias("month")
+    )
+    return (
+        lines.join(heads, lines[ORDER_KEY] == heads["orders_id"])
+        .groupBy("month", F.col(PRODUCT_KEY).alias("product_id"))
+        .agg(
+            F.count(F.lit(1)).alias("return_lines"),
+            F.sum(F.abs("order_item_quantity")).cast("bigint").alias("returned_units"),
+            F.coalesce(F.sum(F.abs(_money("order_item_subtotal"))), F.lit(0.0)).alias("refunded"),
+        )
+    )
+
+
+def run_returns_by_product_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns_by_product_month(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "shop_orders"))
+
+
+RETURNS_BY_PRODUCT_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', o.orders_date) AS DATE) AS month, i.order_item_product_id AS product_id,
+       count(*) AS return_lines, CAST(sum(abs(i.order_item_quantity)) AS BIGINT) AS returned_units,
+       coalesce(sum(abs(CAST(i.order_item_subtotal AS DOUBLE))), 0.0) AS refunded
+FROM {_UNIQUE_ITEMS} i JOIN shop_orders o ON i.order_item_order_id = o.orders_id
+WHERE o.orders_date IS NOT NULL AND i.order_item_product_id IS NOT NULL AND i.order_item_quantity <= 0
+GROUP BY 1, 2
+"""

@@ -31,6 +31,8 @@ CASES = [
     (sales.run_revenue_by_brand, sales.REVENUE_BY_BRAND_SQL),
     (sales.run_revenue_by_city, sales.REVENUE_BY_CITY_SQL),
     (sales.run_hot_key_profile, sales.HOT_KEY_PROFILE_SQL),
+    (sales.run_returns_by_product_month, sales.RETURNS_BY_PRODUCT_MONTH_SQL),
+    (ingest.run_repeated_export_lines, ingest.REPEATED_EXPORT_LINES_SQL),
     (baskets.run_basket_pairs, baskets.BASKET_PAIRS_SQL),
     (customers.run_rfm_segments, customers.RFM_SEGMENTS_SQL),
     (customers.run_customer_duplicates, customers.CUSTOMER_DUPLICATES_SQL),
