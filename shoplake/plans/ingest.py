@@ -96,61 +96,49 @@ def run_initial_load_retail(spark: SparkSession, data_dir: str) -> DataFrame:
     return initial_load(lines, fresh_dir(spark, "bronze"))
 
 
-def check_export_lines(lines: DataFrame, table: str) -> DataFrame:
-    """Lines of one export with the first check they fail (NULL if clean):
-    field_count, bad_value, null_key. Each line is parsed once as text and
-    once with the declared types."""
+def _reason(table: str, raw: F.Column, typed: F.Column) -> F.Column:
+    """First failing check of a line of ``table``: field_count, bad_value, null_key."""
     cols = csv.EXPORT_SCHEMAS[table]
-    parsed = lines.select(
-        "file_path",
-        "line_no",
-        "line",
-        parse_once(
-            F.from_csv(F.col("line"), csv.text_ddl(table), csv.CSV_OPTIONS).alias("__raw"),
-            F.from_csv(F.col("line"), csv.export_ddl(table), csv.CSV_OPTIONS).alias("__typed"),
-        ),
-    )
-    raw, typed = F.col("__raw"), F.col("__typed")
     bad_value = F.lit(False)
     for name, typ in cols:
         if typ == "STRING":
             continue
         value = csv.strict_date(raw.getField(name)) if typ == "DATE" else typed.getField(name)
         bad_value = bad_value | (raw.getField(name).isNotNull() & value.isNull())
-    reason = (
+    return (
         F.when(csv.field_count(F.col("line")) != len(cols), F.lit("field_count"))
         .when(bad_value, F.lit("bad_value"))
         .when(raw.getField(cols[0][0]).isNull(), F.lit("null_key"))
     )
-    return parsed.select(
-        "file_path", "line_no", F.lit(table).alias("table_name"), reason.alias("reason"), "line"
-    )
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Every export line with its table name and the reason it fails (NULL if clean).
 
-    Each export is checked on its own slice of the lines (the path-prefix
-    filter reaches the scan), with its own schema; lines of other folders are
-    marked ``unknown_table``.
+    One pass over the line store: each line is parsed once as text and once
+    with the declared types of its own table (a CASE per table, so no other
+    table's parser runs). Lines outside the six export folders are marked
+    ``unknown_table``.
     """
-    parts = [check_export_lines(export_lines(lines, t), t) for t in csv.EXPORT_TABLES]
-    known = F.lit(False)
+    known = F.lit(None).cast("string")
+    for t in reversed(csv.EXPORT_TABLES):
+        known = F.when(F.col("file_path").startswith(f"{EXPORT_ROOT}/{t}/"), F.lit(t)).otherwise(known)
+    tagged = lines.select("file_path", "line_no", "line", known.alias("__t"))
+    parsers = []
     for t in csv.EXPORT_TABLES:
-        known = known | F.col("file_path").startswith(f"{EXPORT_ROOT}/{t}/")
-    parts.append(
-        lines.where(~known).select(
-            "file_path",
-            "line_no",
-            csv.export_table_name(F.col("file_path")).alias("table_name"),
-            F.lit("unknown_table").alias("reason"),
-            "line",
-        )
+        mine = F.col("__t") == t
+        parsers.append(F.when(mine, F.from_csv(F.col("line"), csv.text_ddl(t), csv.CSV_OPTIONS)).alias(f"__raw_{t}"))
+        parsers.append(F.when(mine, F.from_csv(F.col("line"), csv.export_ddl(t), csv.CSV_OPTIONS)).alias(f"__typed_{t}"))
+    parsed = tagged.select("file_path", "line_no", "line", "__t", parse_once(*parsers))
+    reason = F.lit("unknown_table")
+    for t in reversed(csv.EXPORT_TABLES):
+        reason = F.when(
+            F.col("__t") == t, _reason(t, F.col(f"__raw_{t}"), F.col(f"__typed_{t}"))
+        ).otherwise(reason)
+    table_name = F.coalesce(F.col("__t"), csv.export_table_name(F.col("file_path")))
+    return parsed.select(
+        "file_path", "line_no", table_name.alias("table_name"), reason.alias("reason"), "line"
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def quarantine_lines(lines: DataFrame, out_root: str) -> DataFrame:
