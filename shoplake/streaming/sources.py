@@ -32,15 +32,17 @@ def rate_stream(
 def export_file_stream(
     spark: SparkSession, landing: str, pattern: str = "part-*", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """New export files under ``landing`` as they arrive, one row per file.
+    """Physical lines of newly arrived export files under ``landing``.
 
-    Each row holds the file's text and its path relative to ``landing``. Whole
-    files are read so that records can be numbered in file order; export part
-    files are bounded in size by the exporter.
+    Each row is one line with its file (relative to ``landing``) and the byte
+    offset of the file block it was read from. Files are read line by line
+    and split into blocks like any text input, so file size is not limited by
+    what one row can hold; ``number_export_records`` rebuilds records and
+    their numbers from these rows.
     """
     reader = (
         spark.readStream.format("text")
-        .option("wholetext", "true")
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
     )
@@ -49,7 +51,11 @@ def export_file_stream(
     root = landing.rstrip("/")
     full = F.col("_metadata.file_path")
     rel = F.regexp_replace(full, r"^.*?" + _escape(root.split(":", 1)[-1]) + "/", "")
-    return reader.load(landing).select(rel.alias("file_path"), F.col("value").alias("text"))
+    return reader.load(landing).select(
+        rel.alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("part"),
+    )
 
 
 def _escape(path: str) -> str:
