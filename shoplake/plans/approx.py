@@ -84,16 +84,16 @@ def approx_heavy_products(
     summaries = items.where(F.col("order_item_product_id").isNotNull()).select(
         F.col("order_item_product_id").alias("product_id")
     ).mapInPandas(_frequent_summary(k), "product_id BIGINT, est BIGINT")
-    total = summaries.where(F.col("product_id").isNull()).agg(F.sum("est").alias("n"))
+    # Summaries are small (at most k rows per partition); keep them for the two uses.
+    summaries = summaries.checkpoint(eager=True)
+    n = summaries.where(F.col("product_id").isNull()).agg(F.sum("est")).first()[0] or 0
     merged = (
         summaries.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.sum("est").alias("est_lines"))
     )
-    return (
-        merged.crossJoin(total)
-        .where(F.col("est_lines") > (share - error) * F.col("n"))
-        .select("product_id", F.col("est_lines").cast("bigint"))
+    return merged.where(F.col("est_lines") > F.lit((share - error) * n)).select(
+        "product_id", F.col("est_lines").cast("bigint")
     )
 
 

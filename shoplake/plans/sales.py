@@ -303,17 +303,17 @@ def hot_key_profile(items: DataFrame, orders: DataFrame, k: int = 10) -> DataFra
 
     def top(df: DataFrame, col: str, kind: str) -> DataFrame:
         counts = df.groupBy(F.col(col).alias("key_id")).agg(F.count(F.lit(1)).alias("rows"))
-        total = counts.agg(F.sum("rows").alias("total"))
+        total = counts.agg(F.sum("rows")).first()[0] or 0
         best = counts.where(F.col("key_id").isNotNull()).orderBy(
             F.col("rows").desc(), F.col("key_id")
         ).limit(k)
         w = Window.orderBy(F.col("rows").desc(), F.col("key_id"))
-        return best.crossJoin(total).select(
+        return best.select(
             F.lit(kind).alias("kind"),
             F.row_number().over(w).cast("int").alias("rank"),
             "key_id",
             "rows",
-            (F.col("rows") / F.col("total")).alias("share"),
+            (F.col("rows") / F.lit(total)).cast("double").alias("share"),
         )
 
     return top(items, PRODUCT_KEY, "product").unionByName(
