@@ -111,18 +111,17 @@ def churn_features(orders: DataFrame, items: DataFrame, start: str, end: str) ->
     )
 
 
-def churn_model(
+CHURN_FEATURES = ["orders", "spend", "items", "recency", "tenure"]
+
+
+def fit_churn_model(
     orders: DataFrame,
     items: DataFrame,
-    customers: DataFrame,
     train: tuple[str, str] = ("2024-01-01", "2024-12-31"),
     label_window: tuple[str, str] = ("2025-07-01", "2025-12-31"),
-    score_window: tuple[str, str] = ("2025-01-01", "2025-12-31"),
-) -> DataFrame:
-    """Logistic churn model: features from the training year, label = no order
-    in the label window; every registered customer is scored on their latest
-    behaviour (customers without orders get zero features)."""
-    feats = ["orders", "spend", "items", "recency", "tenure"]
+):
+    """Logistic churn model: features from the training window, label 1 when
+    the customer has no order in the label window."""
     active_later = (
         orders.where(F.col("orders_date").between(F.lit(label_window[0]), F.lit(label_window[1])))
         .where(F.col("order_customer_id").isNotNull())
@@ -134,31 +133,42 @@ def churn_model(
         churn_features(orders, items, *train)
         .join(active_later, "customer_id", "left")
         .withColumn("label", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0))
-        .na.fill(0.0, feats)
+        .na.fill(0.0, CHURN_FEATURES)
     )
-    assembler = VectorAssembler(inputCols=feats, outputCol="raw")
     pipeline = Pipeline(
         stages=[
-            assembler,
+            VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(training.checkpoint(eager=True))
-    latest = churn_features(orders, items, *score_window)
-    scoring = (
-        customers.select("customer_id")
-        .join(latest, "customer_id", "left")
-        .na.fill(0.0, feats)
-    )
-    scored = model.transform(scoring)
-    return scored.select(
+    return pipeline.fit(training.checkpoint(eager=True))
+
+
+def score_churn(
+    model,
+    orders: DataFrame,
+    items: DataFrame,
+    customers: DataFrame,
+    window: tuple[str, str] = ("2025-01-01", "2025-12-31"),
+) -> DataFrame:
+    """Churn probability of every registered customer from their behaviour in
+    ``window`` (customers without orders there get zero features)."""
+    latest = churn_features(orders, items, *window)
+    scoring = customers.select("customer_id").join(latest, "customer_id", "left").na.fill(0.0, CHURN_FEATURES)
+    return model.transform(scoring).select(
         "customer_id",
         vector_to_array("probability")[1].alias("churn_probability"),
         F.col("prediction").cast("int").alias("predicted_churn"),
     )
 
 
+def churn_model(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Train on 2024 behaviour, label by absence of orders in the second half
+    of 2025, and score every registered customer on their 2025 behaviour."""
+    return score_churn(fit_churn_model(orders, items), orders, items, customers)
+
+
 def order_volume_forecast(orders: DataFrame, horizon: int = 30, z: float = 1.96) -> DataFrame:
     """Daily order counts for the next ``horizon`` days: linear trend plus
     day-of-week effects, with intervals from the residual spread.

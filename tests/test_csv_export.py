@@ -153,3 +153,13 @@ def test_read_csv_with_declared_schema(spark, tmp_path):
     rows = csv_export.read_csv(spark, str(tmp_path), "departments_id INT, departments_name STRING").collect()
     assert sorted(map(tuple, rows), key=str) == sorted(
         [(1, "Fitness"), (2, None), (None, "Golf"), (3, "Golf, Tennis")], key=str)
+
+
+def test_list_files_skips_directories(spark, tmp_path):
+    from shoplake.sources.files import list_files
+
+    (tmp_path / "bronze" / "orders").mkdir(parents=True)
+    (tmp_path / "bronze" / "orders" / "part-00000").write_text("1,2024-01-01,5,PAID\n")
+    (tmp_path / "bronze" / "top.csv").write_text("x")
+    rows = {r["path"].split("/bronze/")[-1]: r["size_bytes"] for r in list_files(spark, str(tmp_path / "bronze")).collect()}
+    assert rows == {"orders/part-00000": 20, "top.csv": 1}

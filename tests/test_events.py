@@ -114,3 +114,17 @@ def test_late_events_brute_force(spark, small_dir):
 def test_decoded_events_keep_every_message(spark, odd_dir):
     events = read_table(spark, odd_dir, "order_events")
     assert decoded_events(events).count() == events.count()
+
+
+def test_publish_round_trip(spark, small_dir, tmp_path):
+    from shoplake.plans.events import publish_orders, well_formed
+    from shoplake.sources.topic import read_topic_batch
+
+    orders = well_formed(decoded_events(read_table(spark, small_dir, "order_events"))).select(*ev.ORDER_COLUMNS)
+    publish_orders(orders, str(tmp_path))
+    records = read_topic_batch(spark, str(tmp_path), "ecommerce_orders")
+    assert records.where(F.col("key").isNotNull()).count() == 0
+    back = ev.decode_orders(records.select(F.col("value").cast("string").alias("payload")))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, orders.collect()), key=str)
+    first = records.select(F.col("value").cast("string")).first()[0]
+    assert list(json.loads(first)) == ev.ORDER_COLUMNS

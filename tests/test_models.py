@@ -52,3 +52,81 @@ def test_forecast_intervals(spark, mid_dir):
               .groupBy("orders_date").count().collect()}
     inside = sum(1 for r in held if r["lower"] <= actual.get(r["forecast_date"], 0) <= r["upper"])
     assert inside >= 24
+
+
+def _orders(spark, rows):
+    return spark.createDataFrame(
+        rows, "orders_id BIGINT, orders_date STRING, order_customer_id BIGINT, order_status STRING"
+    ).withColumn("orders_date", F.to_date("orders_date"))
+
+
+def _items(spark, rows):
+    return spark.createDataFrame(
+        rows,
+        "order_item_id BIGINT, order_item_order_id BIGINT, order_item_product_id BIGINT, "
+        "order_item_quantity INT, order_item_subtotal FLOAT, order_item_product_price FLOAT",
+    )
+
+
+def test_recommendations_follow_taste_groups(spark):
+    import random
+
+    rnd = random.Random(3)
+    # Made-up shop: customers 1-40 buy products 100-109, customers 41-80 buy 200-209.
+    orders, items, oid, iid = [], [], 0, 0
+    for c in range(1, 81):
+        group = range(100, 110) if c <= 40 else range(200, 210)
+        for p in rnd.sample(list(group), 6):
+            oid += 1
+            iid += 1
+            orders.append((oid, "2025-01-01", c, "PAID"))
+            items.append((iid, oid, p, 1, 10.0, 10.0))
+    recs = models.product_recommendations(_items(spark, items), _orders(spark, orders), n=3, rank=4).collect()
+    hits = sum(1 for r in recs if (r["product_id"] < 150) == (r["customer_id"] <= 40))
+    assert hits >= 0.95 * len(recs)
+
+
+def test_segments_separate_clear_groups(spark):
+    # Made-up customers in two obvious groups: frequent big spenders and one-off buyers.
+    orders, items, oid = [], [], 0
+    for c in range(1, 101):
+        heavy = c <= 50
+        for k in range(12 if heavy else 1):
+            oid += 1
+            orders.append((oid, f"2025-12-{(k % 28) + 1:02d}" if heavy else "2024-01-05", c, "PAID"))
+            items.append((oid, oid, 1, 1, 900.0 if heavy else 5.0, 900.0 if heavy else 5.0))
+    seg = models.customer_segments(_orders(spark, orders), _items(spark, items), k=2)
+    groups = {r["customer_id"]: r["segment"] for r in seg.collect()}
+    assert len({groups[c] for c in range(1, 51)}) == 1
+    assert len({groups[c] for c in range(51, 101)}) == 1
+    assert groups[1] != groups[51]
+
+
+def test_churn_model_held_out(spark):
+    import random
+
+    rnd = random.Random(9)
+    # Made-up history: loyal customers order monthly through 2025, churners stop early in 2024.
+    orders, items, oid = [], [], 0
+    loyal = {}
+    for c in range(1, 401):
+        stays = rnd.random() < 0.5
+        loyal[c] = stays
+        months = range(1, 13) if stays else range(1, rnd.randint(2, 4))
+        for m in months:
+            for year in ([2024, 2025] if stays else [2024]):
+                oid += 1
+                orders.append((oid, f"{year}-{m:02d}-10", c, "PAID"))
+                items.append((oid, oid, 1, 1, 20.0, 20.0))
+    all_orders, all_items = _orders(spark, orders), _items(spark, items)
+    train_orders = all_orders.where("order_customer_id <= 300")
+    model = models.fit_churn_model(train_orders, all_items)
+    held_out = range(301, 401)
+    customers = spark.createDataFrame([(c,) for c in held_out], "customer_id BIGINT")
+    # Score the unseen customers on the training year's behaviour.
+    scored = {r["customer_id"]: r["churn_probability"] for r in models.score_churn(
+        model, all_orders, all_items, customers, window=("2024-01-01", "2024-12-31")).collect()}
+    pos = [scored[c] for c in held_out if not loyal[c]]
+    neg = [scored[c] for c in held_out if loyal[c]]
+    auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    assert auc > 0.9
