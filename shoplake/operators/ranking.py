@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.session import materialize
+
 
 def rank_by(df: DataFrame, value: str, ascending: bool, out: str) -> DataFrame:
     """Add ``out`` = 1 + number of rows whose ``value`` sorts strictly before.
@@ -22,7 +24,7 @@ def rank_by(df: DataFrame, value: str, ascending: bool, out: str) -> DataFrame:
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     ranged = counts.repartitionByRange(order).withColumn("_pid", F.spark_partition_id())
     # Materialise so partition ids stay fixed for the two uses below.
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged)
     totals = sorted(
         (r["_pid"], r["_t"])
         for r in ranged.groupBy("_pid").agg(F.sum("_n").alias("_t")).collect()
@@ -52,9 +54,9 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str) -> DataF
     partition) are folded in afterwards. ``order`` must be unique.
     """
     spark = df.sparkSession
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(F.col(order)).withColumn("_pid", F.spark_partition_id())
-    ).checkpoint(eager=True)
+    )
     maxima = sorted(
         (r["_pid"], r["_m"])
         for r in ranged.groupBy("_pid").agg(F.max(value).alias("_m")).collect()
@@ -97,9 +99,9 @@ def segmented_scan(
     """
     spark = df.sparkSession
     sort = [F.col(key)] + [F.col(c) for c in order]
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(*sort).withColumn("_pid", F.spark_partition_id())
-    ).checkpoint(eager=True)
+    )
 
     ends = ranged.groupBy("_pid").agg(F.min(key).alias("lo"), F.max(key).alias("hi")).collect()
     seen: dict[object, int] = {}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.plans.sales import normalised_status, order_totals
+from shoplake.session import materialize
 from shoplake.sources.lake import read_table
 
 
@@ -85,7 +86,7 @@ def approx_heavy_products(
         F.col("order_item_product_id").alias("product_id")
     ).mapInPandas(_frequent_summary(k), "product_id BIGINT, est BIGINT")
     # Summaries are small (at most k rows per partition); keep them for the two uses.
-    summaries = summaries.checkpoint(eager=True)
+    summaries = materialize(summaries)
     n = summaries.where(F.col("product_id").isNull()).agg(F.sum("est")).first()[0] or 0
     merged = (
         summaries.where(F.col("product_id").isNotNull())

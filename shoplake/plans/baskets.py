@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.plans.sales import ORDER_KEY, PRODUCT_KEY
+from shoplake.session import materialize
 from shoplake.sources.lake import read_table
 
 
@@ -43,13 +44,13 @@ def basket_pairs(items: DataFrame, top: int = 100) -> DataFrame:
     repeated (t = 1 considers every pair). Products too rare to matter never
     enter the pair join.
     """
-    baskets = basket_items(items).checkpoint(eager=True)
+    baskets = materialize(basket_items(items))
     support = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
     ranked = [r["n"] for r in support.orderBy(F.col("n").desc()).limit(4 * top).collect()]
     threshold = max(1, ranked[min(len(ranked), 2 * int(math.sqrt(top))) - 1] // 2) if ranked else 1
     while True:
         frequent = support.where(F.col("n") >= threshold).select("product")
-        counts = _pair_counts(baskets.join(frequent, "product"), threshold).checkpoint(eager=True)
+        counts = materialize(_pair_counts(baskets.join(frequent, "product"), threshold))
         if threshold == 1 or counts.count() >= top:
             break
         threshold = max(1, threshold // 4)
@@ -65,7 +66,7 @@ def basket_arrays(items: DataFrame) -> DataFrame:
 
 
 def _fp_model(items: DataFrame, min_support: float, min_confidence: float):
-    baskets = basket_arrays(items).checkpoint(eager=True)
+    baskets = materialize(basket_arrays(items))
     fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
     return fp.fit(baskets), baskets.count()
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.text import fold_text
 from shoplake.operators.ranking import rank_by
 from shoplake.plans.sales import customer_lifetime_value
+from shoplake.session import materialize
 from shoplake.sources.lake import read_table
 
 
@@ -78,14 +79,13 @@ def connected_ids(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) ->
             .groupBy("customer_id")
             .agg(F.min("key_label").alias("key_label"))
         )
-        updated = (
+        updated = materialize(
             labels.join(via_keys, "customer_id", "left")
             .select(
                 "customer_id",
                 F.least("label", F.coalesce("key_label", "label")).alias("label"),
                 (F.coalesce(F.col("key_label"), F.col("label")) < F.col("label")).alias("_moved"),
             )
-            .checkpoint(eager=True)
         )
         moved = updated.where("_moved").limit(1).count()
         labels = updated.drop("_moved")
@@ -107,12 +107,12 @@ def customer_identity_graph(customers: DataFrame) -> DataFrame:
 def rfm_segments(orders: DataFrame, items: DataFrame, as_of: str = "2026-01-01") -> DataFrame:
     """Recency, frequency and monetary scores 1-5 (5 best; equal values share)."""
     clv = customer_lifetime_value(orders, items).where(F.col("last_order").isNotNull())
-    base = clv.select(
+    base = materialize(clv.select(
         "customer_id",
         F.datediff(F.lit(as_of).cast("date"), F.col("last_order")).alias("recency_days"),
         F.col("orders").alias("frequency"),
         F.col("spend").alias("monetary"),
-    ).checkpoint(eager=True)
+    ))
     n = base.count()
     ranked = rank_by(base, "recency_days", ascending=False, out="_rr")
     ranked = rank_by(ranked, "frequency", ascending=True, out="_fr")

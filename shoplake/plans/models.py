@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.plans.sales import ORDER_KEY, PRODUCT_KEY, customer_lifetime_value, unique_items
+from shoplake.session import materialize
 from shoplake.sources.lake import read_table
 
 INT_MAX = 2**31 - 1
@@ -34,7 +35,7 @@ def customer_segments(
 ) -> DataFrame:
     """K-means on standardised recency, frequency and spend (k-means|| start,
     iterated until the centres move less than ``tol`` or ``max_iter``)."""
-    features = rfm_features(orders, items).checkpoint(eager=True)
+    features = materialize(rfm_features(orders, items))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["recency_days", "frequency", "spend"], outputCol="raw"),
@@ -78,7 +79,7 @@ def product_recommendations(
     items: DataFrame, orders: DataFrame, n: int = 10, rank: int = 16, seed: int = 3
 ) -> DataFrame:
     """Top-``n`` products per customer from an implicit-feedback ALS model."""
-    feedback = purchase_feedback(items, orders).checkpoint(eager=True)
+    feedback = materialize(purchase_feedback(items, orders))
     als = ALS(
         rank=rank, maxIter=10, regParam=0.05, alpha=10.0, implicitPrefs=True,
         userCol="user", itemCol="item", ratingCol="units", seed=seed,
@@ -142,7 +143,7 @@ def fit_churn_model(
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    return pipeline.fit(training.checkpoint(eager=True))
+    return pipeline.fit(materialize(training))
 
 
 def score_churn(
@@ -186,13 +187,13 @@ def order_volume_forecast(orders: DataFrame, horizon: int = 30, z: float = 1.96)
     calendar = bounds.select(
         F.explode(F.sequence("first", F.date_add("last", horizon))).alias("day"), "first", "last"
     )
-    series = calendar.join(daily, "day", "left").select(
+    series = materialize(calendar.join(daily, "day", "left").select(
         "day",
         (F.col("day") > F.col("last")).alias("future"),
         F.when(F.col("day") <= F.col("last"), F.coalesce("orders", F.lit(0.0))).alias("orders"),
         F.datediff("day", "first").cast("double").alias("t"),
         *[(F.dayofweek("day") == d).cast("double").alias(f"dow{d}") for d in range(2, 8)],
-    ).checkpoint(eager=True)
+    ))
     feats = ["t"] + [f"dow{d}" for d in range(2, 8)]
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
     history = assembler.transform(series.where(~F.col("future")))

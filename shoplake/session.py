@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,6 +30,17 @@ def shared_root(spark: SparkSession) -> str:
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used where a result feeds several jobs or an iteration: later jobs read
+    the saved rows instead of recomputing them, and a lost executor costs a
+    re-read, not a replay of the whole lineage.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/shoplake/{purpose}-{uuid.uuid4().hex[:12]}"
