@@ -243,16 +243,21 @@ def enrich_order_items(
     """Wide fact table: each distinct line with its order, customer and product.
 
     All right sides are unique on their keys, so left joins never multiply a
-    line. Hot customers and products are skewed join keys; adaptive execution
-    splits skewed partitions of the line side (or broadcasts a small side).
+    line. Orders are joined to customers first (orders are far fewer than
+    lines); the lines are then shuffled once by order id (copy removal and the
+    order join share it) and once by product id. Hot customers and products
+    are skewed join keys; adaptive execution splits skewed partitions of the
+    larger side, or broadcasts a side measured small at run time.
     """
     lines = lines_by_order(items, PRODUCT_KEY, "order_item_quantity", "order_item_subtotal")
-    heads = orders.select("orders_id", "orders_date", "order_status", "order_customer_id")
     buyers = customers.select("customer_id", "customer_city")
+    heads = orders.select("orders_id", "orders_date", "order_status", "order_customer_id")
+    heads = heads.join(buyers, heads["order_customer_id"] == buyers["customer_id"], "left").select(
+        "orders_id", "orders_date", "order_status", "customer_id", "customer_city"
+    )
     catalog = products.select("product_id", "product_owner", "product_price")
     return (
         lines.join(heads, lines[ORDER_KEY] == heads["orders_id"], "left")
-        .join(buyers, F.col("order_customer_id") == buyers["customer_id"], "left")
         .join(catalog, F.col(PRODUCT_KEY) == catalog["product_id"], "left")
         .select(
             ITEM_KEY,
@@ -262,7 +267,7 @@ def enrich_order_items(
             F.col("order_item_subtotal").alias("subtotal"),
             "orders_date",
             "order_status",
-            buyers["customer_id"],
+            "customer_id",
             "customer_city",
             "product_owner",
             "product_price",
