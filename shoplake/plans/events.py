@@ -68,10 +68,10 @@ def check_events(events: DataFrame) -> DataFrame:
 def quarantine_events(events: DataFrame, out_root: str) -> DataFrame:
     """Write bad messages to ``quarantined`` and good ones to ``accepted`` in one pass."""
     checked = check_events(events).withColumn(
-        "verdict", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+        "outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
     )
-    checked.write.mode("overwrite").partitionBy("verdict").parquet(out_root)
-    return events.sparkSession.read.parquet(f"{out_root}/verdict=quarantined").select(
+    checked.write.mode("overwrite").partitionBy("outcome").parquet(out_root)
+    return events.sparkSession.read.parquet(f"{out_root}/outcome=quarantined").select(
         "msg_offset", "reason", "payload"
     )
 

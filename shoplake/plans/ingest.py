@@ -144,15 +144,15 @@ def check_lines(lines: DataFrame) -> DataFrame:
 def quarantine_lines(lines: DataFrame, out_root: str) -> DataFrame:
     """Split the lines into ``quarantined`` and ``clean`` tables in one pass.
 
-    Both land under ``out_root`` as partitions of one write (``verdict=...``),
+    Both land under ``out_root`` as partitions of one write (``outcome=...``),
     so the lines are parsed once. Returns the quarantined lines.
     """
     checked = check_lines(lines).withColumn(
-        "verdict", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
+        "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
     )
-    checked.write.mode("overwrite").partitionBy("verdict").parquet(out_root)
+    checked.write.mode("overwrite").partitionBy("outcome").parquet(out_root)
     spark = lines.sparkSession
-    return spark.read.parquet(f"{out_root}/verdict=quarantined").select(
+    return spark.read.parquet(f"{out_root}/outcome=quarantined").select(
         "file_path", "line_no", "table_name", "reason", "line"
     )
 
