@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,8 +44,11 @@ def basket_pairs(items: DataFrame, top: int = 100) -> DataFrame:
     """
     baskets = materialize(basket_items(items))
     support = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
-    ranked = [r["n"] for r in support.orderBy(F.col("n").desc()).limit(4 * top).collect()]
-    threshold = max(1, ranked[min(len(ranked), 2 * int(math.sqrt(top))) - 1] // 2) if ranked else 1
+    ranked = [r["n"] for r in support.orderBy(F.col("n").desc()).limit(top).collect()]
+    n_baskets = baskets.select("basket").distinct().count()
+    # First guess: half the count the best product and the top-th product would
+    # share if bought independently; lowered until enough pairs reach it.
+    threshold = max(1, ranked[0] * ranked[-1] // (2 * max(n_baskets, 1))) if ranked else 1
     while True:
         frequent = support.where(F.col("n") >= threshold).select("product")
         counts = materialize(_pair_counts(baskets.join(frequent, "product"), threshold))
