@@ -193,3 +193,15 @@ def test_plan_choice_follows_sizes(spark):
     small = merge(ids(spark, [1, 2]), ids(spark, [2, 3]), "id")
     assert "BroadcastHashJoin" in big._jdf.queryExecution().executedPlan().toString()
     assert sorted_ids(big) == sorted_ids(small) == [1, 2, 3]
+
+
+def test_function_api_for_versions(spark, tmp_path):
+    from shoplake.operators.relational import id_range, project_exprs
+    from shoplake.operators.versioned import append_table, overwrite_table, read_versioned
+
+    path = str(tmp_path / "ids")
+    assert overwrite_table(id_range(spark, 0, 5), path) == 0
+    assert append_table(project_exprs(spark.range(5, 7), "id"), path) == 1
+    assert overwrite_table(id_range(spark, 10, 12, partitions=2), path) == 2
+    assert sorted_ids(read_versioned(spark, path, 1)) == list(range(7))
+    assert sorted_ids(read_versioned(spark, path)) == [10, 11]
