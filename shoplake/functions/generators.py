@@ -58,11 +58,13 @@ def uuid_col(seed, key: Column, field: str) -> Column:
 
 
 def choice_col(seed, key: Column, field: str, values: list[str], offset: int = 0) -> Column:
+    """One value of ``values``, uniformly drawn for ``(seed, key, field)``."""
     arr = F.array(*[F.lit(v) for v in values])
     return F.element_at(arr, (draw(seed, key, field, offset) % len(values) + 1).cast("int"))
 
 
 def int_col(seed, key: Column, field: str, lo: int, hi: int) -> Column:
+    """An integer in ``lo..hi`` (both included), uniformly drawn."""
     return (F.lit(lo) + draw(seed, key, field) % (hi - lo + 1)).cast("int")
 
 
@@ -74,16 +76,19 @@ def price_col(seed, key: Column, field: str, lo: float = 10.0, hi: float = 500.0
 
 
 def date_col(seed, key: Column, field: str, start: str = FIRST_ORDER_DATE, end: str = LAST_ORDER_DATE) -> Column:
+    """A date in ``start..end`` (both included), uniformly drawn."""
     days = F.datediff(F.lit(end).cast("date"), F.lit(start).cast("date")) + 1
     return F.date_add(F.lit(start).cast("date"), (draw(seed, key, field) % days).cast("int"))
 
 
 def word_col(seed, key: Column, field: str, capital: bool = False) -> Column:
+    """One word of the word list, optionally capitalised."""
     w = choice_col(seed, key, field, WORDS)
     return F.initcap(w) if capital else w
 
 
 def city_col(seed, key: Column, field: str) -> Column:
+    """A city name built from a stem and an ending."""
     return F.concat(
         choice_col(seed, key, field, CITY_STEMS, 0), choice_col(seed, key, field, CITY_ENDS, 8)
     )

@@ -11,6 +11,7 @@ def id_range(spark: SparkSession, start: int, end: int, partitions: int | None =
 
 
 def project(df: DataFrame, *cols: str | Column) -> DataFrame:
+    """Keep the given columns (column pruning reaches the scan)."""
     return df.select(*cols)
 
 

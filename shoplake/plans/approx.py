@@ -99,6 +99,10 @@ def approx_heavy_products(
 
 
 def approx_order_value_quantiles(items: DataFrame, orders: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate p50/p90/p99 of order revenue per month of order date, with the exact order count.
+
+    Each quantile is an order revenue of that month whose rank is within about
+    n/``accuracy`` of the exact quantile rank."""
     totals = order_totals(items).where(F.col("revenue").isNotNull())
     heads = orders.where(F.col("orders_date").isNotNull()).select(
         "orders_id", F.trunc("orders_date", "month").alias("month")

@@ -63,6 +63,7 @@ def basket_pairs(items: DataFrame, top: int = 100) -> DataFrame:
 
 
 def basket_arrays(items: DataFrame) -> DataFrame:
+    """One row per order with the array of its distinct product ids."""
     return basket_items(items).groupBy("basket").agg(F.collect_set("product").alias("items"))
 
 

@@ -97,6 +97,7 @@ def connected_ids(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) ->
 
 
 def customer_identity_graph(customers: DataFrame) -> DataFrame:
+    """Person id (smallest id of the component) and component size for every customer."""
     labels = connected_ids(customers.select("customer_id"), identity_links(customers))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(

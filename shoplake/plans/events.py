@@ -37,6 +37,7 @@ def run_decode_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def well_formed(orders: DataFrame) -> DataFrame:
+    """Orders with all 14 fields present."""
     cond = F.lit(True)
     for c in ev.ORDER_COLUMNS:
         cond = cond & F.col(c).isNotNull()
@@ -62,6 +63,7 @@ def run_publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_events(events: DataFrame) -> DataFrame:
+    """Every message with the first rule it breaks (NULL for good messages)."""
     return ev.with_violation(events.select("msg_offset", "payload")).select("msg_offset", "reason", "payload")
 
 
@@ -123,6 +125,7 @@ def run_event_rollup_site_payment(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def event_daily_summary(orders: DataFrame) -> DataFrame:
+    """Orders, units, revenue and average price per order date and marketplace (undated orders skipped)."""
     return (
         orders.where(F.col("OrderDate").isNotNull())
         .groupBy("OrderDate", "Websites")
@@ -143,6 +146,7 @@ def run_event_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_key_profile(events: DataFrame) -> DataFrame:
+    """Messages and first offset per exact set of top-level payload keys (NULL for non-objects)."""
     return events.groupBy(ev.key_set(F.col("payload")).alias("key_set")).agg(
         F.count(F.lit(1)).alias("messages"), F.min("msg_offset").alias("first_offset")
     )

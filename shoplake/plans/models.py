@@ -21,6 +21,7 @@ INT_MAX = 2**31 - 1
 
 
 def rfm_features(orders: DataFrame, items: DataFrame, as_of: str = "2026-01-01") -> DataFrame:
+    """Recency (days to ``as_of``), frequency (orders) and spend per customer with a dated order."""
     clv = customer_lifetime_value(orders, items).where(F.col("last_order").isNotNull())
     return clv.select(
         "customer_id",

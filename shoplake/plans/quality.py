@@ -25,11 +25,13 @@ def orphan_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Order headers whose id appears on no order line (anti join)."""
     ordered = items.where(F.col(ORDER_KEY).isNotNull()).select(F.col(ORDER_KEY).alias("orders_id"))
     return orders.join(ordered, "orders_id", "left_anti")
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Registered customers who appear on no order (anti join)."""
     buyers = orders.where(F.col("order_customer_id").isNotNull()).select(
         F.col("order_customer_id").alias("customer_id")
     )
@@ -39,6 +41,7 @@ def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFra
 
 
 def subtotal_mismatch(items: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Distinct lines whose subtotal differs from quantity x unit price by more than ``tolerance``."""
     lines = unique_items(
         items, "order_item_quantity", "order_item_product_price", "order_item_subtotal"
     ).where(
@@ -164,6 +167,7 @@ def write_split(df: DataFrame, root: str, kept: str, rejected: str, reason_col:
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
+    """Silver customers: trimmed names, numeric age (0-120), sex coded M/F, trimmed city fields."""
     age_text = F.trim("customer_age")
     age = F.when(age_text.rlike(r"^[0-9]{1,3}$"), age_text.cast("int"))
     sex = F.upper(F.trim("customer_sex"))

@@ -70,6 +70,7 @@ def _orders_with_totals(items: DataFrame, orders: DataFrame, how: str = "inner")
 
 
 def daily_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders, distinct lines and revenue per order date (lines joined to dated orders)."""
     joined = _orders_with_totals(items, orders.where(F.col("orders_date").isNotNull()))
     return joined.groupBy("orders_date").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -84,6 +85,7 @@ def normalised_status(col: str = "order_status") -> F.Column:
 
 
 def revenue_by_status(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders and item revenue per normalised status, over all orders (orders without lines count)."""
     joined = _orders_with_totals(items, orders, "left")
     return joined.groupBy(normalised_status().alias("status")).agg(
         F.count(F.lit(1)).alias("orders"),
@@ -141,6 +143,7 @@ def monthly_revenue_growth(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def product_rank_per_month(items: DataFrame, orders: DataFrame, top: int = 5) -> DataFrame:
+    """Products among the ``top`` unit totals of each month (dense rank, ties share)."""
     lines = lines_by_order(
         items.where(F.col(ORDER_KEY).isNotNull()), PRODUCT_KEY, "order_item_quantity"
     ).where(F.col(PRODUCT_KEY).isNotNull() & F.col("order_item_quantity").isNotNull())
@@ -162,6 +165,7 @@ def product_rank_per_month(items: DataFrame, orders: DataFrame, top: int = 5) ->
 
 
 def customer_lifetime_value(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per customer: orders, first and last order date, distinct lines and spend."""
     heads = orders.where(F.col("order_customer_id").isNotNull())
     joined = _orders_with_totals(items, heads, "left")
     return joined.groupBy(F.col("order_customer_id").alias("customer_id")).agg(
@@ -174,6 +178,7 @@ def customer_lifetime_value(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def running_customer_spend(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each order of a customer with its position and cumulative spend, in date then id order."""
     heads = orders.where(
         F.col("order_customer_id").isNotNull() & F.col("orders_date").isNotNull()
     ).select("orders_id", "orders_date", "order_customer_id")
@@ -195,6 +200,7 @@ def running_customer_spend(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def inter_order_gap(orders: DataFrame) -> DataFrame:
+    """Average and longest gap in days between consecutive orders, per customer with two or more."""
     heads = orders.where(
         F.col("order_customer_id").isNotNull() & F.col("orders_date").isNotNull()
     ).select("order_customer_id", "orders_date", "orders_id")
@@ -214,6 +220,7 @@ def inter_order_gap(orders: DataFrame) -> DataFrame:
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Share of each first-order-month cohort ordering again 0, 1, 2, ... months later."""
     heads = orders.where(
         F.col("order_customer_id").isNotNull() & F.col("orders_date").isNotNull()
     ).select("order_customer_id", F.trunc("orders_date", "month").alias("month"))
@@ -276,6 +283,7 @@ def enrich_order_items(
 
 
 def revenue_by_brand(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Products sold, units and revenue per brand (trimmed, lower-cased)."""
     sales = product_sales(items)
     catalog = products.select("product_id", F.lower(F.trim("product_owner")).alias("brand"))
     return (
@@ -290,6 +298,7 @@ def revenue_by_brand(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def revenue_by_city(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders, distinct buyers and revenue per customer city (exact text)."""
     joined = _orders_with_totals(items, orders.select("orders_id", "order_customer_id"))
     buyers = customers.select("customer_id", F.col("customer_city").alias("city"))
     return (
@@ -327,6 +336,7 @@ def hot_key_profile(items: DataFrame, orders: DataFrame, k: int = 10) -> DataFra
 
 
 def write_gold(df: DataFrame, path: str) -> DataFrame:
+    """Replace the gold table at ``path`` with ``df`` and return a scan of it."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -82,6 +82,7 @@ def run_delete_even_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_batch(updates: DataFrame, batch_no: int) -> DataFrame:
+    """Rows of one change batch."""
     return updates.where(F.col("batch_no") == batch_no)
 
 
@@ -142,6 +143,7 @@ def run_apply_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_travel(table: VersionedTable, version: int) -> DataFrame:
+    """The table as of ``version``; an unknown version raises."""
     return table.read(version)
 
 
@@ -177,6 +179,7 @@ def run_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_source_audit(updates: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per change batch: rows, NULL keys, distinct, repeated, matched and new keys."""
     per_key = (
         updates.where(F.col("orders_id").isNotNull())
         .groupBy("batch_no", "orders_id")
@@ -220,6 +223,7 @@ def kept_changes(updates: DataFrame) -> DataFrame:
 
 
 def order_status_history(updates: DataFrame) -> DataFrame:
+    """Status history per order with validity intervals and a current flag."""
     kept = kept_changes(updates)
     w = Window.partitionBy("orders_id").orderBy("batch_no", "updated_at")
     nxt = F.lead("updated_at").over(w)
@@ -238,6 +242,7 @@ def run_order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_transition_counts(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Transitions between normalised statuses, from the order header through its changes."""
     norm = F.upper(F.trim(F.col("order_status")))
     start = orders.where(F.col("orders_id").isNotNull()).select(
         "orders_id", F.lit(0).alias("seq_batch"), F.lit(None).cast("timestamp_ntz").alias("seq_ts"),

@@ -53,6 +53,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
@@ -76,6 +77,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file, or None if it does not exist."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return None
