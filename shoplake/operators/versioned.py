@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.session import list_dir, path_exists
+from shoplake.session import glob_paths, list_dir, path_exists
 
 RESERVED = ("version", "kind", "batch")
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
@@ -79,7 +79,8 @@ class VersionedTable:
         return vs[-1].number if vs else None
 
     def has_tag(self, tag: str) -> bool:
-        return any(v.tag == tag for v in self.versions())
+        """Whether a complete version carries ``tag`` (one glob, not a full listing)."""
+        return bool(glob_paths(self.spark, f"{self.root}/version=*/kind=*/batch={tag}/_SUCCESS"))
 
     def _next_number(self) -> int:
         nums = self._numbers()
@@ -136,6 +137,14 @@ class VersionedTable:
         """Add rows; returns the new version number."""
         return self._write(df, "append", tag)
 
+    def compact(self, tag: str = "compaction") -> int:
+        """Write the current contents as one full version.
+
+        Readers of later versions then open one snapshot instead of a long
+        chain of appends; earlier versions stay readable.
+        """
+        return self.overwrite(self.read(), tag=tag)
+
     def append_once(self, df: DataFrame, tag: str) -> int | None:
         """Append unless a complete version already carries ``tag`` (replays)."""
         if self.has_tag(tag):

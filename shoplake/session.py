@@ -66,6 +66,13 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath)]
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern (empty if none)."""
+    fs, jpath = _fs(spark, pattern)
+    found = fs.globStatus(jpath)
+    return [] if found is None else [st.getPath().toString() for st in found]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or setting file through the Hadoop file system."""
     fs, jpath = _fs(spark, path)

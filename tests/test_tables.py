@@ -205,3 +205,17 @@ def test_function_api_for_versions(spark, tmp_path):
     assert overwrite_table(id_range(spark, 10, 12, partitions=2), path) == 2
     assert sorted_ids(read_versioned(spark, path, 1)) == list(range(7))
     assert sorted_ids(read_versioned(spark, path)) == [10, 11]
+
+
+def test_compaction_keeps_rows_and_history(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.overwrite(ids(spark, [1]))
+    for i in range(2, 5):
+        table.append(ids(spark, [i]), tag=f"a{i}")
+    assert table.appends_since_snapshot() == 3
+    v = table.compact()
+    assert table.appends_since_snapshot() == 0
+    assert sorted_ids(table.read()) == [1, 2, 3, 4]
+    assert sorted_ids(table.read(v - 1)) == [1, 2, 3, 4]
+    assert sorted_ids(table.read(1)) == [1, 2]
+    assert table.has_tag("a3") and not table.has_tag("a9")
