@@ -16,11 +16,13 @@ def test_rank_by_matches_brute_force(spark):
     rnd = random.Random(4)
     values = [rnd.randint(0, 40) for _ in range(700)]
     df = spark.createDataFrame(list(enumerate(values)), "k BIGINT, v BIGINT").repartition(6)
-    for ascending in (True, False):
-        got = {r["k"]: r["r"] for r in rank_by(df, "v", ascending, "r").collect()}
-        for k, v in enumerate(values):
-            before = sum(1 for x in values if (x < v if ascending else x > v))
-            assert got[k] == before + 1
+    # Both plans: few distinct values ranked in one table, or range-partitioned.
+    for small_distinct in (100_000, 5):
+        for ascending in (True, False):
+            got = {r["k"]: r["r"] for r in rank_by(df, "v", ascending, "r", small_distinct).collect()}
+            for k, v in enumerate(values):
+                before = sum(1 for x in values if (x < v if ascending else x > v))
+                assert got[k] == before + 1
 
 
 def test_running_max_matches_brute_force(spark):
