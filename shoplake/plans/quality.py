@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import blank_to_null
-from shoplake.plans.sales import ITEM_KEY, ORDER_KEY, PRODUCT_KEY, normalised_status, unique_items
+from shoplake.plans.sales import ITEM_KEY, ORDER_KEY, PRODUCT_KEY, lines_by_order, normalised_status, unique_items
 from shoplake.session import fresh_dir
 from shoplake.sources.lake import read_table
 
@@ -18,8 +18,12 @@ VALID_STATUSES = (
 
 
 def orphan_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct lines whose order id has no order header (anti join)."""
-    lines = unique_items(items, ORDER_KEY, PRODUCT_KEY).where(F.col(ORDER_KEY).isNotNull())
+    """Distinct lines whose order id has no order header (anti join).
+
+    Copies are removed on the order-id partitioning that the anti join reuses,
+    so the lines are shuffled once.
+    """
+    lines = lines_by_order(items.where(F.col(ORDER_KEY).isNotNull()), PRODUCT_KEY)
     heads = orders.select(F.col("orders_id").alias(ORDER_KEY))
     return lines.join(heads, ORDER_KEY, "left_anti").select(ITEM_KEY, ORDER_KEY, PRODUCT_KEY)
 
