@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,4 @@ def export_file_stream(
 
 
 def _escape(path: str) -> str:
-    import re
-
     return re.escape(path)
