@@ -40,6 +40,30 @@ def approx_daily_buyers(orders: DataFrame, rsd: float = 0.01, exact_below: int =
     )
 
 
+def daily_buyer_sketches(orders: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """One mergeable HyperLogLog sketch of buyers per order date.
+
+    Stored once, the sketches answer distinct-buyer counts for any range of
+    days (``buyers_between``) by merging sketches instead of rescanning orders.
+    """
+    return (
+        orders.where(F.col("orders_date").isNotNull() & F.col("order_customer_id").isNotNull())
+        .groupBy("orders_date")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.hll_sketch_agg("order_customer_id", lg_config_k).alias("buyers_sketch"),
+        )
+    )
+
+
+def buyers_between(sketches: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Estimated distinct buyers over ``first_day..last_day`` from daily sketches."""
+    return sketches.where(F.col("orders_date").between(F.lit(first_day), F.lit(last_day))).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("buyers_sketch")).alias("buyers_approx"),
+        F.sum("orders").alias("orders"),
+    )
+
+
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     """Misra-Gries reduction: keep the ``k`` largest counters, each lowered by
     the (k+1)-th largest count. Every reduction removes at least k+1 times the

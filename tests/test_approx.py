@@ -95,3 +95,17 @@ def test_sample_is_stratified_and_repeatable(spark, mid_dir):
         k = picked.get(status, 0)
         assert abs(k - f * n) <= 4 * math.sqrt(f * (1 - f) * n) + 1
     assert s1.select("orders_id").distinct().count() == s1.count()
+
+
+def test_buyer_sketches_merge_over_ranges(spark, mid_dir):
+    orders = read_table(spark, mid_dir, "shop_orders")
+    sketches = approx.daily_buyer_sketches(orders)
+    for first, last in (("2024-01-01", "2024-03-31"), ("2024-01-01", "2025-12-31")):
+        got = approx.buyers_between(sketches, first, last).first()
+        exact = (
+            orders.where(F.col("orders_date").between(first, last) & F.col("order_customer_id").isNotNull())
+            .agg(F.count_distinct("order_customer_id"), F.count("*"))
+            .first()
+        )
+        assert abs(got["buyers_approx"] - exact[0]) <= 0.05 * exact[0]
+        assert got["orders"] == exact[1]
