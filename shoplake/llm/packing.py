@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -48,35 +49,42 @@ _HIDDEN = [b for b in range(256) if b not in _PRINTABLE]
 _VISIBLE = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
-class WordEncoder:
-    """Token ids of white-space separated words, remembering each word."""
+def pack(*ids: int) -> bytes:
+    """Ids as little-endian 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class WordEncoder(dict):
+    """Token ids of white-space separated words: a dictionary that fills itself."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._words: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
 
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._encode(word)
+        return ids
+
     def _encode(self, word: str) -> bytes:
         if UNUSUAL.search(word) or any(s in word for s in self._special):
-            return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            return pack(*self._tokenizer.encode(word, add_special_tokens=False).ids)
         out = b""
         for part in WORD_PARTS.findall(unicodedata.normalize("NFC", word).lower()):
             if (ids := self._parts.get(part)) is None:
                 visible = part.encode("utf-8").decode("latin-1").translate(_VISIBLE)
-                ids = np.array([t.id for t in self._tokenizer.model.tokenize(visible)], "<u4").tobytes()
+                ids = pack(*[t.id for t in self._tokenizer.model.tokenize(visible)])
                 self._parts[part] = ids
             out += ids
         return out
 
     def ids(self, text: str) -> np.ndarray:
         """Ids of a whole text, as the tokenizer gives them without added tokens."""
-        if len(self._words) > CACHED or len(self._parts) > CACHED:
-            self._words, self._parts = {}, {}
+        if len(self) > CACHED or len(self._parts) > CACHED:
+            self.clear()
+            self._parts.clear()
         words = WORDS.findall(text) if CONTROLS.search(text) else text.split()
-        for word in set(words) - self._words.keys():
-            self._words[word] = self._encode(word)
-        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
 
 
 @lru_cache(maxsize=2)
@@ -139,7 +147,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, e
             at = 0
             for group in in_groups(batch["text"], 1 << 22):
                 ids = [np.append(encoder.ids(t), np.uint32(end)) for t in group]
-                sums = np.array([directions[np.unique(i & 0xFFFF)].sum(axis=0) / len(np.unique(i)) ** 0.5 for i in ids])
+                seen = [np.unique(i & 0xFFFF) for i in ids]
+                sums = np.array([directions[i].sum(axis=0) / len(i) ** 0.5 for i in seen])
                 cells = (1 / (1 + np.exp(-1.7 * sums)) * ((1 << BITS) - 1)).astype(np.int64)
                 yield pd.DataFrame(
                     {

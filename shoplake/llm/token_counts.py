@@ -57,7 +57,7 @@ class TokenCounter:
             p: [p] if UNUSUAL.search(p) or any(s in p for s in self._special) else PRE_TOKENS.findall(p)
             for p in pieces
         }
-        rest = {t for parts in split.values() for t in parts} - self._whole - self._merged.keys()
+        rest = {t for parts in split.values() for t in parts if t not in self._whole and t not in self._merged}
         self._merge(sorted(rest))
         for p, parts in split.items():
             self._pieces[p] = sum(1 if t in self._whole else self._merged[t] for t in parts)
@@ -68,7 +68,7 @@ class TokenCounter:
             self._pieces, self._merged = {}, {}
         cut = [BREAK.split(t) for t in texts]
         spaced = [[parts[0], *map(" ".__add__, parts[1:])] for parts in cut]
-        self._learn(set().union(*spaced) - self._pieces.keys())
+        self._learn({p for p in set().union(*spaced) if p not in self._pieces})
         return [sum(map(self._pieces.__getitem__, parts)) for parts in spaced]
 
 
