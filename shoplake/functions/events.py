@@ -1,9 +1,8 @@
 """Order events: the 14-field record, its JSON encoding and validation.
 
-Decoding uses ``from_json`` with the declared schema: keys match
-case-sensitively, unknown keys are ignored, a value of the wrong type nulls
-only its own column, and a payload that is not one complete JSON object
-nulls all 14 columns. ``OrderDate`` is accepted only as ``yyyy-MM-dd``.
+Decoding is strict: keys match case-sensitively, unknown keys are ignored, a
+value whose JSON type is not the declared one nulls only its own column, and a
+payload that is not exactly one complete JSON object nulls all 14 columns. ``OrderDate`` is accepted only as ``yyyy-MM-dd``.
 """
 
 from __future__ import annotations
@@ -38,10 +37,12 @@ STATUSES = ["Pending", "Shipped", "Delivered"]
 CATEGORIES = ["Electronics", "Clothing", "Books", "Beauty", "Toys"]
 PRICE_RANGE = (10.0, 500.0)
 QUANTITY_RANGE = (1, 5)
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-_WIRE_DDL = ", ".join(f"{n} {'STRING' if t == 'DATE' else t}" for n, t in ORDER_FIELDS)
+# Values are read as variants first, which keep their JSON type.
+_WIRE_DDL = "ARRAY<STRUCT<" + ", ".join(f"{n}: VARIANT" for n in ORDER_COLUMNS) + ">>"
+_JSON_TYPES = {"STRING": "^STRING", "DATE": "^STRING", "DOUBLE": "^(BIGINT|DECIMAL|DOUBLE)", "INT": "^BIGINT"}
 
 
 def wire_date(text: Column) -> Column:
@@ -49,6 +50,24 @@ def wire_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def _records(text: Column) -> Column:
+    """The payload's objects, as an array: exactly one in a well-formed message."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), _WIRE_DDL)
+
+
+def _is_one(records: Column, text: Column) -> Column:
+    """Whether the payload is one complete object, without text around it."""
+    return F.coalesce((F.size(records) == 1) & text.rlike(r"\A\s*\{[\s\S]*\}\s*\z"), F.lit(False))
+
+
+def _typed(record: Column, name: str, typ: str) -> Column:
+    """A field's value, or NULL if its JSON type is not the declared one."""
+    value = record.getField(name)
+    plain = F.try_variant_get(value, "$", {"DOUBLE": "double", "INT": "int"}.get(typ, "string"))
+    plain = F.when(F.schema_of_variant(value).rlike(_JSON_TYPES[typ]), plain)
+    return wire_date(plain) if typ == "DATE" else plain
+
+
 def decode_orders(
     df: DataFrame, payload: str = "payload", carry: tuple[str, ...] = (), after: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -57,12 +76,13 @@ def decode_orders(
     ``carry`` columns are kept in front of the 14 order columns, ``after``
     columns behind them.
     """
-    rec = F.from_json(F.col(payload), _WIRE_DDL)
-    parsed = df.select(*carry, F.inline(F.array(rec)), *after)
-    cols = [
-        (wire_date(F.col(n)) if t == "DATE" else F.col(n)).alias(n) for n, t in ORDER_FIELDS
-    ]
-    return parsed.select(*carry, *cols, *after)
+    text = F.col(payload)
+    parsed = df.select(*carry, *after, text.alias("__text"), parse_once(_records(text).alias("__records")))
+    records = F.col("__records")
+    record = F.when(_is_one(records, F.col("__text")), F.get(records, F.lit(0)))
+    return parsed.select(*carry, record.alias("__rec"), *after).select(
+        *carry, *[_typed(F.col("__rec"), n, t).alias(n) for n, t in ORDER_FIELDS], *after
+    )
 
 
 def json_col(*cols: str | Column) -> Column:
@@ -75,10 +95,6 @@ def encode_order(*, cols: list[str] | None = None) -> Column:
     return json_col(*(cols or ORDER_COLUMNS))
 
 
-def _is_text(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant")) == "STRING"
-
-
 def with_violation(df: DataFrame, payload: str = "payload", out: str = "reason") -> DataFrame:
     """Add ``out``: the first broken rule of each message, NULL for a good one.
 
@@ -91,45 +107,42 @@ def with_violation(df: DataFrame, payload: str = "payload", out: str = "reason")
         "*",
         parse_once(
             F.json_object_keys(text).alias("__keys"),
-            F.from_json(text, _WIRE_DDL).alias("__rec"),
-            F.try_parse_json(text).alias("__v"),
+            _records(text).alias("__records"),
         ),
     )
-    keys, rec, v = F.col("__keys"), F.col("__rec"), F.col("__v")
+    keys, records = F.col("__keys"), F.col("__records")
+    rec = F.get(records, F.lit(0))
+    value = {name: _typed(rec, name, typ) for name, typ in ORDER_FIELDS}
     missing = F.lit(False)
     for name in ORDER_COLUMNS:
         missing = missing | ~F.array_contains(keys, name)
     bad_type = F.lit(False)
-    for name, typ in ORDER_FIELDS:
-        if typ == "STRING":
-            bad_type = bad_type | ~_is_text(v, name)
-        elif typ == "DATE":
-            bad_type = bad_type | ~_is_text(v, name) | wire_date(rec.getField(name)).isNull()
-        else:
-            bad_type = bad_type | rec.getField(name).isNull()
-    price = rec.getField("Price")
-    qty = rec.getField("Quantity")
+    for name in ORDER_COLUMNS:
+        bad_type = bad_type | value[name].isNull()
+    price = value["Price"]
+    qty = value["Quantity"]
     out_of_domain = (
-        ~rec.getField("Status").isin(*STATUSES)
-        | ~rec.getField("Category").isin(*CATEGORIES)
+        ~value["Status"].isin(*STATUSES)
+        | ~value["Category"].isin(*CATEGORIES)
         | (price < PRICE_RANGE[0])
         | (price > PRICE_RANGE[1])
         | (qty < QUANTITY_RANGE[0])
         | (qty > QUANTITY_RANGE[1])
-        | ~rec.getField("OrderID").rlike(UUID_PATTERN)
-        | ~rec.getField("CustomerID").rlike(UUID_PATTERN)
-        | ~rec.getField("ProductID").rlike(UUID_PATTERN)
+        | ~value["OrderID"].rlike(UUID_PATTERN)
+        | ~value["CustomerID"].rlike(UUID_PATTERN)
+        | ~value["ProductID"].rlike(UUID_PATTERN)
     )
     reason = (
-        F.when(text.isNull() | (F.trim(text) == ""), "null_payload")
-        .when(keys.isNull(), "not_json")
+        F.when(text.isNull() | (text == ""), "null_payload")
+        .when(~_is_one(records, text) | keys.isNull(), "not_json")
         .when(missing, "missing_field")
         .when(bad_type, "bad_type")
         .when(out_of_domain, "out_of_domain")
     )
-    return parsed.withColumn(out, reason).drop("__keys", "__rec", "__v")
+    return parsed.withColumn(out, reason).drop("__keys", "__records")
 
 
 def key_set(payload: Column) -> Column:
-    """Top-level keys of a JSON object, sorted by code point, comma-joined."""
-    return F.array_join(F.array_sort(F.json_object_keys(payload)), ",")
+    """Top-level keys of one complete JSON object, sorted by code point, comma-joined."""
+    keys = F.array_join(F.array_sort(F.json_object_keys(payload)), ",")
+    return F.when(_is_one(_records(payload), payload), keys)

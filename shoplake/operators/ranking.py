@@ -14,32 +14,15 @@ from pyspark.sql import functions as F
 from shoplake.session import materialize
 
 
-# Up to this many distinct values, their counts are ranked in one small table.
-SMALL_DISTINCT = 100_000
-
-
-def rank_by(
-    df: DataFrame, value: str, ascending: bool, out: str, small_distinct: int = SMALL_DISTINCT
-) -> DataFrame:
+def rank_by(df: DataFrame, value: str, ascending: bool, out: str) -> DataFrame:
     """Add ``out`` = 1 + number of rows whose ``value`` sorts strictly before.
 
     Equal values share a rank (SQL ``RANK``). ``value`` must not be NULL.
-    Few distinct values (at most ``small_distinct``, checked with a bounded
-    fetch) are ranked in one small broadcast table; otherwise the distinct
-    values are range-partitioned and ranked partition by partition.
+    The distinct values are range-partitioned and ranked partition by partition.
     """
     spark = df.sparkSession
     order: Column = F.col(value).asc() if ascending else F.col(value).desc()
-    counts = materialize(df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
-    few = counts.limit(small_distinct + 1).collect()
-    if len(few) <= small_distinct:
-        rows, before = [], 0
-        for r in sorted(few, key=lambda r: r[value], reverse=not ascending):
-            rows.append((r[value], before + 1))
-            before += r["_n"]
-        value_type = dict(df.dtypes)[value]
-        ranks = spark.createDataFrame(rows or [], f"`{value}` {value_type}, `{out}` BIGINT")
-        return df.join(F.broadcast(ranks), value)
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     ranged = counts.repartitionByRange(order).withColumn("_pid", F.spark_partition_id())
     # Materialise so partition ids stay fixed for the two uses below.
     ranged = materialize(ranged)

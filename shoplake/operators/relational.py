@@ -1,23 +1,8 @@
-"""Projection, distinct values and previews."""
+"""Distinct values and previews."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-
-
-def id_range(spark: SparkSession, start: int, end: int, partitions: int | None = None) -> DataFrame:
-    """Half-open sequence ``start .. end-1`` in one BIGINT column ``id``."""
-    return spark.range(start, end, numPartitions=partitions)
-
-
-def project(df: DataFrame, *cols: str | Column) -> DataFrame:
-    """Keep the given columns (column pruning reaches the scan)."""
-    return df.select(*cols)
-
-
-def project_exprs(df: DataFrame, *exprs: str) -> DataFrame:
-    """SQL-expression projection, e.g. ``project_exprs(rate, "value AS id")``."""
-    return df.selectExpr(*exprs)
+from pyspark.sql import Column, DataFrame
 
 
 def distinct_values(df: DataFrame, *cols: str) -> DataFrame:

@@ -4,11 +4,12 @@ Layout under the table root::
 
     version=<N>/kind=full/batch=<tag>/part-*.parquet     whole contents at N
     version=<N>/kind=append/batch=<tag>/part-*.parquet   rows added at N
+    version=<N>/kind=compact/batch=<tag>/part-*.parquet  the same rows, rewritten
 
-Version *n* is the newest ``full`` version at or below *n* plus every
-``append`` after it up to *n*. A version exists once its ``_SUCCESS`` marker
-exists (written at job commit), so a failed write is never visible and its
-number is never reused. Writers never touch an existing version directory:
+Version *n* is the newest ``full`` or ``compact`` version at or below *n* plus
+every ``append`` after it up to *n*. Files are written to a hidden folder and
+moved into place once complete, so neither readers nor streams ever see a
+failed write. Writers never touch an existing version directory:
 every change, including updates, deletes and upserts, writes the next version
 and leaves earlier ones readable. One writer at a time is assumed.
 
@@ -20,15 +21,17 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.session import glob_paths, list_dir, path_exists
+from shoplake.session import glob_paths, list_dir, move, read_text, write_text
 
 RESERVED = ("version", "kind", "batch")
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
+_LEAF = re.compile(r"(.*/version=(\d+)/kind=([^/]+)/batch=([^/]+))/_SUCCESS$")
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,10 @@ class VersionNotFound(ValueError):
     pass
 
 
+class TableRewritten(RuntimeError):
+    pass
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -59,20 +66,9 @@ class VersionedTable:
         return sorted(nums)
 
     def versions(self) -> list[Version]:
-        """Complete versions, ascending."""
-        out = []
-        for n in self._numbers():
-            vdir = f"{self.root}/version={n}"
-            for kind_dir in list_dir(self.spark, vdir):
-                if not kind_dir.startswith("kind="):
-                    continue
-                for batch_dir in list_dir(self.spark, f"{vdir}/{kind_dir}"):
-                    if not batch_dir.startswith("batch="):
-                        continue
-                    leaf = f"{vdir}/{kind_dir}/{batch_dir}"
-                    if path_exists(self.spark, f"{leaf}/_SUCCESS"):
-                        out.append(Version(n, kind_dir[5:], batch_dir[6:], leaf))
-        return out
+        """Complete versions, ascending (one listing, whatever their number)."""
+        found = map(_LEAF.match, glob_paths(self.spark, f"{self.root}/version=*/kind=*/batch=*/_SUCCESS"))
+        return sorted((Version(int(m[2]), m[3], m[4], m[1]) for m in found if m), key=lambda v: v.number)
 
     def latest_version(self) -> int | None:
         vs = self.versions()
@@ -97,7 +93,7 @@ class VersionedTable:
         if version not in {v.number for v in vs}:
             raise VersionNotFound(f"table {self.root} has no version {version}")
         upto = [v for v in vs if v.number <= version]
-        fulls = [i for i, v in enumerate(upto) if v.kind == "full"]
+        fulls = [i for i, v in enumerate(upto) if v.kind != "append"]
         # A table that was only ever appended to starts from its first version.
         return upto[fulls[-1] if fulls else 0:]
 
@@ -124,9 +120,9 @@ class VersionedTable:
         if bad:
             raise ValueError(f"column names {bad} are reserved by the table layout")
         n = self._next_number()
-        df.write.mode("errorifexists").parquet(
-            f"{self.root}/version={n}/kind={kind}/batch={tag}"
-        )
+        hidden = f"{self.root}/_unfinished-{uuid.uuid4().hex}"
+        df.write.parquet(hidden)
+        move(self.spark, hidden, f"{self.root}/version={n}/kind={kind}/batch={tag}")
         return n
 
     def overwrite(self, df: DataFrame, tag: str = "none") -> int:
@@ -138,12 +134,19 @@ class VersionedTable:
         return self._write(df, "append", tag)
 
     def compact(self, tag: str = "compaction") -> int:
-        """Write the current contents as one full version.
+        """Write the current contents as one version of their own.
 
         Readers of later versions then open one snapshot instead of a long
-        chain of appends; earlier versions stay readable.
+        chain of appends; earlier versions stay readable. No row changes, so
+        streams that follow the table pass over it.
         """
-        return self.overwrite(self.read(), tag=tag)
+        return self._write(self.read(), "compact", tag)
+
+    def check_only_appended(self, since: int) -> None:
+        """Fail if rows were replaced after version ``since``, even by none."""
+        rewritten = [v.number for v in self.versions() if v.kind == "full" and v.number > since]
+        if rewritten:
+            raise TableRewritten(f"table was rewritten after the stream started, at version {rewritten[0]}")
 
     def append_once(self, df: DataFrame, tag: str) -> int | None:
         """Append unless a complete version already carries ``tag`` (replays)."""
@@ -177,29 +180,36 @@ def read_versioned(spark: SparkSession, path: str, version: int | None = None) -
     return VersionedTable(spark, path).read(version)
 
 
+def stream_base(spark: SparkSession, table: VersionedTable, checkpoint: str) -> int:
+    """The snapshot a stream started from, fixed at its first start."""
+    marker = f"{checkpoint.rstrip('/')}-base-version"
+    stored = read_text(spark, marker)
+    if stored is None:
+        stored = str(table.base_version())
+        write_text(spark, marker, stored)
+    return int(stored)
+
+
 def table_stream(spark: SparkSession, table: VersionedTable, checkpoint: str) -> DataFrame:
     """Stream a table: its snapshot, then the versions appended after it.
 
     The snapshot version is fixed when the stream first starts (kept next to
     the checkpoint), so restarts resume rather than re-read. A full version
     written after that point - an overwrite, update, delete or upsert -
-    makes the stream fail instead of emitting changed rows.
+    makes the stream fail instead of emitting changed rows. Rewrites that leave
+    no rows are noticed when the stream starts, and by callers that ask
+    ``check_only_appended`` in each micro-batch.
     """
-    from shoplake.session import read_text, write_text
-
-    marker = f"{checkpoint.rstrip('/')}-base-version"
-    stored = read_text(spark, marker)
-    if stored is None:
-        base = table.base_version()
-        write_text(spark, marker, str(base))
-    else:
-        base = int(stored)
+    base = stream_base(spark, table, checkpoint)
+    table.check_only_appended(base)
     data_schema = table.schema()
     ddl = ", ".join(
         [f"`{f.name}` {f.dataType.simpleString()}" for f in data_schema.fields]
         + ["version INT", "kind STRING", "batch STRING"]
     )
-    raw = spark.readStream.schema(ddl).parquet(table.root).where(F.col("version") >= base)
+    raw = spark.readStream.schema(ddl).parquet(table.root).where(
+        (F.col("version") == base) | ((F.col("version") > base) & (F.col("kind") != "compact"))
+    )
     rewritten = (F.col("kind") == "full") & (F.col("version") > base)
     guard = F.when(
         rewritten, F.raise_error(F.lit("table was rewritten after the stream started"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import fold_text
+from shoplake.operators.components import connected_components
 from shoplake.operators.ranking import rank_by
 from shoplake.plans.sales import customer_lifetime_value
 from shoplake.session import materialize
@@ -58,42 +59,19 @@ def identity_links(customers: DataFrame) -> DataFrame:
     return address.where(F.col("link").isNotNull()).unionByName(name_city)
 
 
-def connected_ids(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Connected components of ids joined through shared link keys.
 
-    Min-label propagation over the bipartite id/key graph: each round, every
-    key takes the smallest label of its ids and every id the smallest label of
-    its keys. Keys are never expanded into id pairs, so a key shared by a
-    third of all ids costs one aggregation, not a quadratic blow-up. Labels are
-    checkpointed each round to keep the lineage short.
+    Every id is linked to the smallest id that shares a key with it, so a key
+    shared by a third of all ids costs one link per id, not one per pair.
     """
-    labels = nodes.select("customer_id", F.col("customer_id").alias("label")).distinct()
-    for _ in range(max_rounds):
-        key_min = (
-            links.join(labels, "customer_id")
-            .groupBy("link")
-            .agg(F.min("label").alias("key_label"))
-        )
-        via_keys = (
-            links.join(key_min, "link")
-            .groupBy("customer_id")
-            .agg(F.min("key_label").alias("key_label"))
-        )
-        updated = materialize(
-            labels.join(via_keys, "customer_id", "left")
-            .select(
-                "customer_id",
-                F.least("label", F.coalesce("key_label", "label")).alias("label"),
-                (F.coalesce(F.col("key_label"), F.col("label")) < F.col("label")).alias("_moved"),
-            )
-        )
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels
+    lowest = links.groupBy("link").agg(F.min("customer_id").alias("lowest"))
+    found = connected_components(links.join(lowest, "link").select("customer_id", "lowest"))
+    return (
+        nodes.select("customer_id").distinct()
+        .join(found.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+        .select("customer_id", F.coalesce("component", "customer_id").alias("label"))
+    )
 
 
 def customer_identity_graph(customers: DataFrame) -> DataFrame:

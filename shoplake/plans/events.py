@@ -44,13 +44,16 @@ def well_formed(orders: DataFrame) -> DataFrame:
     return orders.where(cond)
 
 
-def publish_orders(orders: DataFrame, topic_root: str, topic: str = ORDERS_TOPIC) -> None:
-    """Encode each order as one keyless JSON message and append it to ``topic``."""
+def publish_orders(
+    orders: DataFrame, topic_root: str | None, topic: str = ORDERS_TOPIC, kafka_options: dict[str, str] | None = None
+) -> None:
+    """Encode each order as one keyless JSON message and append it to ``topic``:
+    of a Kafka broker, given its options, or else recorded below ``topic_root``."""
     messages = orders.select(
         F.lit(None).cast("binary").alias("key"),
         ev.encode_order().alias("value"),
     )
-    write_topic_batch(messages, topic_root, topic)
+    write_topic_batch(messages, topic_root, topic, kafka_options)
 
 
 def run_publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:

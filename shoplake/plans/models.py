@@ -3,6 +3,8 @@ product recommendations, churn scores and an order-volume forecast."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -13,12 +15,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.ranking import rank_by
 from shoplake.plans.sales import ORDER_KEY, PRODUCT_KEY, customer_lifetime_value, unique_items
 from shoplake.session import materialize
 from shoplake.sources.lake import read_table
 
-INT_MAX = 2**31 - 1
-
 
 def rfm_features(orders: DataFrame, items: DataFrame, as_of: str = "2026-01-01") -> DataFrame:
     """Recency (days to ``as_of``), frequency (orders) and spend per customer with a dated order."""
@@ -32,32 +33,29 @@ def rfm_features(orders: DataFrame, items: DataFrame, as_of: str = "2026-01-01")
 
 
 def customer_segments(
-    orders: DataFrame, items: DataFrame, k: int = 5, seed: int = 11, max_iter: int = 100, tol: float = 1e-6
+    orders: DataFrame, items: DataFrame, k: int = 5, seed: int = 11, tol: float = 1e-6
 ) -> DataFrame:
     """K-means on standardised recency, frequency and spend (k-means|| start,
-    iterated until the centres move less than ``tol`` or ``max_iter``)."""
+    iterated until no centre moves more than ``tol``)."""
     features = materialize(rfm_features(orders, items))
-    pipeline = Pipeline(
+    scaling = Pipeline(
         stages=[
             VectorAssembler(inputCols=["recency_days", "frequency", "spend"], outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                   predictionCol="segment"),
         ]
     )
-    model = pipeline.fit(features)
-    return model.transform(features).select(
+    scaled = scaling.fit(features).transform(features)
+    rounds = 100
+    while True:
+        model = KMeans(k=k, seed=seed, maxIter=rounds, tol=tol, predictionCol="segment").fit(scaled)
+        if model.summary.numIter < rounds:
+            break
+        rounds *= 2
+    return model.transform(scaled).select(
         "customer_id", F.col("segment").cast("int"), "recency_days", "frequency", "spend"
     )
 
 
-def _checked_int(col: str) -> F.Column:
-    c = F.col(col)
-    return F.when(
-        (c >= 0) & (c <= INT_MAX), c.cast("int")
-    ).otherwise(F.raise_error(F.concat(F.lit(f"{col} out of the 32-bit range: "), c.cast("string"))))
-
-
 def purchase_feedback(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Implicit feedback: units of each product bought by each customer."""
     lines = unique_items(items, ORDER_KEY, PRODUCT_KEY, "order_item_quantity").where(
@@ -69,9 +67,7 @@ def purchase_feedback(items: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("order_customer_id", PRODUCT_KEY)
         .agg(F.sum("order_item_quantity").cast("float").alias("units"))
         .select(
-            _checked_int("order_customer_id").alias("user"),
-            _checked_int(PRODUCT_KEY).alias("item"),
-            "units",
+            F.col("order_customer_id").alias("customer_id"), F.col(PRODUCT_KEY).alias("product_id"), "units"
         )
     )
 
@@ -79,8 +75,18 @@ def purchase_feedback(items: DataFrame, orders: DataFrame) -> DataFrame:
 def product_recommendations(
     items: DataFrame, orders: DataFrame, n: int = 10, rank: int = 16, seed: int = 3
 ) -> DataFrame:
-    """Top-``n`` products per customer from an implicit-feedback ALS model."""
-    feedback = materialize(purchase_feedback(items, orders))
+    """Top-``n`` products per customer from an implicit-feedback ALS model.
+
+    The model takes 32-bit ids, so it is given the ranks of the table's ids.
+    """
+    bought = materialize(purchase_feedback(items, orders))
+    users = materialize(rank_by(bought.select("customer_id").distinct(), "customer_id", True, "user"))
+    products = materialize(rank_by(bought.select("product_id").distinct(), "product_id", True, "item"))
+    feedback = materialize(
+        bought.join(users, "customer_id").join(products, "product_id").select(
+            F.col("user").cast("int"), F.col("item").cast("int"), "units"
+        )
+    )
     als = ALS(
         rank=rank, maxIter=10, regParam=0.05, alpha=10.0, implicitPrefs=True,
         userCol="user", itemCol="item", ratingCol="units", seed=seed,
@@ -89,14 +95,13 @@ def product_recommendations(
     model = als.fit(feedback)
     recs = model.recommendForAllUsers(n)
     return recs.select(
-        F.col("user").cast("bigint").alias("customer_id"),
-        F.posexplode("recommendations").alias("pos", "rec"),
+        "user", F.posexplode("recommendations").alias("pos", "rec")
     ).select(
-        "customer_id",
+        "user",
         (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.item").cast("bigint").alias("product_id"),
+        F.col("rec.item").alias("item"),
         F.col("rec.rating").cast("double").alias("score"),
-    )
+    ).join(users, "user").join(products, "item").select("customer_id", "rank", "product_id", "score")
 
 
 def churn_features(orders: DataFrame, items: DataFrame, start: str, end: str) -> DataFrame:
@@ -116,6 +121,13 @@ def churn_features(orders: DataFrame, items: DataFrame, start: str, end: str) ->
 CHURN_FEATURES = ["orders", "spend", "items", "recency", "tenure"]
 
 
+def with_absent(features: DataFrame, start: str, end: str) -> DataFrame:
+    """Customers without an order in the window bought nothing and were last
+    seen before it began: their recency is the window's full length."""
+    days = (date.fromisoformat(end) - date.fromisoformat(start)).days + 1
+    return features.na.fill(float(days), ["recency"]).na.fill(0.0, CHURN_FEATURES)
+
+
 def fit_churn_model(
     orders: DataFrame,
     items: DataFrame,
@@ -131,20 +143,23 @@ def fit_churn_model(
         .distinct()
         .withColumn("_active", F.lit(1))
     )
-    training = (
-        churn_features(orders, items, *train)
+    known = orders.where(F.col("orders_date") <= F.lit(train[1])).select(F.col("order_customer_id").alias("customer_id"))
+    training = materialize(
+        with_absent(known.dropna().distinct().join(churn_features(orders, items, *train), "customer_id", "left"), *train)
         .join(active_later, "customer_id", "left")
         .withColumn("label", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0))
-        .na.fill(0.0, CHURN_FEATURES)
     )
+    # Churn is rare: both outcomes weigh the same in total.
+    rate = training.agg(F.avg("label")).first()[0] or 0.0
+    weight = F.when(F.col("label") == 1, 0.5 / max(rate, 1e-9)).otherwise(0.5 / max(1 - rate, 1e-9))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.01),
         ]
     )
-    return pipeline.fit(materialize(training))
+    return pipeline.fit(training.withColumn("weight", weight))
 
 
 def score_churn(
@@ -155,9 +170,9 @@ def score_churn(
     window: tuple[str, str] = ("2025-01-01", "2025-12-31"),
 ) -> DataFrame:
     """Churn probability of every registered customer from their behaviour in
-    ``window`` (customers without orders there get zero features)."""
+    ``window``."""
     latest = churn_features(orders, items, *window)
-    scoring = customers.select("customer_id").join(latest, "customer_id", "left").na.fill(0.0, CHURN_FEATURES)
+    scoring = with_absent(customers.select("customer_id").join(latest, "customer_id", "left"), *window)
     return model.transform(scoring).select(
         "customer_id",
         vector_to_array("probability")[1].alias("churn_probability"),

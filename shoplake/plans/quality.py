@@ -173,7 +173,7 @@ def write_split(df: DataFrame, root: str, kept: str, rejected: str, reason_col:
 def clean_customers(customers: DataFrame) -> DataFrame:
     """Silver customers: trimmed names, numeric age (0-120), sex coded M/F, trimmed city fields."""
     age_text = F.trim("customer_age")
-    age = F.when(age_text.rlike(r"^[0-9]{1,3}$"), age_text.cast("int"))
+    age = F.when(age_text.rlike(r"\A0*[0-9]{1,3}\z"), F.regexp_extract(age_text, r"([0-9]{1,3})\z", 1).cast("int"))
     sex = F.upper(F.trim("customer_sex"))
     return customers.select(
         "customer_id",

@@ -58,6 +58,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, creating the target's parent folders."""
+    fs, start = _fs(spark, source)
+    end = spark._jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(end.getParent())
+    if not fs.rename(start, end):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of ``path`` (empty if it does not exist)."""
     fs, jpath = _fs(spark, path)

@@ -77,7 +77,7 @@ EXPORT_TABLES = tuple(EXPORT_SCHEMAS)
 
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00\.0)?$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00\.0)?\z"
 
 
 def export_ddl(table: str, *, dates_as_text: bool = True) -> str:
@@ -95,6 +95,11 @@ def text_ddl(table: str) -> str:
     return ", ".join(f"`{name}` STRING" for name, _ in EXPORT_SCHEMAS[table])
 
 
+def has_text(table: str) -> bool:
+    """Whether the export has text columns, whose quoted values may span lines."""
+    return any(typ == "STRING" for _, typ in EXPORT_SCHEMAS[table])
+
+
 def strict_date(text: Column) -> Column:
     """``yyyy-MM-dd`` or ``yyyy-MM-dd 00:00:00.0`` as a DATE, anything else NULL."""
     return F.when(
@@ -158,7 +163,7 @@ def read_export_folder(spark: SparkSession, folder: str, table: str) -> DataFram
 
 def field_count(line: Column) -> Column:
     """Number of comma-separated fields, commas inside quotes not counted."""
-    unquoted = F.regexp_replace(line, r'"([^"]|"")*"?', "")
+    unquoted = F.regexp_replace(line, r'"[^"]*"?', "")
     return F.size(F.split(unquoted, ",", -1))
 
 

@@ -16,13 +16,11 @@ def test_rank_by_matches_brute_force(spark):
     rnd = random.Random(4)
     values = [rnd.randint(0, 40) for _ in range(700)]
     df = spark.createDataFrame(list(enumerate(values)), "k BIGINT, v BIGINT").repartition(6)
-    # Both plans: few distinct values ranked in one table, or range-partitioned.
-    for small_distinct in (100_000, 5):
-        for ascending in (True, False):
-            got = {r["k"]: r["r"] for r in rank_by(df, "v", ascending, "r", small_distinct).collect()}
-            for k, v in enumerate(values):
-                before = sum(1 for x in values if (x < v if ascending else x > v))
-                assert got[k] == before + 1
+    for ascending in (True, False):
+        got = {r["k"]: r["r"] for r in rank_by(df, "v", ascending, "r").collect()}
+        for k, v in enumerate(values):
+            before = sum(1 for x in values if (x < v if ascending else x > v))
+            assert got[k] == before + 1
 
 
 def test_running_max_matches_brute_force(spark):
@@ -77,12 +75,12 @@ def test_identity_graph_matches_union_find(spark, small_dir):
 
 
 def test_components_follow_long_chains(spark):
-    # A made-up chain 1-2-3-...-40 through alternating keys.
+    # A made-up chain 1-2-3-...-500 through alternating keys.
     links = spark.createDataFrame(
-        [(f"k{i}", i) for i in range(1, 40)] + [(f"k{i}", i + 1) for i in range(1, 40)],
+        [(f"k{i}", i) for i in range(1, 500)] + [(f"k{i}", i + 1) for i in range(1, 500)],
         "link STRING, customer_id BIGINT",
     )
-    nodes = spark.range(1, 41).select(F.col("id").alias("customer_id"))
+    nodes = spark.range(1, 501).select(F.col("id").alias("customer_id"))
     labels = {r["customer_id"]: r["label"] for r in connected_ids(nodes, links).collect()}
     assert set(labels.values()) == {1}
 

@@ -128,3 +128,35 @@ def test_publish_round_trip(spark, small_dir, tmp_path):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, orders.collect()), key=str)
     first = records.select(F.col("value").cast("string")).first()[0]
     assert list(json.loads(first)) == ev.ORDER_COLUMNS
+
+
+def test_decoding_is_strict(spark):
+    import json
+
+    from shoplake.functions.events import decode_orders, key_set, with_violation
+
+    uid = "12345678-90ab-cdef-1234-567890abcdef"
+    good = {
+        "OrderID": uid, "CustomerID": uid, "Status": "Pending", "ProductID": uid, "Category": "Toys", "ProductName": "x",
+        "Brand": "y", "Websites": "w", "Location": "l", "Price": 12.5, "Quantity": 2, "OrderDate": "2025-01-31",
+        "ShippingAddress": "a", "PaymentMethod": "p",
+    }
+    text = json.dumps(good)
+    # Made-up payloads, each broken in one way.
+    cases = {
+        text: None, f" {text}\n": None, text + " tail": "not_json", text + text: "not_json", text + "," + text: "not_json",
+        text[:-1]: "not_json", " ": "not_json", "": "null_payload", "[1]": "not_json",
+        json.dumps(good | {"Brand": 123}): "bad_type", json.dumps(good | {"Price": "NaN"}): "bad_type",
+        json.dumps(good | {"Price": "12"}): "bad_type", json.dumps(good | {"Quantity": 2.5}): "bad_type",
+        json.dumps(good | {"OrderDate": "2025-01-31\n"}): "bad_type", json.dumps(good | {"OrderID": uid + "\n"}): "out_of_domain",
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "payload STRING")
+    assert {r["payload"]: r["reason"] for r in with_violation(df).collect()} == cases
+    rows = {r["payload"]: r for r in decode_orders(df, carry=("payload",)).collect()}
+    for payload, reason in cases.items():
+        values = rows[payload].asDict()
+        values.pop("payload")
+        missing = [k for k, v in values.items() if v is None]
+        assert len(missing) == {None: 0, "out_of_domain": 0, "bad_type": 1}.get(reason, 14)
+    keys = {r[0]: r[1] for r in df.select("payload", key_set(df["payload"])).collect()}
+    assert all((keys[t] is None) == (reason in ("not_json", "null_payload")) for t, reason in cases.items())

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shoplake.operators.mutations import delete_where, merge, update_where
-from shoplake.operators.versioned import VersionedTable, VersionNotFound
+from shoplake.operators.versioned import TableRewritten, VersionedTable, VersionNotFound
 from shoplake.plans.tables import apply_changes, golden_sequence
 
 
@@ -41,44 +41,34 @@ def test_update_assignments_read_old_row(spark):
     assert (out["a"], out["b"]) == (10, 1)
 
 
-# Both upsert plans: broadcast the small source, or shuffle both sides.
-PLANS = pytest.mark.parametrize("plan", [dict(broadcast_rows=1_000_000, min_target_bytes=0),
-                                         dict(broadcast_rows=None)], ids=["broadcast", "shuffle"])
-
-
-@PLANS
-def test_merge_null_keys_and_duplicates(spark, plan):
+def test_merge_null_keys_and_duplicates(spark):
     out = merge(ids(spark, EDGE), ids(spark, [None, 2, 9, 9]), "id",
-                update={"id": "s.id"}, insert={"id": "s.id"}, **plan)
+                update={"id": "s.id"}, insert={"id": "s.id"})
     assert sorted_ids(out) == [None, None, -4, -3, 2, 2, 9, 9]
 
 
-@PLANS
-def test_merge_ambiguous_match_fails(spark, plan):
+def test_merge_ambiguous_match_fails(spark):
     with pytest.raises(PySparkException, match="several source rows"):
-        merge(ids(spark, EDGE), ids(spark, [2, 2]), "id", **plan).collect()
+        merge(ids(spark, EDGE), ids(spark, [2, 2]), "id").collect()
 
 
-@PLANS
-def test_merge_partial_maps(spark, plan):
+def test_merge_partial_maps(spark):
     target = spark.createDataFrame([(1, "a", 5)], "k BIGINT, v STRING, q INT")
     source = spark.createDataFrame([(1, "b", 9), (2, "c", 7)], "k BIGINT, v STRING, q INT")
-    out = merge(target, source, "k", update={"v": "s.v"}, insert={"k": "s.k"}, **plan)
+    out = merge(target, source, "k", update={"v": "s.v"}, insert={"k": "s.k"})
     assert sorted(tuple(r) for r in out.collect()) == [(1, "b", 5), (2, None, None)]
 
 
-def test_merge_plans_agree_on_orders(spark, odd_dir):
-    from shoplake.sources.lake import read_table
-
-    orders = read_table(spark, odd_dir, "shop_orders")
-    batch = read_table(spark, odd_dir, "order_updates").where("batch_no = 2").select(*orders.columns)
-    from shoplake.plans.tables import reduce_batch
-
-    source = reduce_batch(read_table(spark, odd_dir, "order_updates").where("batch_no = 2"))
-    a = merge(orders, source, "orders_id", broadcast_rows=1_000_000, min_target_bytes=0)
-    b = merge(orders, source, "orders_id", broadcast_rows=None)
-    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
-    assert batch.count() > 0
+def test_merge_spreads_null_keys(spark):
+    # Made-up tables in which half the keys are missing.
+    target = spark.range(4000).selectExpr("IF(id % 2 = 0, NULL, id) AS k", "id AS v")
+    out = merge(target, target.selectExpr("k", "v + 1 AS v"), "k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r[0] for r in out.where("k IS NULL").groupBy(F.spark_partition_id()).count().select("count").collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 4000 and max(sizes) < 2000
 
 
 def test_overwrite_update_delete_upsert_sequence(spark, tmp_path):
@@ -163,11 +153,9 @@ small_ids = st.lists(st.one_of(st.none(), st.integers(-6, 6)), max_size=8)
 @given(
     target=small_ids,
     source=st.lists(st.one_of(st.none(), st.integers(-6, 6)), max_size=6, unique=True),
-    broadcast=st.booleans(),
 )
-def test_merge_matches_list_model(spark, target, source, broadcast):
-    plan = dict(broadcast_rows=1000, min_target_bytes=0) if broadcast else dict(broadcast_rows=None)
-    out = merge(ids(spark, target), ids(spark, source), "id", **plan)
+def test_merge_matches_list_model(spark, target, source):
+    out = merge(ids(spark, target), ids(spark, source), "id")
     matched = {s for s in source if s is not None and s in target}
     expected = list(target) + [s for s in source if s is None or s not in matched]
     key = _null_first
@@ -185,24 +173,13 @@ def test_update_delete_match_list_model(spark, values):
     assert sorted_ids(delete_where(df, "id % 2 = 0")) == sorted(kept, key=key)
 
 
-def test_plan_choice_follows_sizes(spark):
-    from shoplake.operators.mutations import estimated_bytes
-
-    assert estimated_bytes(spark.range(0, 10)) is not None
-    big = merge(ids(spark, [1, 2]), ids(spark, [2, 3]), "id", min_target_bytes=0)
-    small = merge(ids(spark, [1, 2]), ids(spark, [2, 3]), "id")
-    assert "BroadcastHashJoin" in big._jdf.queryExecution().executedPlan().toString()
-    assert sorted_ids(big) == sorted_ids(small) == [1, 2, 3]
-
-
 def test_function_api_for_versions(spark, tmp_path):
-    from shoplake.operators.relational import id_range, project_exprs
     from shoplake.operators.versioned import append_table, overwrite_table, read_versioned
 
     path = str(tmp_path / "ids")
-    assert overwrite_table(id_range(spark, 0, 5), path) == 0
-    assert append_table(project_exprs(spark.range(5, 7), "id"), path) == 1
-    assert overwrite_table(id_range(spark, 10, 12, partitions=2), path) == 2
+    assert overwrite_table(spark.range(0, 5), path) == 0
+    assert append_table(spark.range(5, 7), path) == 1
+    assert overwrite_table(spark.range(10, 12), path) == 2
     assert sorted_ids(read_versioned(spark, path, 1)) == list(range(7))
     assert sorted_ids(read_versioned(spark, path)) == [10, 11]
 
@@ -219,3 +196,26 @@ def test_compaction_keeps_rows_and_history(spark, tmp_path):
     assert sorted_ids(table.read(v - 1)) == [1, 2, 3, 4]
     assert sorted_ids(table.read(1)) == [1, 2]
     assert table.has_tag("a3") and not table.has_tag("a9")
+
+
+def test_streams_see_only_finished_appends(spark, tmp_path):
+    from shoplake.streaming.jobs import follow_table
+    from shoplake.streaming.sinks import run_to_end
+
+    table, sink = VersionedTable(spark, str(tmp_path / "t")), VersionedTable(spark, str(tmp_path / "out"))
+    table.overwrite(ids(spark, [1]))
+    table.append(ids(spark, [2]))
+
+    def follow():
+        run_to_end(follow_table(spark, table, sink, str(tmp_path / "cp"), show=False))
+        return sorted_ids(sink.read())
+
+    assert follow() == [1, 2]
+    # A write that failed halfway leaves only its hidden folder.
+    ids(spark, [99]).write.parquet(str(tmp_path / "t" / "_unfinished-x"))
+    table.compact()
+    table.append(ids(spark, [3]))
+    assert follow() == [1, 2, 3]
+    table.overwrite(ids(spark, []))
+    with pytest.raises(TableRewritten):
+        follow()
