@@ -13,13 +13,15 @@ Candidates are examined in two passes. The first compares each member of a
 bucket with its most central member only, which joins nearly all true groups
 with a linear number of pairs. The second examines every pair whose ends still
 lie in different components, so no link between components is lost to the
-shortcut. Buckets are cut into blocks, hence no task ever holds a large group.
+shortcut; it confirms them on the spot, so that only links leave a task, however
+many members of a group are merely similar. Buckets are cut into blocks, hence
+no task ever holds a large group.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -102,38 +104,57 @@ def _plausible(a: np.ndarray, b: np.ndarray, fewest: list[int]) -> np.ndarray:
     return out
 
 
-def _bucket_pairs(group: pd.DataFrame, fewest: list[int], central: bool) -> tuple[np.ndarray, np.ndarray]:
-    ids = group["class"].to_numpy()
-    values = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(len(ids), SIGNATURE)
-    if central:
-        middle = 0
-        if len(ids) > 2:
-            # The member that agrees with the others in most signature values.
-            agree = np.zeros(len(ids), int)
-            for column in values.T:
-                _, place, count = np.unique(column, return_inverse=True, return_counts=True)
-                agree += count[place]
-            middle = int(agree.argmax())
-        left = np.delete(np.arange(len(ids)), middle)
-        right = np.full(len(left), middle)
-        keep = _plausible(values[left], values[right], fewest)
-        return ids[left[keep]], ids[right[keep]]
-    component, side = group["component"].to_numpy(), group["side"].to_numpy()
-    found_a, found_b = [ids[:0]], [ids[:0]]
-    for i in range(len(ids)):
-        # A block meets itself (side 0 only) or another block (side 0 with side 1).
-        if side[i]:
-            continue
-        others = np.flatnonzero((component != component[i]) & ((side == 1) if side.any() else (ids > ids[i])))
-        keep = others[_plausible(np.broadcast_to(values[i], (len(others), SIGNATURE)), values[others], fewest)]
-        found_a.append(np.full(len(keep), ids[i]))
-        found_b.append(ids[keep])
-    return np.concatenate(found_a), np.concatenate(found_b)
-
-
-def _candidates(buckets: DataFrame, threshold: float, miss: float, central: bool) -> DataFrame:
-    """Distinct plausible pairs (a, b) of classes within the blocks of each bucket."""
-    fewest = _fewest_matches(threshold, miss)
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether 100 * intersection >= percent * union; both sets sorted and not empty."""
+    both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def _values(group: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(len(group), SIGNATURE)
+
+
+def _central_pairs(group: pd.DataFrame, fewest: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Plausible pairs of each member with the one that agrees with the others most."""
+    ids, values = group["class"].to_numpy(), _values(group)
+    middle = 0
+    if len(ids) > 2:
+        agree = np.zeros(len(ids), int)
+        for column in values.T:
+            _, place, count = np.unique(column, return_inverse=True, return_counts=True)
+            agree += count[place]
+        middle = int(agree.argmax())
+    left = np.delete(np.arange(len(ids)), middle)
+    right = np.full(len(left), middle)
+    keep = _plausible(values[left], values[right], fewest)
+    return ids[left[keep]], ids[right[keep]]
+
+
+def _missing_links(group: pd.DataFrame, fewest: list[int], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Confirmed links between different components of one block, or of two.
+
+    Two blocks are told apart by ``side``. One link joins two components; their
+    other members need no comparison any more.
+    """
+    ids, values = group["class"].to_numpy(), _values(group)
+    component, side = group["component"].to_numpy().copy(), group["side"].to_numpy()
+    sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
+    sizes = np.array([len(x) for x in sets])
+    found = []
+    for i in np.flatnonzero(side == 0):
+        near = (component != component[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
+        others = np.flatnonzero(near & ((side == 1) if side.any() else (ids > ids[i])))
+        keep = _plausible(np.broadcast_to(values[i], (len(others), SIGNATURE)), values[others], fewest)
+        for j in others[keep]:
+            if component[i] != component[j] and _alike(sets[i], sets[j], percent):
+                found.append((ids[i], ids[j]))
+                component[component == component[j]] = component[i]
+    pairs = np.array(found, np.int64).reshape(-1, 2)
+    return pairs[:, 0], pairs[:, 1]
+
+
+def _paired(buckets: DataFrame, pair: Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Distinct pairs (a, b) of classes that ``pair`` finds within each bucket."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -148,7 +169,7 @@ def _candidates(buckets: DataFrame, threshold: float, miss: float, central: bool
 
     def found(rows: pd.DataFrame, edges) -> pd.DataFrame:
         cuts = [0, *edges, len(rows)]
-        pairs = [_bucket_pairs(rows.iloc[i:j], fewest, central) for i, j in zip(cuts, cuts[1:]) if j - i > 1]
+        pairs = [pair(rows.iloc[i:j]) for i, j in zip(cuts, cuts[1:]) if j - i > 1]
         a = np.concatenate([p[0] for p in pairs]) if pairs else np.zeros(0, np.int64)
         b = np.concatenate([p[1] for p in pairs]) if pairs else np.zeros(0, np.int64)
         return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
@@ -161,8 +182,8 @@ def _candidates(buckets: DataFrame, threshold: float, miss: float, central: bool
     )
 
 
-def _confirmed(docs: DataFrame, holders: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose full sets meet 100 * intersection >= percent * union."""
+def _full_sets(docs: DataFrame, holders: DataFrame, classes: DataFrame) -> DataFrame:
+    """The shingle sets of ``classes``, from the texts that hold them: class, shingles."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -170,22 +191,22 @@ def _confirmed(docs: DataFrame, holders: DataFrame, pairs: DataFrame, percent: i
             keep = [s is not None for s in found]
             yield pd.DataFrame({"class": batch["class"][keep], "shingles": [s.tobytes() for s in found if s is not None]})
 
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.loc[keep, ["a", "b"]]
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(holders, "class")
-    full = materialize(
-        docs.select("doc_id", "text").join(wanted, "doc_id")
+    return materialize(
+        docs.select("doc_id", "text").join(classes.join(holders, "class"), "doc_id")
         .select("class", "text")
         .mapInPandas(sets, "class BIGINT, shingles BINARY")
         .dropDuplicates(["class"])
     )
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose full sets are alike."""
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keep = [_alike(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent) for x, y in zip(batch["x"], batch["y"])]
+            yield batch.loc[keep, ["a", "b"]]
+
     return (
         pairs.join(full.select(F.col("class").alias("a"), F.col("shingles").alias("x")), "a")
         .join(full.select(F.col("class").alias("b"), F.col("shingles").alias("y")), "b")
@@ -205,7 +226,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = MISS) -> D
     their component is the smallest id in it, or NULL if none has one.
     Other columns of ``docs`` are ignored.
     """
-    threshold = percent / 100
+    fewest = _fewest_matches(percent / 100, miss)
     docs = docs.select("doc_id", "text")
     features = materialize(
         docs.mapInPandas(
@@ -233,16 +254,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = MISS) -> D
     members = members.withColumn("block", block)
 
     first = members.select(F.xxhash64("key", "block").alias("bucket"), "class").join(signatures, "class")
-    pairs = materialize(_candidates(first, threshold, miss, central=True))
-    links = materialize(_confirmed(docs, holders, pairs, percent))
+    pairs = materialize(_paired(first, lambda group: _central_pairs(group, fewest)))
+    full = _full_sets(docs, holders, pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct())
+    links = materialize(_confirmed(pairs, full, percent))
     found = connected_components(links)
 
     labelled = members.join(found.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class")
     )
     mixed = labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
+    unsettled = materialize(labelled.join(mixed.select("key"), "key"))
+    full = _full_sets(docs, holders, unsettled.select("class").distinct())
     meeting = (
-        labelled.join(mixed.select("key"), "key")
+        unsettled
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"),
@@ -251,9 +275,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = MISS) -> D
             "component",
         )
         .join(signatures, "class")
+        .join(full, "class")
     )
-    pairs = materialize(_candidates(meeting, threshold, miss, central=False))
-    links = links.unionByName(_confirmed(docs, holders, pairs, percent))
+    links = links.unionByName(_paired(meeting, lambda group: _missing_links(group, fewest, percent)))
     found = connected_components(links).withColumnRenamed("node", "class")
 
     groups = holders.join(found, "class").groupBy("component").agg(F.min("doc_id").alias("component_id"))
