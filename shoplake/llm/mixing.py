@@ -134,7 +134,7 @@ def mixing_rates(docs: DataFrame) -> DataFrame:
         .select(*rest, "source_group", "lang_group", "_m.*")
         .join(F.broadcast(rates), list(MARGINS), "left")
         .withColumn("kept", (F.col("n_tokens") == 0) | (draw < F.col("rate")))
-        .drop("source_group", "lang_group")
+        .select(*rest, "topic", "n_tokens", "rate", "kept")
     )
 
 
