@@ -1,10 +1,9 @@
 """Main text of web pages by wrapper induction over the pages of a host.
 
 Pages of one host come from few templates. Their block trees are aligned by
-simple tree matching into one wrapper per host, whose slots know whether their
-text is the same on all pages or varies. Slots that never change are template;
-the text of the varying slots, less navigation, adverts, comments and the like,
-is the page's content.
+simple tree matching into one wrapper per host, whose slots know the texts that
+all pages have there. Those texts are template; the texts that vary, less
+navigation, adverts, comments and the like, are the page's content.
 """
 
 from __future__ import annotations
@@ -41,8 +40,10 @@ HIDDEN_NAMES = frozenset(
 ARTICLES = ("article", "main")
 #: A new element of the first kind ends an open one of the second.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
-#: Text is template only if this many pages of the host agree on it.
-AGREEING = 3
+#: Text is template only if this many pages of the host agree on it, and if it is
+#: a small share of what stands in its place: copies of one article agree on most.
+AGREEING = 4
+LARGEST_SHARE = 0.25
 SIBLINGS = 64
 NAMES = re.compile(r"[a-z]+")
 
@@ -124,6 +125,10 @@ def parse(html: str) -> tuple[Block, str]:
     return builder.root, " ".join(builder.title.split())
 
 
+def checksum(text: str) -> int:
+    return crc32(text.encode("utf-8", "surrogatepass"))
+
+
 class Slot:
     """Like siblings of a page taken together: their kind, blocks and inner slots."""
 
@@ -150,9 +155,10 @@ class Slot:
         return self.key + "(" + ",".join(s.shape() for s in self.slots) + ")" if self.slots else self.key
 
     def outline(self) -> list:
-        """As a wrapper of one page: key, pages, text checksum (None: varies), characters, linked, slots."""
-        text = "\n".join(t for b in self.blocks for t in b.texts())
-        return [self.key, 1, crc32(text.encode("utf-8", "surrogatepass")), len(text), sum(b.linked for b in self.blocks), [s.outline() for s in self.slots]]
+        """As a wrapper of one page: kind, pages, texts on all pages, characters, linked ones, slots."""
+        texts = [t for b in self.blocks for t in b.texts()]
+        common = {str(checksum(t)): len(t) for t in texts}
+        return [self.key, 1, common, sum(map(len, texts)), sum(b.linked for b in self.blocks), [s.outline() for s in self.slots]]
 
 
 def _matching(a: list, b: list) -> tuple[int, list[tuple[int | None, int | None]]]:
@@ -185,7 +191,8 @@ def merge(a: list, b: list) -> list:
         merge(a[5][i], b[5][j]) if i is not None and j is not None else a[5][i] if j is None else b[5][j]
         for i, j in _matching(a[5], b[5])[1]
     ]
-    return [a[0], a[1] + b[1], a[2] if a[2] == b[2] else None, a[3] + b[3], a[4] + b[4], slots]
+    common = {k: n for k, n in a[2].items() if k in b[2]}
+    return [a[0], a[1] + b[1], common, a[3] + b[3], a[4] + b[4], slots]
 
 
 def _under_article(wrapper: list) -> list[list]:
@@ -201,26 +208,23 @@ def _characters(slot: list) -> int:
     return slot[3] + sum(_characters(s) for s in slot[5])
 
 
-def _varies(slot: list) -> bool:
-    return slot[2] is None or any(_varies(s) for s in slot[5])
-
-
 class Wrapper:
     """Tells which blocks of a host's pages are content."""
 
     def __init__(self, tree: list) -> None:
         self._tree = tree
         self._articles = {id(s) for s in _under_article(tree)}
-        # Pages that are copies of one another say nothing about the template.
-        self._telling = _varies(tree) if not self._articles else any(_varies(s) for s in _under_article(tree))
-        self._known: dict[str, list[tuple[bool, bool]]] = {}
+        total = sum(map(_characters, _under_article(tree))) or _characters(tree)
+        self._most = LARGEST_SHARE * total
+        self._known: dict[str, list[tuple[bool, set[int]]]] = {}
 
     def _judge(self, slot: Slot, own: list | None, inside: bool, out: list) -> None:
         inside = inside or (own is not None and id(own) in self._articles)
         content = inside or not self._articles
-        fixed = False
+        fixed: set[int] = set()
         if own is not None:
-            fixed = self._telling and own[2] is not None and own[1] >= AGREEING
+            if own[1] >= AGREEING and own[1] * sum(own[2].values()) <= self._most:
+                fixed = set(map(int, own[2]))
             if not inside and (slot.key.split(" ")[0] == "header" or 2 * own[4] > own[3]):
                 content = False
         out.append((content, fixed))
@@ -240,15 +244,13 @@ class Wrapper:
             verdicts = []
             self._judge(top, self._tree, False, verdicts)
             self._known[shape] = verdicts
-        kept: set[int] = set()
+        template: dict[int, set[int]] = {}
         order = iter(verdicts)
 
         def visit(slot: Slot) -> None:
             content, fixed = next(order)
-            for b in slot.blocks:
-                # A headline that the page's title repeats is content on any page.
-                if content and (not fixed or (title and all(t in title or title in t for t in b.texts()))):
-                    kept.add(id(b))
+            if content:
+                template.update((id(b), fixed) for b in slot.blocks)
             for s in slot.slots:
                 visit(s)
 
@@ -261,8 +263,11 @@ class Wrapper:
                 if isinstance(part, str):
                     run.append(part)
                     continue
-                if run and id(block) in kept:
-                    out.extend("".join(run).split())
+                if run and id(block) in template and (text := " ".join("".join(run).split())):
+                    # A headline that the page's title repeats is content on any page.
+                    headline = title and (text in title or title in text)
+                    if headline or not template[id(block)] or checksum(text) not in template[id(block)]:
+                        out.append(text)
                 run = []
                 if part is not None and not part.hidden:
                     read(part)
@@ -298,14 +303,15 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
                 if len(found) >= 5000:
                     yield written()
                     found.clear()
-        yield written()
+        if found:
+            yield written()
 
     def combine(group: pd.DataFrame) -> pd.DataFrame:
         trees = [json.loads(w) for w in sorted(group["wrapper"])]
         whole = trees[0]
         for tree in trees[1:]:
             whole = merge(whole, tree)
-        return pd.DataFrame({"host": group["host"].iloc[:1], "part": 0, "wrapper": json.dumps(whole)})
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "part": 0, "wrapper": json.dumps(whole)})
 
     schema = "host STRING, part INT, wrapper STRING"
     local = pages.select("host", "html").mapInPandas(induce, schema).withColumn("part", F.col("part") % 32)
@@ -318,7 +324,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` has page_id, url and html. Null and empty pages have an empty
     text. Pages without a readable host share one wrapper. On a host whose pages
-    are all alike, or that has fewer than three, no text counts as template.
+    are copies of one another, or that has fewer than four, no text counts as
+    template.
     Character references are decoded; repeated rows and null ids are kept.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))

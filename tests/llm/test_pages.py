@@ -8,6 +8,7 @@ import random
 from shoplake.llm.extraction import extract_text
 from shoplake.llm.warc import read_archive, salvage, write_archive
 
+LONG = " words on the events of the day, told at some length" * 2
 PAGES = "page_id BIGINT, url STRING, html STRING, text STRING"
 
 
@@ -23,10 +24,10 @@ def _page(i: int, body: str) -> str:
 
 
 def test_template_text_is_told_from_content(spark):
-    rows = [(i, f"https://News.example.org/{i}", _page(i, f"<p>Caf&eacute; &amp;\n number <b>{i}</b>.<br>End<p>More {i * 7}"), "x") for i in range(12)]
+    rows = [(i, f"https://News.example.org/{i}", _page(i, f"<p>Caf&eacute; &amp;\n number <b>{i}</b>.<br>End<p>More {i * 7}{LONG}"), "x") for i in range(12)]
     found = {r["page_id"]: r for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
     for i in range(12):
-        assert found[i]["text"] == f"Story {i} Café & number {i}. End More {i * 7}"
+        assert found[i]["text"] == f"Story {i} Café & number {i}. End More {i * 7}{LONG}"
         assert found[i]["n_chars"] == len(found[i]["text"])
 
 
