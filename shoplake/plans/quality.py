@@ -115,35 +115,23 @@ def price_drift_by_product(items: DataFrame, products: DataFrame, tolerance: flo
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs and distinct non-NULL values of every column of every table."""
+    """Rows, NULLs and distinct non-NULL values of every column of every table.
+
+    Each column is counted by value on its own: the scan reads that column only,
+    and repeated values collapse before the shuffle.
+    """
     parts = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(df.columns):
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-            aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-        wide = df.agg(*aggs)
-        stacked = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col(f"_n{i}").alias("nulls"),
-                        F.col(f"_d{i}").alias("distinct_values"),
-                    )
-                    for i, c in enumerate(df.columns)
-                ]
+        for column in df.columns:
+            counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            nulls = F.sum(F.when(F.col("value").isNull(), F.col("n")))
+            parts.append(
+                counts.agg(
+                    F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                    F.coalesce(nulls, F.lit(0)).alias("nulls"),
+                    F.count("value").alias("distinct_values"),
+                ).select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "rows", "nulls", "distinct_values")
             )
-        )
-        parts.append(
-            wide.select(F.col("_rows"), stacked.alias("c")).select(
-                F.lit(name).alias("table_name"),
-                F.col("c.column_name").alias("column_name"),
-                F.col("_rows").cast("bigint").alias("rows"),
-                F.col("c.nulls").cast("bigint").alias("nulls"),
-                F.col("c.distinct_values").cast("bigint").alias("distinct_values"),
-            )
-        )
     return reduce(DataFrame.unionByName, parts)
 
 

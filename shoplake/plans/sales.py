@@ -254,9 +254,12 @@ def enrich_order_items(
     lines); the lines are then shuffled once by order id (copy removal and the
     order join share it) and once by product id. Hot customers and products
     are skewed join keys; adaptive execution splits skewed partitions of the
-    larger side, or broadcasts a side measured small at run time.
+    larger side, or broadcasts a side measured small at run time. Lines without
+    an order join nothing: they take their own way, spread by line id.
     """
-    lines = lines_by_order(items, PRODUCT_KEY, "order_item_quantity", "order_item_subtotal")
+    columns = [PRODUCT_KEY, "order_item_quantity", "order_item_subtotal"]
+    lines = lines_by_order(items.where(F.col(ORDER_KEY).isNotNull()), *columns)
+    loose = items.where(F.col(ORDER_KEY).isNull()).select(ORDER_KEY, ITEM_KEY, *columns).dropDuplicates([ITEM_KEY])
     buyers = customers.select("customer_id", "customer_city")
     heads = orders.select("orders_id", "orders_date", "order_status", "order_customer_id")
     heads = heads.join(buyers, heads["order_customer_id"] == buyers["customer_id"], "left").select(
@@ -265,6 +268,7 @@ def enrich_order_items(
     catalog = products.select("product_id", "product_owner", "product_price")
     return (
         lines.join(heads, lines[ORDER_KEY] == heads["orders_id"], "left")
+        .unionByName(loose, allowMissingColumns=True)
         .join(catalog, F.col(PRODUCT_KEY) == catalog["product_id"], "left")
         .select(
             ITEM_KEY,

@@ -163,3 +163,21 @@ def test_list_files_skips_directories(spark, tmp_path):
     (tmp_path / "bronze" / "top.csv").write_text("x")
     rows = {r["path"].split("/bronze/")[-1]: r["size_bytes"] for r in list_files(spark, str(tmp_path / "bronze")).collect()}
     assert rows == {"orders/part-00000": 20, "top.csv": 1}
+
+
+def test_long_quoted_fields_are_counted(spark):
+    from shoplake.sources.csv_export import field_count
+
+    lines = {"1," + '"' + "a," * n + '",2': 3 for n in (1, 25_000)} | {'1,"a ""b"", c",2': 3, '1,"open, 2': 2}
+    df = spark.createDataFrame([(x,) for x in lines], "line STRING")
+    assert {r[0]: r[1] for r in df.select("line", field_count(df["line"])).collect()} == lines
+
+
+def test_ages_are_plain_numbers(spark):
+    from shoplake.plans.quality import clean_customers
+
+    ages = {"45": 45, " 0045 ": 45, "45\n": None, "121": None, "000120": 120, "-1": None, "": None, None: None, "unknown": None}
+    names = ("firstname", "lastname", "sex", "city", "citycode")
+    df = spark.createDataFrame(list(enumerate(ages)), "customer_id BIGINT, customer_age STRING")
+    df = df.selectExpr("*", *[f"CAST(NULL AS STRING) AS customer_{n}" for n in names])
+    assert [r["age"] for r in clean_customers(df).orderBy("customer_id").collect()] == list(ages.values())

@@ -23,7 +23,7 @@ def test_recommendations(spark, small_dir):
     per_customer = recs.groupBy("customer_id").agg(F.count("*").alias("n"), F.count_distinct("product_id").alias("d"))
     assert per_customer.where((F.col("n") != 10) | (F.col("d") != 10)).count() == 0
     assert recs.where(F.isnan("score") | F.col("score").isNull()).count() == 0
-    known = models.purchase_feedback(items, orders).select("user").distinct().count()
+    known = models.purchase_feedback(items, orders).select("customer_id").distinct().count()
     assert per_customer.count() == known
 
 
@@ -36,6 +36,23 @@ def test_churn_scores_every_customer(spark, small_dir):
     assert scored.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
 
 
+def test_recommendations_take_any_id(spark, small_dir):
+    far = 2**40
+    orders = read_table(spark, small_dir, "shop_orders").withColumn("order_customer_id", F.col("order_customer_id") + far)
+    items = read_table(spark, small_dir, "order_items").withColumn("order_item_product_id", F.col("order_item_product_id") + far)
+    recs = models.product_recommendations(items, orders, n=3)
+    assert recs.count() > 0 and recs.where((F.col("customer_id") < far) | (F.col("product_id") < far)).count() == 0
+
+
+def test_absent_customers_are_likelier_to_churn(spark, mid_dir):
+    orders, items, customers = (read_table(spark, mid_dir, t) for t in ("shop_orders", "order_items", "customers"))
+    scored = models.churn_model(orders, items, customers)
+    recent = orders.where("orders_date >= '2025-01-01'").selectExpr("order_customer_id AS customer_id", "1 AS active").distinct()
+    means = scored.join(recent, "customer_id", "left").groupBy("active").agg(F.avg("churn_probability")).collect()
+    means = {r[0]: r[1] for r in means}
+    assert means[None] > means[1]
+
+
 def test_forecast_intervals(spark, mid_dir):
     orders = read_table(spark, mid_dir, "shop_orders")
     fc = models.order_volume_forecast(orders).orderBy("forecast_date").collect()
