@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.session import materialize
@@ -25,7 +25,7 @@ SCALE = 64
 PIVOTS = 1024
 #: Rows per block; also what one task holds of either side at a time.
 BLOCK = 2048
-LEAF = 64
+LEAF = 256
 FIRST = 2
 
 
@@ -42,15 +42,15 @@ class CoverTree:
         self.children: list[CoverTree] = []
         if len(self.rows) <= LEAF or self.radius == 0:
             return
-        # Choose points that lie further apart than half the radius as centers.
+        # The centers of the next level lie further apart than half the radius. There
+        # are no more than would leave each a fair number of points.
         nearest, owner, centers = np.full(len(own), np.inf), np.zeros(len(own), int), []
-        at = int(distance.argmin())
-        while nearest[at] > self.radius / 2 and len(centers) < LEAF:
-            away = np.linalg.norm(own - own[at], axis=1)
+        most = max(2, len(own) // LEAF)
+        while len(centers) < most and len(apart := np.flatnonzero(nearest > self.radius / 2)):
+            away = np.linalg.norm(own - own[apart[0]], axis=1)
             owner[away < nearest] = len(centers)
             nearest = np.minimum(nearest, away)
-            centers.append(own[at])
-            at = int(nearest.argmax())
+            centers.append(own[apart[0]])
         if len(centers) > 1:
             groups = (self.rows[owner == k] for k in range(len(centers)))
             self.children = [CoverTree(points, g, c) for g, c in zip(groups, centers) if len(g)]
@@ -89,10 +89,9 @@ class Search:
             else:
                 q, d = queries.rows, data.rows
                 scores = (self._real[q] @ real[d].T).astype(np.int64) if exact else self.points[q] @ points[d].T
-                for i, row in zip(q, scores):
-                    good = (row >= self.worst[i]) & (rows[d] != self.rows[i])
-                    if good.any():
-                        self._keep(i, row[good], ids[d[good]])
+                good = (scores >= self.worst[q][:, None]) & (rows[d] != self.rows[q][:, None])
+                for k in np.flatnonzero(good.any(axis=1)):
+                    self._keep(q[k], scores[k, good[k]], ids[d[good[k]]])
 
     def _keep(self, i: int, scores: np.ndarray, ids: np.ndarray) -> None:
         scores, ids = np.concatenate([self.found[i][0], scores]), np.concatenate([self.found[i][1], ids])
@@ -163,6 +162,10 @@ def _best(found: DataFrame, top: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
 
 
+def _norm(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda a, x: a + x * x))
+
+
 def top_products(vectors: DataFrame, top: int = TOP, every: int = 20) -> DataFrame:
     """The ``top`` highest inner products of each query: query_id, rank, vec_id, score.
 
@@ -191,13 +194,12 @@ def top_products(vectors: DataFrame, top: int = TOP, every: int = 20) -> DataFra
 
     # Every query block meets every data block's outline: its center and radius.
     stripes = 16
-    size = lambda c: F.sqrt(F.aggregate(c, F.lit(0.0), lambda a, x: a + x * x))
     outlines = data.select(
-        F.col("block").alias("d"), F.col("center").alias("c"), F.col("radius").alias("r"), size("center").alias("n"),
+        F.col("block").alias("d"), F.col("center").alias("c"), F.col("radius").alias("r"), _norm("center").alias("n"),
         F.pmod(F.xxhash64("block"), F.lit(stripes)).cast("int").alias("stripe"),
     )
     outlined = queries.select(
-        F.col("block").alias("q"), F.col("center").alias("qc"), F.col("radius").alias("qr"), size("center").alias("qn"),
+        F.col("block").alias("q"), F.col("center").alias("qc"), F.col("radius").alias("qr"), _norm("center").alias("qn"),
         F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))).alias("stripe"),
     )
     middle = F.aggregate(F.zip_with("c", "qc", lambda a, b: a * b), F.lit(0.0), lambda a, x: a + x)
