@@ -44,12 +44,15 @@ FEATURES = 5
 class Lexicon:
     """A trie of entries, walked with up to one edit.
 
-    An entry ending in ``*`` matches every word that begins with it. A state is
-    the set of trie nodes reachable so far with the edits left for each; states
-    and their transitions are built when first needed and remembered.
+    An entry ending in ``*`` matches every word that begins with it. An edit is a
+    missing, added or changed letter and, with ``swaps``, two neighbouring ones
+    that changed places. A state is the set of trie nodes reachable so far, with
+    the edits left for each and the letter due to complete a swap; states and
+    their transitions are built when first needed and remembered.
     """
 
-    def __init__(self, entries: tuple[str, ...]) -> None:
+    def __init__(self, entries: tuple[str, ...], swaps: bool = False) -> None:
+        self._swaps = swaps
         self._children: list[dict[str, int]] = [{}]
         self._whole: dict[int, int] = {}
         self._stem: dict[int, int] = {}
@@ -61,51 +64,69 @@ class Lexicon:
                     self._children[node][c] = len(self._children) - 1
                 node = self._children[node][c]
             (self._stem if entry.endswith("*") else self._whole)[node] = len(entry.rstrip("*"))
-        self._steps: dict[tuple[frozenset, str], frozenset] = {}
-        self._start = self._closed({(0, 1)})
-
-    def _closed(self, state: set[tuple[int, int]]) -> frozenset:
+        self._numbers: dict[frozenset, int] = {}
+        self._states: list[frozenset] = []
+        self._steps: list[dict[str, int]] = []
+        self._found: list[tuple[int, int]] = []
+        self._start = self._number(self._closed({(0, 1, "")}))
+
+    def _number(self, state: frozenset) -> int:
+        """The state's place in the tables of transitions and of entries complete there."""
+        if state not in self._numbers:
+            self._numbers[state] = len(self._states)
+            self._states.append(state)
+            self._steps.append({})
+            self._found.append((self._reached(state, self._stem), self._reached(state, self._whole)))
+        return self._numbers[state]
+
+    def _closed(self, state: set[tuple[int, int, str]]) -> frozenset:
         """With all nodes reached by skipping one letter of an entry."""
-        return frozenset(state | {(child, 0) for node, left in state if left for child in self._children[node].values()})
+        return frozenset(state | {(child, 0, "") for node, left, _ in state if left for child in self._children[node].values()})
 
     def _step(self, state: frozenset, c: str) -> frozenset:
         out = set()
-        for node, left in state:
+        for node, left, due in state:
+            if due:
+                if c == due:
+                    out.add((node, 0, ""))
+                continue
             if c in self._children[node]:
-                out.add((self._children[node][c], left))
+                out.add((self._children[node][c], left, ""))
             if left:
-                out.add((node, 0))
-                out.update((child, 0) for child in self._children[node].values())
+                out.add((node, 0, ""))
+                for skipped, child in self._children[node].items():
+                    out.add((child, 0, ""))
+                    if self._swaps and skipped != c and c in self._children[child]:
+                        out.add((self._children[child][c], 0, skipped))
         return self._closed(out)
 
     @staticmethod
     def _reached(state: frozenset, ends: dict[int, int]) -> int:
         """2 if an entry is complete, 1 if it is complete but for one edit, else 0."""
-        found = [2 if left else 1 for node, left in state if node in ends and (left or ends[node] >= FUZZY_FROM)]
+        found = [2 if left else 1 for node, left, due in state if not due and node in ends and (left or ends[node] >= FUZZY_FROM)]
         return max(found, default=0)
 
     def match(self, word: str) -> int:
         """2: an entry; 1: one edit away from a long entry; 0: neither."""
         state, stem = self._start, 0
         for c in word:
-            key = (state, c)
-            if (after := self._steps.get(key)) is None:
-                after = self._steps[key] = self._step(state, c)
+            if (after := self._steps[state].get(c)) is None:
+                after = self._steps[state][c] = self._number(self._step(self._states[state], c))
             state = after
-            if not state:
+            if not self._states[state]:
                 return stem
-            if self._stem and (found := self._reached(state, self._stem)):
+            if found := self._found[state][0]:
                 if found == 2:
                     return 2
                 stem = 1
-        return max(stem, self._reached(state, self._whole))
+        return max(stem, self._found[state][1])
 
 
 class Matcher:
     """Counts of lexicon matches in a text, by kind and context."""
 
     def __init__(self, entries: tuple[str, ...]) -> None:
-        self._lexicon = Lexicon(entries)
+        self._lexicon = Lexicon(entries, swaps=True)
 
     def features(self, texts: list[str]) -> np.ndarray:
         """Per text: direct, misspelled and quoted matches, most in a window, share of words."""
@@ -165,8 +186,10 @@ def learn_lexicon(labelled: DataFrame) -> tuple[str, ...]:
     kept: set[str] = set()
     for row in sorted(found, key=lambda r: (len(r["term"].rstrip("*")), r["term"])):
         word = row["term"].rstrip("*")
-        # A beginning already listed covers every longer entry.
-        if not any(word[:n] + "*" in kept for n in STEMS if n <= len(word)):
+        # A beginning already listed covers every longer entry, but only as it is
+        # spelled: long words stay, to be found misspelled.
+        whole = word == row["term"] and len(word) >= FUZZY_FROM
+        if whole or not any(word[:n] + "*" in kept for n in STEMS if n <= len(word)):
             kept.add(row["term"])
     return tuple(sorted(kept))
 

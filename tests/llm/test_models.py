@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.llm import topk
-from shoplake.llm.toxicity import THRESHOLD, Lexicon, held_out, toxicity_score
+from shoplake.llm.toxicity import THRESHOLD, Lexicon, held_out, learn_lexicon, toxicity_score
 from shoplake.sources.lake import read_table
 
 
@@ -38,6 +38,35 @@ def test_lexicon_matches_within_one_edit():
     assert lexicon.match("apfelsaft") == 2 and lexicon.match("birne") == lexicon.match("") == 0
 
 
+def _labelled(spark):
+    """Made-up documents for this test: every fourth one is abusive."""
+    rnd = random.Random(5)
+    plain = [a + b for a in ("ba", "ko", "mi", "tu", "re") for b in ("lan", "der", "mos", "tik", "ven")]
+    rows = []
+    for i in range(400):
+        words = [rnd.choice(plain) for _ in range(40)]
+        if i % 4 == 0:
+            for _ in range(4):
+                words[rnd.randrange(40)] = rnd.choice(("stupid", "stupidly", "pathetic", "worthless", "scum"))
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    return spark.createDataFrame(rows, "doc_id BIGINT, text STRING, toxic INT")
+
+
+def test_learned_terms_are_found_misspelled(spark):
+    docs = _labelled(spark)
+    lexicon = Lexicon(learn_lexicon(docs), swaps=True)
+    # Made-up misspellings, all within the first four letters.
+    wrong = ["stpuid", "sutpid", "pahtetic", "w0rthless", "wrthless", "sstupid"]
+    assert [lexicon.match(w) for w in wrong] == [1] * len(wrong)
+    assert lexicon.match("stupid") == lexicon.match("stupidity") == 2
+    assert lexicon.match("balan") == lexicon.match("scmu") == 0
+    text = "balan koder mimos tutik reven " * 3
+    texts = spark.createDataFrame([(text + " ".join(wrong[:4]),), (text,)], "text STRING")
+    score = toxicity_score(docs, docs.select("doc_id", "toxic"))
+    found = [r[0] for r in texts.coalesce(1).select(score("text")).collect()]
+    assert found[0] >= THRESHOLD > found[1]
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
