@@ -4,8 +4,8 @@
    ones lack, form the lexicon.
 2. The lexicon's trie is intersected with Levenshtein automata: one walk over a
    word tells whether it is an entry, or one edit away from a long one.
-3. Each match is judged in its context window: matches inside quotation marks
-   count apart from direct ones, and neighbouring matches reinforce each other.
+3. Each match is judged in its context: matches inside quotations count apart
+   from direct ones, and direct matches close to each other reinforce each other.
 4. A logistic regression on these counts gives the score.
 """
 
@@ -38,6 +38,9 @@ CHANCE = 1e-4
 THRESHOLD = 0.3
 PUNCTUATION = ".,;:!?()[]{}<>*_~-'\"“”„‟«»‹›‘’…"
 QUOTES = re.compile("[\"“”„‟«»]")
+#: Marks of one kind open and close each other's quotations: languages differ in which does what.
+KINDS = {mark: kind for kind, marks in enumerate(('"', "“”„‟", "«»")) for mark in marks}
+LETTER = re.compile(r"\w")
 FEATURES = 5
 
 
@@ -122,6 +125,31 @@ class Lexicon:
         return max(stem, self._found[state][1])
 
 
+def quoted_words(text: str) -> np.ndarray:
+    """Whether each word stands in a quotation, of any length, that is opened and closed.
+
+    A mark in front of a word opens a quotation and one behind it closes it; any
+    other does whichever is due. Lines within a quotation may begin with a
+    further mark. Elsewhere an opening mark starts anew, so that a stray one
+    before it does not make a quotation of what lies between.
+    """
+    lines = [line.split() for line in text.splitlines()]
+    out = np.zeros(sum(map(len, lines)), bool)
+    opened: dict[int, int] = {}
+    at = 0
+    for line in lines:
+        for place, word in enumerate(line):
+            for mark in QUOTES.finditer(word):
+                kind = KINDS[mark[0]]
+                before, after = (LETTER.search(w) is not None for w in (word[: mark.start()], word[mark.end() :]))
+                if kind in opened and (before or not after):
+                    out[opened.pop(kind) : at + 1] = True
+                elif (after or not before) and not (kind in opened and place == 0):
+                    opened[kind] = at
+            at += 1
+    return out
+
+
 class Matcher:
     """Counts of lexicon matches in a text, by kind and context."""
 
@@ -130,17 +158,16 @@ class Matcher:
 
     def features(self, texts: list[str]) -> np.ndarray:
         """Per text: direct, misspelled and quoted matches, most in a window, share of words."""
-        cut = [t.lower().split() for t in texts]
+        texts = [t.lower() for t in texts]
+        cut = [t.split() for t in texts]
         matched = {w: k for w in set().union(*cut) if (k := self._lexicon.match(w.strip(PUNCTUATION)))}
         out = np.zeros((len(texts), FEATURES))
-        for row, words in zip(out, cut):
+        for row, text, words in zip(out, texts, cut):
             hits = [i for i, w in enumerate(words) if w in matched] if matched else []
+            quoted = quoted_words(text) if hits and QUOTES.search(text) else np.zeros(len(words), bool)
             direct = []
             for i in hits:
-                before = " ".join(words[max(0, i - WINDOW) : i])
-                opening = words[i][: len(words[i]) - len(words[i].lstrip(PUNCTUATION))]
-                after = " ".join(words[i : i + WINDOW])
-                if len(QUOTES.findall(before + " " + opening)) % 2 and QUOTES.search(after):
+                if quoted[i]:
                     row[2] += 1
                 else:
                     row[2 - matched[words[i]]] += 1

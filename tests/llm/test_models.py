@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.llm import topk
-from shoplake.llm.toxicity import THRESHOLD, Lexicon, held_out, learn_lexicon, toxicity_score
+from shoplake.llm.toxicity import THRESHOLD, Lexicon, Matcher, held_out, learn_lexicon, quoted_words, toxicity_score
 from shoplake.sources.lake import read_table
 
 
@@ -67,6 +67,21 @@ def test_learned_terms_are_found_misspelled(spark):
     assert found[0] >= THRESHOLD > found[1]
 
 
+def test_terms_in_long_quotations_are_not_direct():
+    filler = "word " * 30
+    matcher = Matcher(("stupid",))
+    for opening, closing in ('""', "“”", "„“", "«»", "»«", ("« ", " »"), ('"', f'\n\n"{filler}"')):
+        text = f"They wrote: {opening}{filler}stupid {filler}end{closing} and left. {filler}"
+        direct, _, quoted = matcher.features([text])[0][:3]
+        assert quoted > 0 == direct, text
+        direct, _, quoted = matcher.features([text + " stupid"])[0][:3]
+        assert quoted > 0 and direct > 0, text
+    for text in (f'stupid {filler}', f'a 5" pipe, stupid, and 6" more', f'a "stray mark, stupid, and "a quotation"', '"never closed stupid'):
+        direct, _, quoted = matcher.features([text])[0][:3]
+        assert direct > 0 == quoted, text
+    assert quoted_words('say ("one two") \x1c three "four"').tolist() == [False, True, True, False, True]
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
