@@ -4,8 +4,9 @@
    with equal sets form one class, so thousands of exact copies cost one row.
 2. Classes sharing a band (a tuple of signature values) are candidates.
 3. Candidates are compared in batches of signature values. After each batch a
-   pair goes on only if, given the matches so far, its similarity still reaches
-   the threshold with at least the chosen miss probability.
+   pair goes on unless, given the matches so far, its similarity is all but
+   certain to be below the threshold: a true link is lost in all batches
+   together with at most the chosen miss probability.
 4. Survivors are confirmed on their full sets, and confirmed links are joined
    into components.
 
@@ -37,7 +38,8 @@ SIGNATURE = 128
 BANDS = 40
 ROWS = 8
 BATCH = 32
-MISS = 0.01
+#: For all batches together. Survivors are confirmed exactly, so a small one costs little.
+MISS = 1e-6
 BLOCK = 1000
 
 
@@ -47,18 +49,21 @@ def class_of(shingles: np.ndarray) -> int:
 
 
 def _fewest_matches(threshold: float, miss: float) -> list[int]:
-    """Per batch, the fewest matching values with P(similarity >= threshold) >= miss.
+    """Per batch, the fewest matching values that leave a link possible.
 
     The similarity's prior is uniform, so after m matches in n values it is
-    Beta(m + 1, n - m + 1) distributed; its upper tail is summed on a grid.
+    Beta(m + 1, n - m + 1) distributed; its upper tail is summed on a grid. A
+    pair at the threshold has m or fewer matches with at most 1 / (1 - threshold)
+    times that tail's probability, hence each batch's share of ``miss``.
     """
+    least = miss * (1 - threshold) / (SIGNATURE // BATCH)
     grid = (np.arange(20_000) + 0.5) / 20_000
     out = []
     for n in range(BATCH, SIGNATURE + 1, BATCH):
         for m in range(n + 1):
             log = m * np.log(grid) + (n - m) * np.log1p(-grid)
             density = np.exp(log - log.max())
-            if density[grid >= threshold].sum() >= miss * density.sum():
+            if density[grid >= threshold].sum() >= least * density.sum():
                 out.append(m)
                 break
     return out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
 import zlib
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from shoplake.llm.fingerprints import fingerprint_documents
 from shoplake.llm.mixing import mixing_rates, rake
-from shoplake.llm.near_dedup import near_duplicates
+from shoplake.llm.near_dedup import BATCH, MISS, _fewest_matches, near_duplicates
 from shoplake.llm.packing import hilbert_keys, pack_documents
 from shoplake.llm.sharding import Permutation, shard_documents
 from shoplake.llm.token_counts import count_tokens
@@ -51,6 +52,16 @@ def test_near_duplicates_match_all_pairs(odd_docs):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.85, 0.9])
+def test_batches_together_keep_links_at_the_threshold(similarity):
+    batch = [math.comb(BATCH, k) * similarity**k * (1 - similarity) ** (BATCH - k) for k in range(BATCH + 1)]
+    alive = np.ones(1)
+    for least in _fewest_matches(similarity, MISS):
+        alive = np.convolve(alive, batch)
+        alive[:least] = 0
+    assert 1 - alive.sum() <= 1e-6
+
+
 def test_shards_are_even_and_computable(odd_docs):
     found = shard_documents(odd_docs, shards=7, seed=5).collect()
     sizes = Counter(r["shard"] for r in found)
