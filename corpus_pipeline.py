@@ -30,10 +30,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest doc_id.
 
+    Copies share at least 80 percent of their shingles, directly or over others.
     Texts without words are no copies of each other. Rows under one doc_id stay
     or go together; documents without an id stay.
     """
-    dropped = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept")
+    dropped = near_duplicates(docs, percent=80).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept")
     return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

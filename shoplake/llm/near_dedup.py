@@ -36,7 +36,8 @@ from shoplake.sources.lake import read_table
 
 SIGNATURE = 128
 BANDS = 40
-ROWS = 8
+#: Bands have as many values as leave pairs at the threshold this unlikely to share none.
+UNSEEN = 1e-5
 BATCH = 32
 #: For all batches together. Survivors are confirmed exactly, so a small one costs little.
 MISS = 1e-6
@@ -69,10 +70,15 @@ def _fewest_matches(threshold: float, miss: float) -> list[int]:
     return out
 
 
-def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _band_rows(threshold: float) -> int:
+    """Signature values per band: fewer for lower thresholds."""
+    return max(r for r in range(1, 17) if r == 1 or (1 - threshold**r) ** BANDS <= UNSEEN)
+
+
+def _signatures(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
     hasher = MinHasher(SIGNATURE)
     rng = np.random.default_rng(2)
-    bands = np.array([rng.choice(SIGNATURE, ROWS, replace=False) for _ in range(BANDS)])
+    bands = np.array([rng.choice(SIGNATURE, rows, replace=False) for _ in range(BANDS)])
     weights = rng.integers(0, 1 << 63, bands.shape, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
         sizes, classes, signatures, keys = [], [], [], []
@@ -231,11 +237,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = MISS) -> D
     their component is the smallest id in it, or NULL if none has one.
     Other columns of ``docs`` are ignored.
     """
-    fewest = _fewest_matches(percent / 100, miss)
+    fewest, rows = _fewest_matches(percent / 100, miss), _band_rows(percent / 100)
     docs = docs.select("doc_id", "text")
     features = materialize(
         docs.mapInPandas(
-            _signatures,
+            lambda batches: _signatures(batches, rows),
             "doc_id BIGINT, n_shingles BIGINT, class BIGINT, signature BINARY, bands ARRAY<BIGINT>",
         )
     )

@@ -118,6 +118,20 @@ def test_top_products_match_brute_force(spark, monkeypatch):
     assert topk.top_products(spark.createDataFrame([], "vec_id BIGINT, embedding ARRAY<FLOAT>")).count() == 0
 
 
+def test_pipeline_drops_copies_from_eighty_percent(spark):
+    import corpus_pipeline
+
+    # Made-up texts of 100 shingles: two changed words leave 90 of 110 in common, three 85 of 115.
+    words = [f"w{i}" for i in range(104)]
+    two, three = list(words), [f"v{i}" for i in range(104)]
+    two[30] = two[60] = "new"
+    other = list(three)
+    other[30] = other[50] = other[70] = "new"
+    rows = [(i, " ".join(t)) for i, t in enumerate((words, two, three, other))]
+    found = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), "")
+    assert sorted(r["doc_id"] for r in found.collect()) == [0, 2, 3]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_pipeline_stages_pass_documents_on(spark, small_dir, tmp_path):
     import corpus_pipeline
