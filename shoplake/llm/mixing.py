@@ -9,12 +9,13 @@ cell's rate.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.fingerprints import distinct_terms
@@ -26,14 +27,11 @@ TOPICS = 8
 DIMENSIONS = 16
 #: Tokens kept overall, as a share of all tokens.
 KEPT = 0.7
-#: No source may give more than this share of the mix.
+#: No source gives more than this share of the mix, if the others have enough tokens.
 LARGEST_SOURCE = 0.25
 #: Languages and topics get their share to this power: small ones gain.
 TEMPER = 0.8
-#: Sources and languages below these shares are balanced together, as one.
-SOURCE_FROM = 0.05
-LANGUAGE_FROM = 0.01
-MARGINS = ("source_group", "lang_group", "topic")
+MARGINS = ("source", "lang", "topic")
 
 
 def _points(texts: list[str]) -> np.ndarray:
@@ -65,21 +63,46 @@ def rake(tokens: np.ndarray, cells: list[np.ndarray], targets: list[np.ndarray])
     return rates
 
 
-def _shares(counted: DataFrame, name: str, least: float) -> dict:
-    """Token shares of the categories above ``least``: at most 1 / least of them."""
-    total = counted.agg(F.sum("n_tokens")).first()[0] or 0
-    found = counted.groupBy(name).agg(F.sum("n_tokens").alias("n")).where((F.col("n") >= least * total) & (F.col("n") > 0))
-    return {r[name]: r["n"] / total for r in found.collect() if r[name] is not None}
+def _filled(weights: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Shares in proportion to ``weights``, none above its limit; the others take up the excess."""
+    share, free = np.zeros(len(weights)), weights > 0
+    while free.any():
+        share[free] = max(1 - share[~free].sum(), 0) * weights[free] / weights[free].sum()
+        above = free & (share > most)
+        if not above.any():
+            break
+        share[above] = most[above]
+        free &= ~above
+    return share
+
+
+def target_shares(tokens: np.ndarray, weights: np.ndarray, largest: float = 1.0) -> np.ndarray:
+    """Each category's share of the mix, from its tokens and its weight.
+
+    No share is above ``largest`` or asks for more tokens than the category has.
+    What is then missing comes from categories of any size that have tokens left.
+    """
+    room = tokens / max(KEPT * tokens.sum(), 1e-300)
+    share = _filled(weights, np.minimum(room, largest))
+    left = np.where(weights > 0, room - share, 0)
+    return share + min(1, max(1 - share.sum(), 0) / max(left.sum(), 1e-300)) * left
 
 
-def mixing_rates(docs: DataFrame) -> DataFrame:
+def mixing_rates(
+    docs: DataFrame, weights: Mapping[str, Mapping[str | None, float]] | None = None, largest_source: float = LARGEST_SOURCE
+) -> DataFrame:
     """``docs`` with topic, n_tokens, rate and kept: the sampling decision per row.
 
     ``docs`` has doc_id, text, source and lang; other columns pass through,
     unless named like a new one, which replaces them. Tokens are white-space
     separated words. The decision is a hash of doc_id and text, so it is the
-    same on every run and for repeated rows. Null sources and languages are
-    balanced with the small ones; texts without words always stay.
+    same on every run and for repeated rows. Every source and language is a
+    category of its own, and so are null ones; texts without words always stay.
+
+    ``weights`` sets targets by hand, as ``{"source": {"web": 2, "books": 1}}`` or
+    the same for ``"lang"``. Categories without a weight have that of their share
+    of all tokens (languages: to the power ``TEMPER``); weight 0 leaves one out.
+    ``largest_source`` limits every source's share of the mix, whatever its weight.
     """
 
     @F.pandas_udf("struct<n_tokens: bigint, point: array<double>>")
@@ -103,36 +126,29 @@ def mixing_rates(docs: DataFrame) -> DataFrame:
         groups = [(len(t.split()), k) for group in in_groups(texts) for t, k in zip(group, nearest(_points(group)))]
         return pd.DataFrame(groups, columns=["n_tokens", "topic"])
 
-    sources, languages = _shares(counted, "source", SOURCE_FROM), _shares(counted, "lang", LANGUAGE_FROM)
-
-    def grouped(name: str, listed: dict) -> Column:
-        return F.when(F.col(name).isin(list(listed)), F.col(name)).otherwise("").alias(f"{name}_group")
-
-    groups = [grouped("source", sources), grouped("lang", languages)]
-    # At most 21 sources, 101 languages and 8 topics: a small table at any size.
-    cells = counted.select(*groups, topic_at("point").alias("topic"), "n_tokens").groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n")).toPandas()
+    # One row per source, language and topic that occur together.
+    cells = counted.select("source", "lang", topic_at("point").alias("topic"), "n_tokens").groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n")).toPandas()
     tokens = cells["n"].to_numpy(float)
     coded, targets = [], []
     for name in MARGINS:
-        code, names = pd.factorize(cells[name])
-        share = np.bincount(code, tokens, len(names)) / max(tokens.sum(), 1)
-        if name == "source_group":
-            share = np.where(names == "", share, np.minimum(share, LARGEST_SOURCE))
-        else:
-            share = share**TEMPER
+        code, names = pd.factorize(cells[name], use_na_sentinel=False)
+        held = np.bincount(code, tokens, len(names))
+        weight = (held / max(tokens.sum(), 1)) ** (1 if name == "source" else TEMPER)
+        given = {None if pd.isna(k) else k: w for k, w in (weights or {}).get(name, {}).items()}
+        weight = np.array([given.get(None if pd.isna(k) else k, w) for k, w in zip(names, weight)], float)
         coded.append(code)
-        targets.append(KEPT * tokens.sum() * share / max(share.sum(), 1e-300))
+        targets.append(KEPT * tokens.sum() * target_shares(held, weight, largest_source if name == "source" else 1.0))
     cells["rate"] = rake(tokens, coded, targets)
     rates = docs.sparkSession.createDataFrame(
-        [(a, b, int(t), float(r)) for a, b, t, r in cells[[*MARGINS, "rate"]].itertuples(index=False)],
-        "source_group STRING, lang_group STRING, topic INT, rate DOUBLE",
+        [(None if pd.isna(a) else a, None if pd.isna(b) else b, int(t), float(r)) for a, b, t, r in cells[[*MARGINS, "rate"]].itertuples(index=False)],
+        "_source STRING, _lang STRING, _topic INT, rate DOUBLE",
     )
-    rest = [c for c in docs.columns if c.lower() not in ("topic", "n_tokens", "rate", "kept", "source_group", "lang_group", "_m")]
+    rest = [c for c in docs.columns if c.lower() not in ("topic", "n_tokens", "rate", "kept", "_source", "_lang", "_topic", "_m")]
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
     return (
-        docs.select(*rest, *groups, topic_of("text").alias("_m"))
-        .select(*rest, "source_group", "lang_group", "_m.*")
-        .join(F.broadcast(rates), list(MARGINS), "left")
+        docs.select(*rest, topic_of("text").alias("_m"))
+        .select(*rest, "_m.*")
+        .join(F.broadcast(rates), [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in MARGINS], "left")
         .withColumn("kept", (F.col("n_tokens") == 0) | (draw < F.col("rate")))
         .select(*rest, "topic", "n_tokens", "rate", "kept")
     )

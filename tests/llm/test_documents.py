@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shoplake.llm.fingerprints import fingerprint_documents
-from shoplake.llm.mixing import mixing_rates, rake
+from shoplake.llm.mixing import KEPT, mixing_rates, rake, target_shares
 from shoplake.llm.near_dedup import BATCH, MISS, _fewest_matches, near_duplicates
 from shoplake.llm.packing import hilbert_keys, pack_documents
 from shoplake.llm.sharding import Permutation, shard_documents
@@ -152,6 +152,35 @@ def test_raking_meets_all_margins():
         assert np.allclose(np.bincount(of, tokens * rates), target)
 
 
+def _mix(rows):
+    """Expected share of the mix per source, and all expected tokens' share."""
+    tokens = Counter()
+    for r in rows:
+        tokens[r["source"]] += r["n_tokens"] * r["rate"]
+    total = sum(tokens.values())
+    return {k: n / total for k, n in tokens.items()}, total / sum(r["n_tokens"] for r in rows)
+
+
+def test_every_source_has_its_own_target(spark):
+    rnd = np.random.default_rng(6)
+    sources = ["hot"] * 700 + [f"s{i}" for i in range(19) for _ in range(70)] + [None] * 70
+    rows = [(i, " ".join(f"w{k}" for k in rnd.integers(0, 50, 20)), s, "de" if i % 3 else "en") for i, s in enumerate(sources)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING, lang STRING")
+    shares, kept = _mix(mixing_rates(docs).collect())
+    assert abs(kept - KEPT) < 1e-3 and abs(shares.pop("hot") - 0.25) < 1e-3
+    assert len(shares) == 20 and all(abs(x - 0.75 / 20) < 1e-3 for x in shares.values())
+    shares, _ = _mix(mixing_rates(docs, {"source": {"hot": 0.2, "s1": 0, None: 0.01}}).collect())
+    total = 0.2 + 0.01 + 18 * 70 / len(rows)
+    assert abs(shares["hot"] - 0.2 / total) < 1e-3 and shares["s1"] == 0 and abs(shares[None] - 0.01 / total) < 1e-3
+
+
+def test_targets_stay_within_limits_and_tokens():
+    assert np.allclose(target_shares(np.array([50.0, 30, 20]), np.array([5.0, 3, 2]), 0.4), [0.4, 0.36, 0.24])
+    # The small ones' tokens do not suffice: the large one fills the rest.
+    found = target_shares(np.array([90.0, 5, 5]), np.array([0.9, 0.05, 0.05]), 0.25)
+    assert np.allclose(found, [1 - 0.1 / KEPT, 0.05 / KEPT, 0.05 / KEPT])
+
+
 def test_mixing_keeps_every_row_and_column(odd_docs):
     found = mixing_rates(odd_docs)
     assert found.columns == ["doc_id", "text", "lang", "source", "n_chars", "topic", "n_tokens", "rate", "kept"]
