@@ -2,7 +2,7 @@
 
 Pages of one host come from few templates. Their block trees are aligned by
 simple tree matching into one wrapper per host, whose slots know the texts that
-all pages have there. Those texts are template; the texts that vary, less
+most pages have there. Those texts are template; the texts that vary, less
 navigation, adverts, comments and the like, are the page's content.
 """
 
@@ -40,10 +40,14 @@ HIDDEN_NAMES = frozenset(
 ARTICLES = ("article", "main")
 #: A new element of the first kind ends an open one of the second.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
-#: Text is template only if this many pages of the host agree on it, and if it is
-#: a small share of what stands in its place: copies of one article agree on most.
+#: Text is template only if this many pages of the host agree on it, if they are at
+#: least this share of the pages with its slot, and if all such text is a small share
+#: of the host's: copies of one article agree on most.
 AGREEING = 4
+AGREEING_SHARE = 0.5
 LARGEST_SHARE = 0.25
+#: A slot counts up to twice as many texts; beyond that, the most frequent of them stay.
+COUNTED = 256
 SIBLINGS = 64
 NAMES = re.compile(r"[a-z]+")
 
@@ -155,9 +159,9 @@ class Slot:
         return self.key + "(" + ",".join(s.shape() for s in self.slots) + ")" if self.slots else self.key
 
     def outline(self) -> list:
-        """As a wrapper of one page: kind, pages, texts on all pages, characters, linked ones, slots."""
+        """As a wrapper of one page: kind, pages, pages and length by text, characters, linked ones, slots."""
         texts = [t for b in self.blocks for t in b.texts()]
-        common = {str(checksum(t)): len(t) for t in texts}
+        common = {str(checksum(t)): [1, len(t)] for t in texts}
         return [self.key, 1, common, sum(map(len, texts)), sum(b.linked for b in self.blocks), [s.outline() for s in self.slots]]
 
 
@@ -191,7 +195,11 @@ def merge(a: list, b: list) -> list:
         merge(a[5][i], b[5][j]) if i is not None and j is not None else a[5][i] if j is None else b[5][j]
         for i, j in _matching(a[5], b[5])[1]
     ]
-    common = {k: n for k, n in a[2].items() if k in b[2]}
+    common = dict(a[2])
+    for k, (pages, length) in b[2].items():
+        common[k] = [pages + common[k][0] if k in common else pages, length]
+    if len(common) > 2 * COUNTED:
+        common = dict(sorted(common.items(), key=lambda x: (-x[1][0], x[0]))[:COUNTED])
     return [a[0], a[1] + b[1], common, a[3] + b[3], a[4] + b[4], slots]
 
 
@@ -223,8 +231,9 @@ class Wrapper:
         content = inside or not self._articles
         fixed: set[int] = set()
         if own is not None:
-            if own[1] >= AGREEING and own[1] * sum(own[2].values()) <= self._most:
-                fixed = set(map(int, own[2]))
+            agreed = {k: x for k, x in own[2].items() if x[0] >= max(AGREEING, AGREEING_SHARE * own[1])}
+            if sum(pages * length for pages, length in agreed.values()) <= self._most:
+                fixed = set(map(int, agreed))
             if not inside and (slot.key.split(" ")[0] == "header" or 2 * own[4] > own[3]):
                 content = False
         out.append((content, fixed))

@@ -31,6 +31,17 @@ def test_template_text_is_told_from_content(spark):
         assert found[i]["n_chars"] == len(found[i]["text"])
 
 
+def test_template_text_may_lack_on_some_pages(spark):
+    notice = "<p>All rights reserved by the publisher</p>"
+    rows = []
+    for i in range(40):
+        page = _page(i, "".join(f"<p>Part {k} of {i}{LONG}</p>" for k in range(20)))
+        rows.append((i, f"https://news.example.org/{i}", page.replace(notice, "") if i % 10 == 3 else page, "x"))
+    for r in extract_text(spark.createDataFrame(rows, PAGES)).collect():
+        i = r["page_id"]
+        assert r["text"] == " ".join([f"Story {i}", *(f"Part {k} of {i}{LONG}" for k in range(20))])
+
+
 def test_extraction_of_odd_pages(spark):
     rows = [
         (1, None, None, None), (2, "not a url", "", None), (3, "http://a/x", "<p>plain &lt;text", None), (3, "http://a/x", "<p>plain &lt;text", None),
