@@ -104,6 +104,14 @@ class _Builder(HTMLParser):
             names = " ".join(v for k, v in attrs if v and k in ("class", "id"))
             block = Block(tag, names)
             parent.parts.append(block)
+            around = {name for name, _ in self._open}
+            if tag in ("body", "main") or (tag == "article" and tag not in around):
+                # The page's main parts are content whatever their class names say, and
+                # so is what holds them. Articles within an article are comments.
+                block.hidden = False
+                if around.isdisjoint(ARTICLES):
+                    for _, holder in self._open:
+                        holder.hidden = holder.tag in HIDDEN and holder.tag != "form"
         self._open.append((tag, block))
 
     def handle_endtag(self, tag):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
-from shoplake.llm.extraction import extract_text
+from shoplake.llm.extraction import Slot, Wrapper, extract_text, parse
 from shoplake.llm.warc import read_archive, salvage, write_archive
 
 LONG = " words on the events of the day, told at some length" * 2
@@ -42,6 +42,15 @@ def test_template_text_may_lack_on_some_pages(spark):
         assert r["text"] == " ".join([f"Story {i}", *(f"Part {k} of {i}{LONG}" for k in range(20))])
 
 
+def test_main_parts_are_content_whatever_their_names():
+    html = (
+        "<body class='no-sidebar'><form><div class='widget'><main id='share'><article class='post comments-open'><p>Story</p>"
+        "</article><div id=comments><article class=comment>Reader</article></div></main></div></form>"
+        "<aside><article>Teaser</article></aside></body>"
+    )
+    assert Wrapper(Slot("html", [parse(html)[0]]).outline()).text(html) == "Story"
+
+
 def test_extraction_of_odd_pages(spark):
     rows = [
         (1, None, None, None), (2, "not a url", "", None), (3, "http://a/x", "<p>plain &lt;text", None), (3, "http://a/x", "<p>plain &lt;text", None),
