@@ -16,9 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.best import LOWEST, Best, ranked
 from shoplake.session import fresh_dir, materialize
 
 SCALE = 256
@@ -27,7 +28,6 @@ CHUNK = 2048
 #: Anchors and candidates scored together.
 TILE = 256
 BLOCK = 4096
-LOWEST = np.iinfo(np.int64).min
 
 
 def bit_planes(points: np.ndarray, planes: int) -> np.ndarray:
@@ -59,44 +59,6 @@ def scores(tables: np.ndarray, planes: np.ndarray) -> np.ndarray:
     return total.T.astype(np.int64)
 
 
-def _first(asked: np.ndarray, found: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
-    """Places of each question's first ``count`` answers: highest first, ties by smaller id."""
-    order = np.lexsort((ids, ~found, asked))
-    asked = asked[order]
-    place = np.arange(len(asked)) - np.searchsorted(asked, asked)
-    return order[place < count]
-
-
-class Best:
-    """The first answers to each of many questions, over any number of blocks."""
-
-    def __init__(self, questions: int, count: int) -> None:
-        self._count = count
-        self._worst = np.full(questions, LOWEST)
-        self._found = [np.zeros(0, np.int64)] * 3
-
-    def add(self, asked: np.ndarray, found: np.ndarray, ids: np.ndarray) -> None:
-        """``found`` holds a row of scores per question asked; LOWEST stands for no answer."""
-        found = np.where(found >= self._worst[asked][:, None], found, LOWEST)
-        if found.shape[1] > self._count:
-            least = np.partition(found, -self._count, axis=1)[:, -self._count]
-            found = np.where(found >= least[:, None], found, LOWEST)
-        i, j = np.nonzero(found > LOWEST)
-        if not len(i):
-            return
-        keep = _first(i, found[i, j], ids[j], self._count)
-        new = asked[i[keep]], found[i[keep], j[keep]], ids[j[keep]]
-        merged = [np.concatenate(x) for x in zip(self._found, new)]
-        keep = _first(*merged, self._count)
-        self._found = [x[keep] for x in merged]
-        asked, starts, sizes = np.unique(self._found[0], return_index=True, return_counts=True)
-        full = sizes == self._count
-        self._worst[asked[full]] = self._found[1][starts[full] + self._count - 1]
-
-    def rows(self) -> pd.DataFrame:
-        return pd.DataFrame(dict(zip(("question", "score", "vec_id"), self._found)))
-
-
 def _packed(rows: DataFrame, planes: int) -> DataFrame:
     """Candidates in blocks: row numbers, ids, labels and bit planes as bytes."""
 
@@ -112,7 +74,7 @@ def _packed(rows: DataFrame, planes: int) -> DataFrame:
 
 
 def _searched(packed: DataFrame, anchors: pd.DataFrame, planes: int, dtype: type, count: int, ranges: np.ndarray | None) -> DataFrame:
-    """The first ``count`` answers of each task: question, score, vec_id.
+    """The first ``count`` answers of each task: question, score, id.
 
     Without ``ranges``, a question is an anchor's place, and its answers are other
     rows of the same label. With them, there is one for each range (lowest and
@@ -146,12 +108,7 @@ def _searched(packed: DataFrame, anchors: pd.DataFrame, planes: int, dtype: type
                         best.add(tile * per + k, np.where(inside, found, LOWEST), ids[chosen])
         yield best.rows()
 
-    return packed.mapInPandas(search, "question BIGINT, score BIGINT, vec_id BIGINT")
-
-
-def _ranked(found: DataFrame, count: int) -> DataFrame:
-    order = Window.partitionBy("question").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    return packed.mapInPandas(search, "question BIGINT, score BIGINT, id BIGINT")
 
 
 def hard_negatives(
@@ -198,7 +155,7 @@ def hard_negatives(
         anchors = asked.where(F.pmod(F.xxhash64("row"), F.lit(chunks)) == chunk).toPandas()
         if anchors.empty:
             continue
-        near = _ranked(_searched(packed, anchors, planes, dtype, positives, None), positives).toPandas()
+        near = ranked(_searched(packed, anchors, planes, dtype, positives, None), positives).toPandas()
         ranges = np.full((len(anchors), positives, 2), (0, LOWEST), np.int64)
         # Division rounds towards what still lies within the percentages.
         place = near["question"].to_numpy(np.int64), near["rank"].to_numpy(np.int64) - 1
@@ -208,14 +165,14 @@ def hard_negatives(
             {
                 "question": place[0] * positives + place[1],
                 "anchor_id": anchors["vec_id"].to_numpy()[place[0]],
-                "positive_id": near["vec_id"].to_numpy(np.int64),
+                "positive_id": near["id"].to_numpy(np.int64),
                 "positive_score": positive,
             }
         )
         schema = "question BIGINT, anchor_id BIGINT, positive_id BIGINT, positive_score BIGINT"
-        found = _ranked(_searched(packed, anchors, planes, dtype, negatives, ranges), negatives)
+        found = ranked(_searched(packed, anchors, planes, dtype, negatives, ranges), negatives)
         found.join(spark.createDataFrame(names, schema), "question").select(
-            "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score",
+            "anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score",
             F.col("score").alias("negative_score"),
         ).write.parquet(f"{folder}/{chunk}")
     return spark.read.schema(result).parquet(f"{folder}/*")
