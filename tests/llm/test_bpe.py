@@ -26,7 +26,7 @@ def test_ids_equal_the_library(path):
         definition = f.read()
     library, encoder = Tokenizer.from_str(definition), TextEncoder(definition)
     rnd = random.Random(1)
-    letters = "abcdefghijklmnopqrstuvwxyzABCÄéß'''s   \n\t.,!?_-12½\xa0\x85\x1ć’—"
+    letters = "abcdefghijklmnopqrstuvwxyzABCÄéß'''s   \n\t.,!?_-12½\xa0\x85\x1cć’—"
     # Made-up texts: every single character up to U+07FF, random words, random Latin-1.
     texts = [f"a{chr(i)}b'{chr(i)}s 1" for i in range(0x800)]
     texts += ["".join(rnd.choice(letters) for _ in range(rnd.randrange(40))) for _ in range(5000)]
