@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.shingles import MinHasher, mix, shingle_sets
+from shoplake.llm.token_counts import in_groups
 from shoplake.operators.components import connected_components
 from shoplake.session import materialize
 from shoplake.sources.lake import read_table
@@ -81,25 +82,20 @@ def _signatures(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataF
     bands = np.array([rng.choice(SIGNATURE, rows, replace=False) for _ in range(BANDS)])
     weights = rng.integers(0, 1 << 63, bands.shape, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
-        sizes, classes, signatures, keys = [], [], [], []
-        for s in shingle_sets(batch["text"]):
-            sizes.append(len(s))
-            if not len(s):
-                classes.append(None), signatures.append(None), keys.append(None)
-                continue
-            values = hasher(s)
-            classes.append(class_of(s))
-            signatures.append(values.astype(np.uint16).tobytes())
-            keys.append(mix((values[bands] * weights).sum(axis=1, dtype=np.uint64)).view(np.int64))
-        yield pd.DataFrame(
-            {
-                "doc_id": batch["doc_id"],
-                "n_shingles": sizes,
-                "class": pd.array(classes, "Int64"),
-                "signature": signatures,
-                "bands": keys,
-            }
-        )
+        at = 0
+        for group in in_groups(batch["text"]):
+            found = []
+            for shingles in shingle_sets(group):
+                if len(shingles):
+                    values = hasher(shingles)
+                    keys = mix((values[bands] * weights).sum(axis=1, dtype=np.uint64)).view(np.int64)
+                    found.append((len(shingles), class_of(shingles), values.astype(np.uint16).tobytes(), keys))
+                else:
+                    found.append((0, None, None, None))
+            rows = pd.DataFrame(found, columns=["n_shingles", "class", "signature", "bands"]).astype({"class": "Int64"})
+            rows.insert(0, "doc_id", batch["doc_id"].iloc[at : at + len(group)].array)
+            yield rows
+            at += len(group)
 
 
 def _plausible(a: np.ndarray, b: np.ndarray, fewest: list[int]) -> np.ndarray:
@@ -198,9 +194,10 @@ def _full_sets(docs: DataFrame, holders: DataFrame, classes: DataFrame) -> DataF
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [s if len(s) and class_of(s) == c else None for s, c in zip(shingle_sets(batch["text"]), batch["class"])]
-            keep = [s is not None for s in found]
-            yield pd.DataFrame({"class": batch["class"][keep], "shingles": [s.tobytes() for s in found if s is not None]})
+            wanted = iter(batch["class"])
+            for group in in_groups(batch["text"]):
+                found = [(c, s.tobytes()) for s, c in zip(shingle_sets(group), wanted) if len(s) and class_of(s) == c]
+                yield pd.DataFrame(found, columns=["class", "shingles"])
 
     return materialize(
         docs.select("doc_id", "text").join(classes.join(holders, "class"), "doc_id")

@@ -14,7 +14,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -179,12 +178,6 @@ class Matcher:
         return np.log1p(out)
 
 
-@lru_cache(maxsize=2)
-def _matcher(entries: tuple[str, ...]) -> Matcher:
-    """Kept by the worker process, so that later tasks find its states built."""
-    return Matcher(entries)
-
-
 def _terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Words and word beginnings with the toxic and clean documents that hold them."""
     for batch in batches:
@@ -242,8 +235,9 @@ def toxicity_score(docs: DataFrame, labels: DataFrame) -> Callable[[str], Column
     entries = learn_lexicon(labelled)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        matcher = Matcher(entries)
         for batch in batches:
-            rows = [r for group in in_groups(batch["text"]) for r in _matcher(entries).features(group)]
+            rows = [r for group in in_groups(batch["text"]) for r in matcher.features(group)]
             yield pd.DataFrame({"toxic": batch["toxic"], "found": rows})
 
     weights, intercept = np.zeros(FEATURES), -np.inf
@@ -254,9 +248,11 @@ def toxicity_score(docs: DataFrame, labels: DataFrame) -> Callable[[str], Column
         weights, intercept = model.coefficients.toArray(), model.intercept
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        found = [_matcher(entries).features(group) @ weights + intercept for group in in_groups(texts)]
-        return pd.Series(1 / (1 + np.exp(-np.concatenate([np.zeros(0), *found]))))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        matcher = Matcher(entries)
+        for texts in batches:
+            found = [matcher.features(group) @ weights + intercept for group in in_groups(texts)]
+            yield pd.Series(1 / (1 + np.exp(-np.concatenate([np.zeros(0), *found]))))
 
     return score
 
