@@ -2,7 +2,8 @@
 
 Decoding is strict: keys match case-sensitively, unknown keys are ignored, a
 value whose JSON type is not the declared one nulls only its own column, and a
-payload that is not exactly one complete JSON object nulls all 14 columns. ``OrderDate`` is accepted only as ``yyyy-MM-dd``.
+payload that is not exactly one complete JSON object nulls all 14 columns. An
+object that repeats a key is none. ``OrderDate`` is accepted only as ``yyyy-MM-dd``.
 """
 
 from __future__ import annotations
@@ -40,9 +41,11 @@ QUANTITY_RANGE = (1, 5)
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# Values are read as variants first, which keep their JSON type.
-_WIRE_DDL = "ARRAY<STRUCT<" + ", ".join(f"{n}: VARIANT" for n in ORDER_COLUMNS) + ">>"
-_JSON_TYPES = {"STRING": "^STRING", "DATE": "^STRING", "DOUBLE": "^(BIGINT|DECIMAL|DOUBLE)", "INT": "^BIGINT"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_TYPES = {"STRING": "STRING", "DATE": "STRING", "DOUBLE": "(BIGINT|DECIMAL|DOUBLE)", "INT": "BIGINT"}
+_VALUES_DDL = ORDER_DDL.replace(" DATE", " STRING")
+#: The types of a record that has the declared fields, all of their declared types, and no others.
+_REGULAR = "^OBJECT<" + ", ".join(rf"{n}: {_JSON_TYPES[t]}(\(\d+,\d+\))?" for n, t in sorted(ORDER_FIELDS)) + r">\z"
 
 
 def wire_date(text: Column) -> Column:
@@ -50,22 +53,35 @@ def wire_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def _records(text: Column) -> Column:
-    """The payload's objects, as an array: exactly one in a well-formed message."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), _WIRE_DDL)
+def _with_record(df: DataFrame, text: Column) -> DataFrame:
+    """Add ``__record``, the payload's one object as a variant, and ``__values``, its declared fields.
 
-
-def _is_one(records: Column, text: Column) -> Column:
-    """Whether the payload is one complete object, without text around it."""
-    return F.coalesce((F.size(records) == 1) & text.rlike(r"\A\s*\{[\s\S]*\}\s*\z"), F.lit(False))
+    ``__record`` is NULL unless the payload is one complete JSON object. It is
+    parsed as the first of two array elements; the second is a mark that holds the
+    text's own hash, so that no text can end the array early or add elements.
+    ``__regular`` tells whether all declared fields and no others are there, each
+    of its declared JSON type.
+    """
+    mark = F.xxhash64(text)
+    framed = F.concat(F.lit("["), text, F.lit(',{"mark":'), mark.cast("string"), F.lit("}]"))
+    parsed = df.select("*", parse_once(
+        F.from_json(framed, "ARRAY<VARIANT>", _STRICT_JSON).alias("__parts"), F.from_json(text, _VALUES_DDL).alias("__values")
+    ))
+    first, last = F.get("__parts", F.lit(0)), F.get("__parts", F.lit(1))
+    complete = (F.size("__parts") == 2) & (F.try_variant_get(last, "$.mark", "bigint") == mark)
+    typed = parsed.withColumn("__types", F.when(complete, F.schema_of_variant(first)))
+    is_object = F.col("__types").startswith("OBJECT<")
+    return typed.select(
+        *df.columns, "__values", F.when(is_object, first).alias("__record"), F.col("__types").rlike(_REGULAR).alias("__regular")
+    )
 
 
-def _typed(record: Column, name: str, typ: str) -> Column:
-    """A field's value, or NULL if its JSON type is not the declared one."""
-    value = record.getField(name)
-    plain = F.try_variant_get(value, "$", {"DOUBLE": "double", "INT": "int"}.get(typ, "string"))
-    plain = F.when(F.schema_of_variant(value).rlike(_JSON_TYPES[typ]), plain)
-    return wire_date(plain) if typ == "DATE" else plain
+def _typed(name: str, typ: str) -> Column:
+    """A declared field's value, or NULL if its JSON type is not the declared one."""
+    # Types are described once for the whole record; only odd ones are looked at field by field.
+    own_type = F.schema_of_variant(F.try_variant_get("__record", f"$.{name}", "variant"))
+    value = F.when(F.col("__regular") | own_type.rlike("^" + _JSON_TYPES[typ]), F.col(f"__values.{name}"))
+    return wire_date(value) if typ == "DATE" else value
 
 
 def decode_orders(
@@ -76,13 +92,8 @@ def decode_orders(
     ``carry`` columns are kept in front of the 14 order columns, ``after``
     columns behind them.
     """
-    text = F.col(payload)
-    parsed = df.select(*carry, *after, text.alias("__text"), parse_once(_records(text).alias("__records")))
-    records = F.col("__records")
-    record = F.when(_is_one(records, F.col("__text")), F.get(records, F.lit(0)))
-    return parsed.select(*carry, record.alias("__rec"), *after).select(
-        *carry, *[_typed(F.col("__rec"), n, t).alias(n) for n, t in ORDER_FIELDS], *after
-    )
+    parsed = _with_record(df.select(*carry, *after, F.col(payload).alias("__text")), F.col("__text"))
+    return parsed.select(*carry, *[_typed(n, t).alias(n) for n, t in ORDER_FIELDS], *after)
 
 
 def json_col(*cols: str | Column) -> Column:
@@ -100,24 +111,16 @@ def with_violation(df: DataFrame, payload: str = "payload", out: str = "reason")
 
     null_payload, not_json, missing_field, bad_type, out_of_domain - in that
     order. Types are judged on the parsed JSON value (a quoted number is text,
-    not a number). The payload is parsed once per row for each view of it.
+    not a number).
     """
     text = F.col(payload)
-    parsed = df.select(
-        "*",
-        parse_once(
-            F.json_object_keys(text).alias("__keys"),
-            _records(text).alias("__records"),
-        ),
-    )
-    keys, records = F.col("__keys"), F.col("__records")
-    rec = F.get(records, F.lit(0))
-    value = {name: _typed(rec, name, typ) for name, typ in ORDER_FIELDS}
-    missing = F.lit(False)
-    for name in ORDER_COLUMNS:
-        missing = missing | ~F.array_contains(keys, name)
-    bad_type = F.lit(False)
+    parsed = _with_record(df, text)
+    # Each value is derived once and then checked.
+    parsed = parsed.select("*", *[_typed(name, typ).alias(f"__{name}") for name, typ in ORDER_FIELDS])
+    value = {name: F.col(f"__{name}") for name in ORDER_COLUMNS}
+    missing, bad_type = F.lit(False), F.lit(False)
     for name in ORDER_COLUMNS:
+        missing = missing | F.try_variant_get("__record", f"$.{name}", "variant").isNull()
         bad_type = bad_type | value[name].isNull()
     price = value["Price"]
     qty = value["Quantity"]
@@ -134,15 +137,15 @@ def with_violation(df: DataFrame, payload: str = "payload", out: str = "reason")
     )
     reason = (
         F.when(text.isNull() | (text == ""), "null_payload")
-        .when(~_is_one(records, text) | keys.isNull(), "not_json")
-        .when(missing, "missing_field")
+        .when(F.col("__record").isNull(), "not_json")
+        .when(~F.col("__regular") & missing, "missing_field")
         .when(bad_type, "bad_type")
         .when(out_of_domain, "out_of_domain")
     )
-    return parsed.withColumn(out, reason).drop("__keys", "__records")
+    return parsed.select(*df.columns, reason.alias(out))
 
 
-def key_set(payload: Column) -> Column:
-    """Top-level keys of one complete JSON object, sorted by code point, comma-joined."""
+def with_key_set(df: DataFrame, payload: str = "payload", out: str = "key_set") -> DataFrame:
+    """Add ``out``: the top-level keys of one complete JSON object, sorted by code point, comma-joined."""
     keys = F.array_join(F.array_sort(F.json_object_keys(payload)), ",")
-    return F.when(_is_one(_records(payload), payload), keys)
+    return _with_record(df, F.col(payload)).select(*df.columns, F.when(F.col("__record").isNotNull(), keys).alias(out))

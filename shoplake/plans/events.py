@@ -150,7 +150,7 @@ def run_event_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_key_profile(events: DataFrame) -> DataFrame:
     """Messages and first offset per exact set of top-level payload keys (NULL for non-objects)."""
-    return events.groupBy(ev.key_set(F.col("payload")).alias("key_set")).agg(
+    return ev.with_key_set(events).groupBy("key_set").agg(
         F.count(F.lit(1)).alias("messages"), F.min("msg_offset").alias("first_offset")
     )
 

@@ -133,7 +133,7 @@ def test_publish_round_trip(spark, small_dir, tmp_path):
 def test_decoding_is_strict(spark):
     import json
 
-    from shoplake.functions.events import decode_orders, key_set, with_violation
+    from shoplake.functions.events import decode_orders, with_key_set, with_violation
 
     uid = "12345678-90ab-cdef-1234-567890abcdef"
     good = {
@@ -146,6 +146,8 @@ def test_decoding_is_strict(spark):
     cases = {
         text: None, f" {text}\n": None, text + " tail": "not_json", text + text: "not_json", text + "," + text: "not_json",
         text[:-1]: "not_json", " ": "not_json", "": "null_payload", "[1]": "not_json",
+        text + "][" + text: "not_json", text.replace('"', "'"): "not_json", text.replace("12.5", "NaN"): "not_json",
+        text + ', {"mark": 1}][': "not_json", text[:-1] + ', "Brand": "z"}': "not_json", "null": "not_json",
         json.dumps(good | {"Brand": 123}): "bad_type", json.dumps(good | {"Price": "NaN"}): "bad_type",
         json.dumps(good | {"Price": "12"}): "bad_type", json.dumps(good | {"Quantity": 2.5}): "bad_type",
         json.dumps(good | {"OrderDate": "2025-01-31\n"}): "bad_type", json.dumps(good | {"OrderID": uid + "\n"}): "out_of_domain",
@@ -158,5 +160,5 @@ def test_decoding_is_strict(spark):
         values.pop("payload")
         missing = [k for k, v in values.items() if v is None]
         assert len(missing) == {None: 0, "out_of_domain": 0, "bad_type": 1}.get(reason, 14)
-    keys = {r[0]: r[1] for r in df.select("payload", key_set(df["payload"])).collect()}
+    keys = {r[0]: r[1] for r in with_key_set(df).select("payload", "key_set").collect()}
     assert all((keys[t] is None) == (reason in ("not_json", "null_payload")) for t, reason in cases.items())
