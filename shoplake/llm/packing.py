@@ -9,22 +9,17 @@ so sequences hold related documents and only the last one needs padding.
 from __future__ import annotations
 
 import os
-import re
-import struct
-import unicodedata
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from shoplake.llm.bpe import text_encoder
 from shoplake.llm.ordering import running_total
-from shoplake.llm.token_counts import CACHED, in_groups
+from shoplake.llm.token_counts import in_groups
 from shoplake.session import materialize
 from shoplake.sources.lake import read_table
 
@@ -33,66 +28,6 @@ END = 2
 BITS = 10
 DIMENSIONS = 3
 
-#: The split pattern of the word-end BPE vocabulary, after lower-casing.
-WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: Beyond here, lower-casing or letter classes may differ from the tokenizer's.
-UNUSUAL = re.compile(r"[^\x00-ͯ]")
-
-#: Control characters that Python splits at but the tokenizer does not.
-CONTROLS = re.compile(r"[\x1c-\x1f]")
-WORDS = re.compile(r"(?:\S|[\x1c-\x1f])+")
-
-# Byte-level vocabularies write each byte as one visible character: printable
-# Latin-1 bytes as themselves, the others as the characters from U+0100 on.
-_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_HIDDEN = [b for b in range(256) if b not in _PRINTABLE]
-_VISIBLE = {b: 256 + i for i, b in enumerate(_HIDDEN)}
-
-
-def pack(*ids: int) -> bytes:
-    """Ids as little-endian 32-bit numbers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-class WordEncoder(dict):
-    """Token ids of white-space separated words: a dictionary that fills itself."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._parts: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._encode(word)
-        return ids
-
-    def _encode(self, word: str) -> bytes:
-        if UNUSUAL.search(word) or any(s in word for s in self._special):
-            return pack(*self._tokenizer.encode(word, add_special_tokens=False).ids)
-        out = b""
-        for part in WORD_PARTS.findall(unicodedata.normalize("NFC", word).lower()):
-            if (ids := self._parts.get(part)) is None:
-                visible = part.encode("utf-8").decode("latin-1").translate(_VISIBLE)
-                ids = pack(*[t.id for t in self._tokenizer.model.tokenize(visible)])
-                self._parts[part] = ids
-            out += ids
-        return out
-
-    def ids(self, text: str) -> np.ndarray:
-        """Ids of a whole text, as the tokenizer gives them without added tokens."""
-        if len(self) > CACHED or len(self._parts) > CACHED:
-            self.clear()
-            self._parts.clear()
-        words = WORDS.findall(text) if CONTROLS.search(text) else text.split()
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
-
-
-@lru_cache(maxsize=2)
-def _encoder(definition: str) -> WordEncoder:
-    """Kept by the worker process, so that later tasks find its words known."""
-    return WordEncoder(definition)
-
-
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Position along the Hilbert curve of each row of non-negative coordinates.
 
@@ -141,12 +76,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, e
     known = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(known.value)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encoder, last = text_encoder(known.value), end.to_bytes(4, "little")
         directions = np.random.default_rng(5).standard_normal((1 << 16, DIMENSIONS), np.float32)
         for batch in batches:
             at = 0
-            for group in in_groups(batch["text"], 1 << 22):
-                ids = [np.append(encoder.ids(t), np.uint32(end)) for t in group]
+            for group in in_groups(batch["text"]):
+                ids = [np.frombuffer(i + last, "<u4") for i in encoder.encode(group)]
                 seen = [np.unique(i & 0xFFFF) for i in ids]
                 sums = np.array([directions[i].sum(axis=0) / len(i) ** 0.5 for i in seen])
                 cells = (1 / (1 + np.exp(-1.7 * sums)) * ((1 << BITS) - 1)).astype(np.int64)

@@ -1,37 +1,33 @@
-"""Versioned tables on plain partitioned Parquet.
+"""Versioned tables on plain Parquet.
 
 Layout under the table root::
 
-    version=<N>/kind=full/batch=<tag>/part-*.parquet     whole contents at N
-    version=<N>/kind=append/batch=<tag>/part-*.parquet   rows added at N
-    version=<N>/kind=compact/batch=<tag>/part-*.parquet  the same rows, rewritten
+    data/<id>/part-*.parquet         the rows one version wrote
+    log/<number>~<kind>~<tag>~<id>   one small file per version, written last
 
-Version *n* is the newest ``full`` or ``compact`` version at or below *n* plus
-every ``append`` after it up to *n*. Files are written to a hidden folder and
-moved into place once complete, so neither readers nor streams ever see a
-failed write. Writers never touch an existing version directory:
-every change, including updates, deletes and upserts, writes the next version
-and leaves earlier ones readable. One writer at a time is assumed.
+Kinds are ``full`` (whole contents), ``append`` (rows added) and ``compact`` (the
+same rows, rewritten). Version *n* is the newest ``full`` or ``compact`` version at
+or below *n* plus every ``append`` after it up to *n*. A version exists once its
+log entry does, so neither readers nor streams ever see a failed write, and no
+file is renamed. One listing of the log tells all there is to know about the
+versions, however many there are. A second writer of the same version fails.
 
-Tags name what produced a version (``none``, a change batch, a stream batch)
-so that a replayed write can be recognised and skipped.
+Writers never touch earlier data: every change, including updates, deletes and
+upserts, writes the next version and leaves earlier ones readable until they
+expire. Tags name what produced a version (``none``, a change batch, a stream
+batch) so that a replayed write can be recognised and skipped.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.session import glob_paths, list_dir, move, read_text, write_text
-
-RESERVED = ("version", "kind", "batch")
-_VERSION_DIR = re.compile(r"^version=(\d+)$")
-_LEAF = re.compile(r"(.*/version=(\d+)/kind=([^/]+)/batch=([^/]+))/_SUCCESS$")
+from shoplake.session import create_text, delete_path, list_dir, read_text, write_text
 
 
 @dataclass(frozen=True)
@@ -54,44 +50,49 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log = f"{self.root}/log"
+        # Data folders written through this object: the only ones it may delete.
+        self._written: set[str] = set()
 
     # -- listing -------------------------------------------------------------
 
-    def _numbers(self) -> list[int]:
-        nums = []
-        for name in list_dir(self.spark, self.root):
-            m = _VERSION_DIR.match(name)
-            if m:
-                nums.append(int(m.group(1)))
-        return sorted(nums)
+    def _entries(self) -> list[Version]:
+        """All log entries, ascending, from one listing."""
+        found = []
+        for name in list_dir(self.spark, self.log):
+            if name[0].isdigit():
+                number, kind, tag, data = name.split("~")
+                found.append(Version(int(number), kind, tag, f"{self.root}/data/{data}"))
+        return sorted(found, key=lambda v: v.number)
+
+    def history(self) -> list[Version]:
+        """Every version ever written, ascending, expired ones included."""
+        return [v for v in self._entries() if v.kind != "expired"]
 
     def versions(self) -> list[Version]:
-        """Complete versions, ascending (one listing, whatever their number)."""
-        found = map(_LEAF.match, glob_paths(self.spark, f"{self.root}/version=*/kind=*/batch=*/_SUCCESS"))
-        return sorted((Version(int(m[2]), m[3], m[4], m[1]) for m in found if m), key=lambda v: v.number)
+        """Readable versions, ascending."""
+        entries = self._entries()
+        expired = {v.number for v in entries if v.kind == "expired"}
+        return [v for v in entries if v.number not in expired]
 
     def latest_version(self) -> int | None:
         vs = self.versions()
         return vs[-1].number if vs else None
 
     def has_tag(self, tag: str) -> bool:
-        """Whether a complete version carries ``tag`` (one glob, not a full listing)."""
-        return bool(glob_paths(self.spark, f"{self.root}/version=*/kind=*/batch={tag}/_SUCCESS"))
-
-    def _next_number(self) -> int:
-        nums = self._numbers()
-        return nums[-1] + 1 if nums else 0
+        """Whether a version carries ``tag``."""
+        return any(v.tag == tag for v in self.history())
 
     # -- reading -------------------------------------------------------------
 
     def _chain(self, version: int | None) -> list[Version]:
-        vs = self.versions()
-        if not vs:
+        readable, vs = {v.number for v in self.versions()}, self.history()
+        if not readable:
             raise VersionNotFound(f"table {self.root} has no versions")
         if version is None:
-            version = vs[-1].number
-        if version not in {v.number for v in vs}:
-            raise VersionNotFound(f"table {self.root} has no version {version}")
+            version = max(readable)
+        if version not in readable:
+            raise VersionNotFound(f"table {self.root} has no version {version}, or no longer")
         upto = [v for v in vs if v.number <= version]
         fulls = [i for i, v in enumerate(upto) if v.kind != "append"]
         # A table that was only ever appended to starts from its first version.
@@ -116,14 +117,13 @@ class VersionedTable:
     # -- writing -------------------------------------------------------------
 
     def _write(self, df: DataFrame, kind: str, tag: str) -> int:
-        bad = [c for c in df.columns if c in RESERVED]
-        if bad:
-            raise ValueError(f"column names {bad} are reserved by the table layout")
-        n = self._next_number()
-        hidden = f"{self.root}/_unfinished-{uuid.uuid4().hex}"
-        df.write.parquet(hidden)
-        move(self.spark, hidden, f"{self.root}/version={n}/kind={kind}/batch={tag}")
-        return n
+        data = uuid.uuid4().hex
+        df.write.parquet(f"{self.root}/data/{data}")
+        self._written.add(f"{self.root}/data/{data}")
+        history = self.history()
+        number = history[-1].number + 1 if history else 0
+        create_text(self.spark, f"{self.log}/{number:09d}~{kind}~{tag}~{data}", f"{number} {kind}")
+        return number
 
     def overwrite(self, df: DataFrame, tag: str = "none") -> int:
         """Replace all rows; returns the new version number."""
@@ -142,11 +142,37 @@ class VersionedTable:
         """
         return self._write(self.read(), "compact", tag)
 
-    def check_only_appended(self, since: int) -> None:
-        """Fail if rows were replaced after version ``since``, even by none."""
-        rewritten = [v.number for v in self.versions() if v.kind == "full" and v.number > since]
+    def expire(self, keep: int = 3) -> list[int]:
+        """Make all versions but the newest ``keep`` unreadable; compactions do not count.
+
+        Returns the numbers that expired now. Data that no readable version needs
+        any more is deleted if this object wrote it; other folders are left to
+        the storage's own retention rules. The log keeps the history.
+        """
+        versions = self.versions()
+        changes = [v.number for v in versions if v.kind != "compact"]
+        first = changes[-keep] if len(changes) > keep else -1
+        old = [v.number for v in versions if v.number < first]
+        for number in old:
+            create_text(self.spark, f"{self.log}/{number:09d}~expired~none~none", f"{number} expired")
+        needed = {part.path for v in self.versions() for part in self._chain(v.number)}
+        for path in self._written - needed:
+            delete_path(self.spark, path)
+        self._written &= needed
+        return old
+
+    def appended(self, numbers: list[int], since: int) -> DataFrame | None:
+        """Rows that the listed versions added after version ``since``, and its own.
+
+        Fails if rows were replaced after it, even by none.
+        """
+        rewritten = [v.number for v in self.history() if v.kind == "full" and v.number > since]
         if rewritten:
             raise TableRewritten(f"table was rewritten after the stream started, at version {rewritten[0]}")
+        paths = [v.path for v in self.history() if v.number in numbers and v.number > since and v.kind == "append"]
+        if since in numbers:
+            paths += [v.path for v in self._chain(since)]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def append_once(self, df: DataFrame, tag: str) -> int | None:
         """Append unless a complete version already carries ``tag`` (replays)."""
@@ -190,31 +216,11 @@ def stream_base(spark: SparkSession, table: VersionedTable, checkpoint: str) ->
     return int(stored)
 
 
-def table_stream(spark: SparkSession, table: VersionedTable, checkpoint: str) -> DataFrame:
-    """Stream a table: its snapshot, then the versions appended after it.
+def version_stream(spark: SparkSession, table: VersionedTable) -> DataFrame:
+    """Stream the numbers of new versions: column ``number``.
 
-    The snapshot version is fixed when the stream first starts (kept next to
-    the checkpoint), so restarts resume rather than re-read. A full version
-    written after that point - an overwrite, update, delete or upsert -
-    makes the stream fail instead of emitting changed rows. Rewrites that leave
-    no rows are noticed when the stream starts, and by callers that ask
-    ``check_only_appended`` in each micro-batch.
+    It watches the table's log, one flat folder, not its data. Pass each batch's
+    numbers to ``appended`` for their rows.
     """
-    base = stream_base(spark, table, checkpoint)
-    table.check_only_appended(base)
-    data_schema = table.schema()
-    ddl = ", ".join(
-        [f"`{f.name}` {f.dataType.simpleString()}" for f in data_schema.fields]
-        + ["version INT", "kind STRING", "batch STRING"]
-    )
-    raw = spark.readStream.schema(ddl).parquet(table.root).where(
-        (F.col("version") == base) | ((F.col("version") > base) & (F.col("kind") != "compact"))
-    )
-    rewritten = (F.col("kind") == "full") & (F.col("version") > base)
-    guard = F.when(
-        rewritten, F.raise_error(F.lit("table was rewritten after the stream started"))
-    )
-    cols = [f.name for f in data_schema.fields]
-    first = cols[0]
-    checked = F.coalesce(guard.cast(data_schema[first].dataType), F.col(first))
-    return raw.select(checked.alias(first), *cols[1:])
+    entries = spark.readStream.schema("value STRING").text(table.log)
+    return entries.select(F.split("value", " ")[0].cast("int").alias("number"))

@@ -58,15 +58,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder, creating the target's parent folders."""
-    fs, start = _fs(spark, source)
-    end = spark._jvm.org.apache.hadoop.fs.Path(target)
-    fs.mkdirs(end.getParent())
-    if not fs.rename(start, end):
-        raise OSError(f"cannot move {source} to {target}")
-
-
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of ``path`` (empty if it does not exist)."""
     fs, jpath = _fs(spark, path)
@@ -75,17 +66,21 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath)]
 
 
-def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths matching a Hadoop glob pattern (empty if none)."""
-    fs, jpath = _fs(spark, pattern)
-    found = fs.globStatus(jpath)
-    return [] if found is None else [st.getPath().toString() for st in found]
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds. Callers pass only folders of their own making."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file; fails if it exists."""
+    write_text(spark, path, text, overwrite=False)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
     """Write a small marker or setting file through the Hadoop file system."""
     fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
+    out = fs.create(jpath, overwrite)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

@@ -91,15 +91,55 @@ def test_incomplete_version_is_invisible(spark, tmp_path):
     root = str(tmp_path / "t")
     table = VersionedTable(spark, root)
     table.overwrite(ids(spark, [1, 2]))
-    # A writer that died before committing leaves files but no _SUCCESS marker.
-    broken = os.path.join(root, "version=1", "kind=full", "batch=none")
-    os.makedirs(broken)
-    ids(spark, [99]).write.parquet(os.path.join(broken, "x"))
+    # A writer that died before committing leaves data but no log entry.
+    ids(spark, [99]).write.parquet(os.path.join(root, "data", "broken"))
     assert table.latest_version() == 0
     assert sorted_ids(table.read()) == [1, 2]
-    assert table.overwrite(ids(spark, [3])) == 2
+    assert table.overwrite(ids(spark, [3])) == 1
     with pytest.raises(VersionNotFound):
-        table.read(1)
+        table.read(2)
+
+
+def test_micro_batches_list_the_table_once_per_question(spark, tmp_path, monkeypatch):
+    from shoplake.operators import versioned
+
+    calls = []
+    for name in ("list_dir", "create_text", "read_text", "write_text", "delete_path"):
+        real = getattr(versioned, name)
+        monkeypatch.setattr(versioned, name, lambda *a, real=real: (calls.append(a[1]), real(*a))[1])
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.overwrite(ids(spark, [1]))
+    counts = []
+    for number in range(1, 101):
+        if number in (10, 100):
+            calls.clear()
+            table.append_once(ids(spark, [number]), f"s-{number}")
+            counts.append(len(calls))
+        else:  # entries of other batches; nobody reads their rows here
+            versioned.create_text(spark, f"{table.log}/{number:09d}~append~s-{number}~x{number}", f"{number} append")
+    assert counts[0] == counts[1] <= 3
+
+
+def test_expired_versions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.overwrite(ids(spark, [0]))
+    for i in range(1, 5):
+        table.append(ids(spark, [i]), tag=f"a{i}")
+    assert table.expire(keep=2) == [0, 1, 2]
+    # Appends that later versions build on stay.
+    assert sorted_ids(table.read(3)) == [0, 1, 2, 3] and sorted_ids(table.read()) == [0, 1, 2, 3, 4]
+    with pytest.raises(VersionNotFound):
+        table.read(2)
+    table.compact()
+    assert table.expire(keep=1) == [3] and table.expire(keep=1) == []
+    assert [v.number for v in table.history()] == list(range(6)) and table.has_tag("a1")
+    table.overwrite(ids(spark, [9]))
+    table.expire(keep=1)
+    assert len(os.listdir(tmp_path / "t" / "data")) == 1 and sorted_ids(table.read()) == [9]
+    # Another object deletes nothing that it did not write.
+    other = VersionedTable(spark, table.root)
+    other.overwrite(ids(spark, [10]))
+    assert other.expire(keep=1) == [6] and len(os.listdir(tmp_path / "t" / "data")) == 2
 
 
 def test_append_once_skips_replays(spark, tmp_path):
@@ -111,12 +151,6 @@ def test_append_once_skips_replays(spark, tmp_path):
     assert sorted_ids(table.read(0)) == [1]
 
 
-def test_reserved_columns_rejected(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    with pytest.raises(ValueError):
-        table.overwrite(spark.createDataFrame([(1,)], "version INT"))
-
-
 def test_apply_changes_rerun_is_noop(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "orders"))
     orders = spark.createDataFrame(
@@ -211,8 +245,8 @@ def test_streams_see_only_finished_appends(spark, tmp_path):
         return sorted_ids(sink.read())
 
     assert follow() == [1, 2]
-    # A write that failed halfway leaves only its hidden folder.
-    ids(spark, [99]).write.parquet(str(tmp_path / "t" / "_unfinished-x"))
+    # A write that failed halfway leaves only data.
+    ids(spark, [99]).write.parquet(str(tmp_path / "t" / "data" / "x"))
     table.compact()
     table.append(ids(spark, [3]))
     assert follow() == [1, 2, 3]
