@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shoplake.functions.text import fold_text
 from shoplake.operators.components import connected_components
 from shoplake.operators.ranking import rank_by
-from shoplake.plans.sales import customer_lifetime_value
-from shoplake.session import materialize
+from shoplake.plans.sales import customer_lifetime_value, order_totals
+from shoplake.session import fresh_dir, materialize
 from shoplake.sources.lake import read_table
 
 
@@ -118,6 +118,49 @@ def rfm_segments(orders: DataFrame, items: DataFrame, as_of: str = "2026-01-01")
     )
 
 
+PROFILE_COLUMNS = [
+    "customer_firstname", "customer_lastname", "customer_age", "customer_sex",
+    "customer_address", "customer_city", "customer_citycode",
+]
+
+
+def merge_registrations(customers: DataFrame, orders: DataFrame, items: DataFrame, out_root: str) -> DataFrame:
+    """One master record per person, and all orders moved to it.
+
+    Persons are those of ``customer_identity_graph``. Each column takes the newest
+    registration's value that is not blank. Both tables are written below
+    ``out_root``: ``orders`` with each known customer replaced by the person, and
+    ``customers``, which is returned. Orders are summed per person before they
+    meet the master records.
+    """
+    spark = customers.sparkSession
+    persons = materialize(customer_identity_graph(customers).select("customer_id", "person_id"))
+
+    def newest(name: str) -> F.Column:
+        filled = F.col(name).rlike(r"[^\s\p{Z}]")
+        return F.max_by(F.when(filled, F.col(name)), F.when(filled, F.col("customer_id"))).alias(name)
+
+    masters = customers.join(persons, "customer_id").groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("registrations"), *map(newest, PROFILE_COLUMNS)
+    )
+    known = persons.withColumnRenamed("customer_id", "order_customer_id")
+    moved = orders.join(known, "order_customer_id", "left")
+    moved.withColumn("order_customer_id", F.coalesce("person_id", "order_customer_id")).select(*orders.columns).write.mode(
+        "overwrite"
+    ).parquet(f"{out_root}/orders")
+    totals = order_totals(items).withColumnRenamed("order_id", "orders_id").select("orders_id", "revenue")
+    spent = moved.where("person_id IS NOT NULL").join(totals, "orders_id", "left").groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("spend")
+    )
+    masters.join(spent, "person_id", "left").fillna({"orders": 0, "spend": 0.0}).write.mode("overwrite").parquet(f"{out_root}/customers")
+    return spark.read.parquet(f"{out_root}/customers")
+
+
+def run_merge_customer_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = (read_table(spark, data_dir, t) for t in ("customers", "shop_orders", "order_items"))
+    return merge_registrations(*tables, fresh_dir(spark, "merged-customers"))
+
+
 def run_customer_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_duplicates(read_table(spark, data_dir, "customers"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.parsing import parse_once
+from shoplake.operators.mutations import reduce_latest
 from shoplake.operators.relational import distinct_values, preview
 from shoplake.session import fresh_dir
 from shoplake.sources import csv_export as csv
@@ -162,6 +163,41 @@ def run_quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_lines(lines, fresh_dir(spark, "checked-lines"))
 
 
+def refresh_lakehouse(lines: DataFrame, root: str) -> DataFrame:
+    """Load all six exports into bronze, silver and gold tables below ``root``.
+
+    Bronze holds every line, typed; ``checked`` the lines split into clean and
+    quarantined ones; silver the clean rows, of several with one id the last by
+    file and line. Gold, which is returned, has sales per order month and brand,
+    items without an order or a product included. A rerun replaces all tables.
+    """
+    spark = lines.sparkSession
+    initial_load(lines, f"{root}/bronze")
+    quarantine_lines(lines, f"{root}/checked")
+    clean = spark.read.parquet(f"{root}/checked/outcome=clean")
+    silver = {}
+    for table in csv.EXPORT_TABLES:
+        rows = csv.parse_export_lines(clean.where(F.col("table_name") == table), table, carry=("file_path", "line_no"))
+        last = reduce_latest(rows, csv.EXPORT_SCHEMAS[table][0][0], ["file_path", "line_no"])
+        silver[table] = write_table(last, f"{root}/silver/{table}")
+    months = silver["orders"].select(
+        F.col("orders_id").alias("order_item_order_id"), F.trunc("orders_date", "month").cast("date").alias("order_month")
+    )
+    brands = silver["products"].select(F.col("product_id").alias("order_item_product_id"), F.col("product_owner").alias("brand"))
+    sales = silver["order_items"].join(months, "order_item_order_id", "left").join(brands, "order_item_product_id", "left")
+    gold = sales.groupBy("order_month", "brand").agg(
+        F.count_distinct("order_item_order_id").alias("orders"),
+        F.count(F.lit(1)).alias("items"),
+        F.coalesce(F.sum("order_item_quantity"), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(F.sum(F.col("order_item_subtotal").cast("double")), F.lit(0.0)).alias("revenue"),
+    )
+    return write_table(gold, f"{root}/gold/monthly_brand_sales")
+
+
+def run_refresh_retail_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh_lakehouse(read_table(spark, data_dir, "bronze_lines"), fresh_dir(spark, "lakehouse"))
+
+
 def run_distinct_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_values(read_table(spark, data_dir, "shop_orders"), "order_status")
 

@@ -322,10 +322,13 @@ def _reduced_batch_sql(b: int) -> str:
   FROM order_updates WHERE batch_no = {b} AND orders_id IS NULL"""
 
 
-def _chain_sql(upto: int) -> str:
-    """CTEs ``v0``..``v<upto>``: the order table after each change batch."""
+def chain_sql(upto: int, without: int | None = None) -> str:
+    """CTEs ``v0``..``v<upto>``: the order table after each change batch, one left out if asked."""
     parts = ["v0 AS (SELECT orders_id, orders_date, order_customer_id, order_status FROM shop_orders)"]
     for b in range(1, upto + 1):
+        if b == without:
+            parts.append(f"v{b} AS (SELECT * FROM v{b - 1})")
+            continue
         parts.append(f"r{b} AS ({_reduced_batch_sql(b)})")
         parts.append(
             f"v{b} AS (SELECT * FROM v{b - 1} WHERE orders_id IS NULL OR orders_id NOT IN "
@@ -335,11 +338,11 @@ def _chain_sql(upto: int) -> str:
     return "WITH " + ",\n".join(parts)
 
 
-APPLY_ORDER_CHANGES_SQL = _chain_sql(6) + "\nSELECT * FROM v6"
+APPLY_ORDER_CHANGES_SQL = chain_sql(6) + "\nSELECT * FROM v6"
 
-TIME_TRAVEL_READ_SQL = _chain_sql(3) + "\nSELECT * FROM v3"
+TIME_TRAVEL_READ_SQL = chain_sql(3) + "\nSELECT * FROM v3"
 
-VERSION_DIFF_SQL = _chain_sql(1) + """
+VERSION_DIFF_SQL = chain_sql(1) + """
 , o AS (SELECT * FROM v0 WHERE orders_id IS NOT NULL),
 n AS (SELECT * FROM v1 WHERE orders_id IS NOT NULL),
 j AS (

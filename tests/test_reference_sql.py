@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplake.plans import baskets, customers, events, ingest, quality, sales, tables
+from shoplake.plans import baskets, customers, events, ingest, quality, sales, stock, tables, upkeep
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -56,6 +56,12 @@ CASES = [
     (tables.run_order_status_history, tables.ORDER_STATUS_HISTORY_SQL),
     (tables.run_status_transition_counts, tables.STATUS_TRANSITION_COUNTS_SQL),
     (tables.run_promote_layer, tables.PROMOTE_LAYER_SQL),
+    (stock.run_stock_cover, stock.STOCK_COVER_SQL),
+    (stock.run_allocate_stock, stock.ALLOCATE_STOCK_SQL),
+    (upkeep.run_maintain_orders_table, upkeep.MAINTAIN_ORDERS_TABLE_SQL),
+    (upkeep.run_undo_change_batch, upkeep.UNDO_CHANGE_BATCH_SQL),
+    (upkeep.run_erase_inactive_customers, upkeep.ERASE_INACTIVE_CUSTOMERS_SQL),
+    (upkeep.run_revenue_restatements, upkeep.REVENUE_RESTATEMENTS_SQL),
 ]
 
 
