@@ -31,12 +31,19 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never content.
 HIDDEN = frozenset("head nav footer aside form script style noscript template button select textarea iframe svg object".split())
-#: The same for class and id names.
-HIDDEN_NAMES = frozenset(
+#: Class and id names are hidden if they consist of such words, and perhaps of neutral ones:
+#: "ad-slot" and "related-posts" are, "share-prices" is not.
+HIDDEN_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer"
     " login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo related replies respond"
     " share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+NEUTRAL_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container content group holder inner item items left link links list"
+    " message outer panel posts right row section site slot space thread top unit wrap wrapper".split()
+)
+#: Blocks nested deeper than this belong to the block around them.
+DEEPEST = 100
 ARTICLES = ("article", "main")
 #: A new element of the first kind ends an open one of the second.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
@@ -55,13 +62,15 @@ NAMES = re.compile(r"[a-z]+")
 class Block:
     """An element with its text pieces and blocks in page order."""
 
-    __slots__ = ("tag", "key", "hidden", "parts", "linked")
+    __slots__ = ("tag", "key", "depth", "hidden", "parts", "linked")
 
-    def __init__(self, tag: str, names: str) -> None:
-        words = NAMES.findall(names.lower()) if names else []
-        self.tag = tag
-        self.key = " ".join([tag, *words])
-        self.hidden = tag in HIDDEN or not HIDDEN_NAMES.isdisjoint(words)
+    def __init__(self, tag: str, names: str, depth: int = 0) -> None:
+        words = [NAMES.findall(name) for name in names.lower().split()]
+        self.tag, self.depth = tag, depth
+        self.key = " ".join([tag, *(w for name in words for w in name)])
+        self.hidden = tag in HIDDEN or any(
+            not HIDDEN_WORDS.isdisjoint(name) and HIDDEN_WORDS | NEUTRAL_WORDS >= set(name) for name in words
+        )
         self.parts: list = []
         self.linked = 0
 
@@ -77,6 +86,10 @@ class Block:
                 run = []
         return out
 
+    def is_links(self) -> bool:
+        """Whether more than half of the block's own text is linked."""
+        return 2 * self.linked > sum(len(p) for p in self.parts if isinstance(p, str))
+
 
 class _Builder(HTMLParser):
     def __init__(self) -> None:
@@ -102,8 +115,12 @@ class _Builder(HTMLParser):
                     break
             parent = self._open[-1][1]
             names = " ".join(v for k, v in attrs if v and k in ("class", "id"))
-            block = Block(tag, names)
+            block = Block(tag, names, parent.depth + 1)
             parent.parts.append(block)
+            if parent.depth >= DEEPEST and (tag == "form" or not block.hidden):
+                # Its text goes on in the parent, as a run of its own.
+                self._open.append((tag, parent))
+                return
             around = {name for name, _ in self._open}
             if tag in ("body", "main") or (tag == "article" and tag not in around):
                 # The page's main parts are content whatever their class names say, and
@@ -117,6 +134,8 @@ class _Builder(HTMLParser):
     def handle_endtag(self, tag):
         for i in range(len(self._open) - 1, 0, -1):
             if self._open[i][0] == tag:
+                if tag in BLOCKS and self._open[i][1].depth >= DEEPEST:
+                    self._open[i][1].parts.append(Block(tag, ""))
                 del self._open[i:]
                 return
 
@@ -167,10 +186,10 @@ class Slot:
         return self.key + "(" + ",".join(s.shape() for s in self.slots) + ")" if self.slots else self.key
 
     def outline(self) -> list:
-        """As a wrapper of one page: kind, pages, pages and length by text, characters, linked ones, slots."""
+        """As a wrapper of one page: kind, pages, pages and length by text, characters, slots."""
         texts = [t for b in self.blocks for t in b.texts()]
         common = {str(checksum(t)): [1, len(t)] for t in texts}
-        return [self.key, 1, common, sum(map(len, texts)), sum(b.linked for b in self.blocks), [s.outline() for s in self.slots]]
+        return [self.key, 1, common, sum(map(len, texts)), [s.outline() for s in self.slots]]
 
 
 def _matching(a: list, b: list) -> tuple[int, list[tuple[int | None, int | None]]]:
@@ -200,28 +219,28 @@ def _matching(a: list, b: list) -> tuple[int, list[tuple[int | None, int | None]
 def merge(a: list, b: list) -> list:
     """One wrapper for the pages of two."""
     slots = [
-        merge(a[5][i], b[5][j]) if i is not None and j is not None else a[5][i] if j is None else b[5][j]
-        for i, j in _matching(a[5], b[5])[1]
+        merge(a[4][i], b[4][j]) if i is not None and j is not None else a[4][i] if j is None else b[4][j]
+        for i, j in _matching(a[4], b[4])[1]
     ]
     common = dict(a[2])
     for k, (pages, length) in b[2].items():
         common[k] = [pages + common[k][0] if k in common else pages, length]
     if len(common) > 2 * COUNTED:
         common = dict(sorted(common.items(), key=lambda x: (-x[1][0], x[0]))[:COUNTED])
-    return [a[0], a[1] + b[1], common, a[3] + b[3], a[4] + b[4], slots]
+    return [a[0], a[1] + b[1], common, a[3] + b[3], slots]
 
 
 def _under_article(wrapper: list) -> list[list]:
     """The outermost article or main slots with text."""
     found = []
-    for slot in wrapper[5]:
+    for slot in wrapper[4]:
         inner = [slot] if slot[0].split(" ")[0] in ARTICLES and _characters(slot) else _under_article(slot)
         found.extend(inner)
     return found
 
 
 def _characters(slot: list) -> int:
-    return slot[3] + sum(_characters(s) for s in slot[5])
+    return slot[3] + sum(_characters(s) for s in slot[4])
 
 
 class Wrapper:
@@ -232,7 +251,7 @@ class Wrapper:
         self._articles = {id(s) for s in _under_article(tree)}
         total = sum(map(_characters, _under_article(tree))) or _characters(tree)
         self._most = LARGEST_SHARE * total
-        self._known: dict[str, list[tuple[bool, set[int]]]] = {}
+        self._known: dict[str, list[tuple[bool, bool, set[int]]]] = {}
 
     def _judge(self, slot: Slot, own: list | None, inside: bool, out: list) -> None:
         inside = inside or (own is not None and id(own) in self._articles)
@@ -242,13 +261,14 @@ class Wrapper:
             agreed = {k: x for k, x in own[2].items() if x[0] >= max(AGREEING, AGREEING_SHARE * own[1])}
             if sum(pages * length for pages, length in agreed.values()) <= self._most:
                 fixed = set(map(int, agreed))
-            if not inside and (slot.key.split(" ")[0] == "header" or 2 * own[4] > own[3]):
-                content = False
-        out.append((content, fixed))
+        if not inside and slot.key.split(" ")[0] == "header":
+            content = False
+        # Outside articles, blocks of links are menus.
+        out.append((content, inside, fixed))
         partner: dict[int, list] = {}
         if own is not None and slot.slots:
             outlines = [s.outline() for s in slot.slots]
-            partner = {i: own[5][j] for i, j in _matching(outlines, own[5])[1] if i is not None and j is not None}
+            partner = {i: own[4][j] for i, j in _matching(outlines, own[4])[1] if i is not None and j is not None}
         for i, s in enumerate(slot.slots):
             self._judge(s, partner.get(i), inside, out)
 
@@ -265,9 +285,9 @@ class Wrapper:
         order = iter(verdicts)
 
         def visit(slot: Slot) -> None:
-            content, fixed = next(order)
+            content, linked, fixed = next(order)
             if content:
-                template.update((id(b), fixed) for b in slot.blocks)
+                template.update((id(b), fixed) for b in slot.blocks if linked or not b.is_links())
             for s in slot.slots:
                 visit(s)
 

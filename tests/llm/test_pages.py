@@ -51,6 +51,29 @@ def test_main_parts_are_content_whatever_their_names():
     assert Wrapper(Slot("html", [parse(html)[0]]).outline()).text(html) == "Story"
 
 
+def _alone(html):
+    """The text of a page whose host has no other."""
+    return Wrapper(Slot("html", [parse(html)[0]]).outline()).text(html)
+
+
+def test_deeply_nested_pages():
+    deep = "<div>" * 5000 + "in<nav>menu</nav><p>ner" + "</div>" * 2500 + "mid" + "</div>" * 2500 + "<p>end"
+    assert _alone(deep) == "in ner mid end"
+    assert _alone("<div>a" * 300 + "</div>b" * 300) == " ".join("a" * 300 + "b" * 300)
+
+
+def test_names_are_matched_whole():
+    page = "<article><p>Story</p><section class='share-prices'>Up 2%</section><div id='related-work'>Others</div><div class='{}'>Buy</div></article>"
+    assert _alone(page.format("x")) == "Story Up 2% Others Buy"
+    for name in ("ad", "big ad-slot-3", "related-posts", "cookie_notice", "comments"):
+        assert _alone(page.format(name)) == "Story Up 2% Others"
+
+
+def test_links_are_judged_block_by_block():
+    html = "<div><p><a href=x>Home page</a></p><p>Plain text</p><p><a href=y>Next page</a> ></p><p>See <a href=z>it</a> here</p></div>"
+    assert _alone(html) == "Plain text See it here"
+
+
 def test_extraction_of_odd_pages(spark):
     rows = [
         (1, None, None, None), (2, "not a url", "", None), (3, "http://a/x", "<p>plain &lt;text", None), (3, "http://a/x", "<p>plain &lt;text", None),
