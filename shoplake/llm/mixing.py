@@ -88,16 +88,16 @@ def target_shares(tokens: np.ndarray, weights: np.ndarray, largest: float = 1.0)
     return share + min(1, max(1 - share.sum(), 0) / max(left.sum(), 1e-300)) * left
 
 
-def mixing_rates(
-    docs: DataFrame, weights: Mapping[str, Mapping[str | None, float]] | None = None, largest_source: float = LARGEST_SOURCE
+def with_mixing(
+    docs: DataFrame, name: str, weights: Mapping[str, Mapping[str | None, float]] | None = None, largest_source: float = LARGEST_SOURCE
 ) -> DataFrame:
-    """``docs`` with topic, n_tokens, rate and kept: the sampling decision per row.
+    """Add ``name``, a struct of topic, n_tokens, rate and kept: the sampling decision per row.
 
-    ``docs`` has doc_id, text, source and lang; other columns pass through,
-    unless named like a new one, which replaces them. Tokens are white-space
-    separated words. The decision is a hash of doc_id and text, so it is the
-    same on every run and for repeated rows. Every source and language is a
-    category of its own, and so are null ones; texts without words always stay.
+    ``docs`` has doc_id, text, source and lang; all its columns stay as they are.
+    Tokens are white-space separated words. The decision is a hash of doc_id and
+    text, so it is the same on every run and for repeated rows. Every source and
+    language is a category of its own, and so are null ones; texts without words
+    always stay.
 
     ``weights`` sets targets by hand, as ``{"source": {"web": 2, "books": 1}}`` or
     the same for ``"lang"``. Categories without a weight have that of their share
@@ -130,28 +130,35 @@ def mixing_rates(
     cells = counted.select("source", "lang", topic_at("point").alias("topic"), "n_tokens").groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n")).toPandas()
     tokens = cells["n"].to_numpy(float)
     coded, targets = [], []
-    for name in MARGINS:
-        code, names = pd.factorize(cells[name], use_na_sentinel=False)
+    for margin in MARGINS:
+        code, names = pd.factorize(cells[margin], use_na_sentinel=False)
         held = np.bincount(code, tokens, len(names))
-        weight = (held / max(tokens.sum(), 1)) ** (1 if name == "source" else TEMPER)
-        given = {None if pd.isna(k) else k: w for k, w in (weights or {}).get(name, {}).items()}
+        weight = (held / max(tokens.sum(), 1)) ** (1 if margin == "source" else TEMPER)
+        given = {None if pd.isna(k) else k: w for k, w in (weights or {}).get(margin, {}).items()}
         weight = np.array([given.get(None if pd.isna(k) else k, w) for k, w in zip(names, weight)], float)
         coded.append(code)
-        targets.append(KEPT * tokens.sum() * target_shares(held, weight, largest_source if name == "source" else 1.0))
+        targets.append(KEPT * tokens.sum() * target_shares(held, weight, largest_source if margin == "source" else 1.0))
     cells["rate"] = rake(tokens, coded, targets)
     rates = docs.sparkSession.createDataFrame(
         [(None if pd.isna(a) else a, None if pd.isna(b) else b, int(t), float(r)) for a, b, t, r in cells[[*MARGINS, "rate"]].itertuples(index=False)],
-        "_source STRING, _lang STRING, _topic INT, rate DOUBLE",
-    )
-    rest = [c for c in docs.columns if c.lower() not in ("topic", "n_tokens", "rate", "kept", "_source", "_lang", "_topic", "_m")]
+        "source STRING, lang STRING, topic INT, rate DOUBLE",
+    ).select(F.struct("*").alias(f"{name}_cell"))
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
-    return (
-        docs.select(*rest, topic_of("text").alias("_m"))
-        .select(*rest, "_m.*")
-        .join(F.broadcast(rates), [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in MARGINS], "left")
-        .withColumn("kept", (F.col("n_tokens") == 0) | (draw < F.col("rate")))
-        .select(*rest, "topic", "n_tokens", "rate", "kept")
+    own, cell = F.col(name), F.col(f"{name}_cell")
+    same = [F.col(m).eqNullSafe(cell[m]) for m in MARGINS[:2]] + [own["topic"].eqNullSafe(cell["topic"])]
+    decision = F.struct(
+        own["topic"].alias("topic"), own["n_tokens"].alias("n_tokens"), cell["rate"].alias("rate"),
+        ((own["n_tokens"] == 0) | (draw < cell["rate"])).alias("kept"),
     )
+    measured = docs.select("*", topic_of("text").alias(name))
+    return measured.join(F.broadcast(rates), same, "left").select(*[F.col(f"`{c}`") for c in docs.columns], decision.alias(name))
+
+
+def mixing_rates(docs: DataFrame, weights: Mapping[str, Mapping[str | None, float]] | None = None, largest_source: float = LARGEST_SOURCE) -> DataFrame:
+    """``docs`` with the decisions of ``with_mixing`` as columns, which replace others of their names."""
+    new = ("topic", "n_tokens", "rate", "kept")
+    decided = with_mixing(docs, "__mixing", weights, largest_source)
+    return decided.select(*[c for c in docs.columns if c.lower() not in new], *[f"__mixing.{c}" for c in new])
 
 
 def run_mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

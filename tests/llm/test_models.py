@@ -144,3 +144,19 @@ def test_pipeline_stages_pass_documents_on(spark, small_dir, tmp_path):
         if name != "packing":
             assert docs.columns == columns and 0.5 * before < docs.count() <= before
     assert docs.count() >= before
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_pipeline_stages_keep_columns_of_any_name(spark, odd_docs, small_dir):
+    import corpus_pipeline
+
+    clashing = ["topic", "rate", "n_tokens", "_source", "score", "component_id"]
+    docs = odd_docs.select("*", *[F.concat(F.lit(f"{c} "), F.col("doc_id").cast("string")).alias(c) for c in clashing])
+    before = {tuple(r) for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES:
+        for given in (docs, docs.limit(0)):
+            found = stage(spark, given, small_dir)
+            if name == "packing":
+                assert (found.count() > 0) == (given is docs)
+            else:
+                assert found.columns == docs.columns and {tuple(r) for r in found.collect()} <= before
