@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.mixing import mixing_rates
+from shoplake.llm.mixing import with_mixing
 from shoplake.llm.near_dedup import near_duplicates
 from shoplake.llm.packing import pack_documents
 from shoplake.llm.toxicity import THRESHOLD, toxicity_score
@@ -22,7 +22,11 @@ from shoplake.sources.lake import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below the toxicity threshold, learned from ``labels``."""
+    """Documents that score below the toxicity threshold, learned from ``labels``.
+
+    Empty and null texts score like texts without matches and stay; repeated rows
+    stay or go together.
+    """
     score = toxicity_score(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(score("text") < THRESHOLD)
 
@@ -39,12 +43,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample of the documents with balanced sources, languages and topics."""
-    return mixing_rates(docs).where("kept").select(docs.columns)
+    """A sample of the documents with balanced sources, languages and topics.
+
+    Texts without words always stay; repeated rows stay or go together.
+    """
+    return with_mixing(docs, "__mixing").where("__mixing.kept").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents in sequences of 4096 tokens."""
+    """Pieces of the documents in sequences of 4096 tokens; an empty text is one end token."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
