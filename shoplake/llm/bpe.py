@@ -29,7 +29,7 @@ WORD_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_²³¹¼½¾]+|[\d²³¹
 #: Of the Latin-1 characters, Python counts only these as white space where the tokenizer may not.
 CONTROLS = "\x1c\x1d\x1e\x1f\x85"
 #: Distinct words whose ids are remembered.
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 #: Ends a word's last character, as in the vocabulary's own word-end tokens.
 END = "\0"
 
@@ -103,10 +103,13 @@ def encode_words(words: list[str], merges: Merges) -> Iterator[tuple[str, bytes]
         # The word's last character only occurs with its end, hence not alone.
         for end in (*range(len(last), len(word)), len(path)):
             # Exactly one start is right. Often the last token just grows.
-            for start in (starts[-1], *range(min(end, len(word)) - 1, -1, -1)):
-                token = tokens.get(path[start:end])
-                if token is not None and (not start or separate(last[start], token)):
-                    break
+            start = starts[-1]
+            token = tokens.get(path[start:end])
+            if token is None or (start and not separate(last[start], token)):
+                for start in range(min(end, len(word)) - 1, -1, -1):
+                    token = tokens.get(path[start:end])
+                    if token is not None and (not start or separate(last[start], token)):
+                        break
             last.append(token)
             starts.append(start)
             encoded.append(encoded[start] + packed[token])
