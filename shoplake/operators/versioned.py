@@ -103,6 +103,10 @@ class VersionedTable:
         chain = self._chain(version)
         return self.spark.read.parquet(*[v.path for v in chain])
 
+    def read_tag(self, tag: str) -> DataFrame:
+        """The rows that the version tagged ``tag`` wrote itself."""
+        return self.spark.read.parquet(*[v.path for v in self.versions() if v.tag == tag])
+
     def appends_since_snapshot(self) -> int:
         """Versions appended after the newest full version (0 for a fresh snapshot)."""
         return len(self._chain(None)) - 1
