@@ -3,7 +3,7 @@
 Every record is a gzip member of its own. The reader checks each member and
 record; after a failed check it searches for the next gzip header or version
 line that starts a sound record, goes on from there, and reports the bytes it
-had to leave out.
+had to leave out. These gaps go to a table of their own.
 """
 
 from __future__ import annotations
@@ -20,16 +20,20 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.session import fresh_dir
+from shoplake.session import fresh_dir, materialize
 from shoplake.sources.lake import read_table
 
 #: Shorter payloads are always stored, never replaced by a reference.
 LEAST_SHARED = 1000
-#: Bounds the size of an archive file, which is read back as a whole.
-RECORDS_PER_FILE = 5000
+#: An archive file is read back as a whole. It has at most so many groups of
+#: records, and a group ends with the record that takes it to this many bytes.
+GROUPS_PER_FILE = 64
+GROUP_BYTES = 1 << 20
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+#: A version line, header fields (which may go on in indented lines) and an empty line.
+HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\s:]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*+)*+)\r\n")
 CHUNK = 1 << 16
 
 
@@ -53,6 +57,17 @@ def _record(page_id, url: str | None, payload: bytes, digest: str, length: int,
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def _row(members: list[bytes]) -> bytes:
+    """Gzip members as one row of a text file whose rows end with a zero byte.
+
+    That byte stands for the last one of a member's length, which is zero below
+    16 MB; a longer last record is followed by an empty member that ends in zero.
+    """
+    if members[-1][-1]:
+        members = [*members, gzip.compress(b"", mtime=0)]
+    return b"".join(members)[:-1]
+
+
 def write_archive(pages: DataFrame, path: str) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) below ``path``.
 
@@ -76,16 +91,16 @@ def write_archive(pages: DataFrame, path: str) -> None:
 
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
+            out, group, size = [], [], 0
             for page, url, payload, digest, length, holder in batch.itertuples(index=False):
                 page, holder = (None if x is None else int(x) for x in (page, holder))
                 record = _record(page, url, payload, digest, length, holder if holder != page else None)
-                member = gzip.compress(record, 3, mtime=0)
-                # The writer ends every row with a zero byte. It stands for the last
-                # byte of the member's length, which is zero below 16 MB; longer
-                # records are followed by an empty member that ends in zero.
-                out.append((member if not member[-1] else member + gzip.compress(b"", mtime=0))[:-1])
-            yield pd.DataFrame({"value": out})
+                group.append(gzip.compress(record, 3, mtime=0))
+                size += len(group[-1])
+                if size >= GROUP_BYTES:
+                    out.append(_row(group))
+                    group, size = [], 0
+            yield pd.DataFrame({"value": [*out, _row(group)] if group else out}, dtype=object)
 
     (
         digested.join(shared, "digest", "left")
@@ -93,7 +108,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
         .mapInPandas(members, "value BINARY")
         .select(F.col("value").cast("string"))
         .write.option("lineSep", "\0")
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
+        .option("maxRecordsPerFile", GROUPS_PER_FILE)
         .text(path)
     )
 
@@ -110,18 +125,18 @@ def _member_at(data: memoryview, at: int) -> tuple[bytes, int]:
     return b"".join(out), end - len(unzip.unused_data)
 
 
-def _parsed(record: bytes) -> tuple[dict[str, str], bytes, int]:
-    """Header fields, block and length of the record at the start of ``record``."""
-    head, gap, _ = record.partition(b"\r\n\r\n")
-    version, *lines = head.decode("utf-8").split("\r\n")
-    if not gap or not re.fullmatch(r"WARC/1\.[01]", version):
-        raise ValueError("no version line")
+def _parsed(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
+    """Header fields and block of the record at ``at``, and where it ends."""
+    head = HEADER.match(data, at)
+    if not head:
+        raise ValueError("no record starts here")
+    lines = re.sub(r"\r\n[ \t]+", " ", head[1].decode("utf-8")).split("\r\n")
     fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-    start = len(head) + 4
-    end = start + int(fields["content-length"])
-    block = record[start:end]
-    if record[end : end + 4] != b"\r\n\r\n":
+    length = int(fields["content-length"])
+    end = head.end() + length
+    if length < 0 or data[end : end + 4] != b"\r\n\r\n":
         raise ValueError("the record does not end where it should")
+    block = data[head.end() : end]
     digest = fields.get("warc-block-digest", "")
     if digest.startswith("sha1:") and base64.b32encode(hashlib.sha1(block).digest()).decode() != digest[5:]:
         raise ValueError("the block is damaged")
@@ -142,13 +157,11 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, byte
                 content, end = _member_at(view, at)
                 inner = 0
                 while inner < len(content):
-                    fields, block, length = _parsed(content[inner:] if inner else content)
+                    fields, block, inner = _parsed(content, inner)
                     found.append((fields, block))
-                    inner += length
             else:
-                fields, block, length = _parsed(data[at:] if at else data)
+                fields, block, end = _parsed(data, at)
                 found.append((fields, block))
-                end = at + length
         except (ValueError, KeyError, zlib.error):
             gap = at if gap is None else gap
             following = START.search(data, at + 1)
@@ -213,12 +226,23 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def quarantine_gaps(records: DataFrame, path: str) -> DataFrame:
+    """The sound records of ``read_archive``; its gaps are written to a table at ``path``.
+
+    The table has a row (file, start, end) for every stretch of bytes without a
+    sound record, and none for undamaged archives. Payloads are left out.
+    """
+    found = materialize(records.drop("payload"))
+    found.where("record_type = 'gap'").select("file", "start", "end").write.parquet(path)
+    return found.where("record_type != 'gap'")
+
+
 def run_archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pages written to archives below the shared folder and read back."""
+    """All pages written to archives below the shared folder and read back.
+
+    Bytes that can't be read are listed in the table ``gaps`` beside the archives.
+    """
     path = fresh_dir(spark, "archive")
-    write_archive(read_table(spark, data_dir, "pages"), path)
-    return (
-        read_archive(spark, path)
-        .where("record_type != 'gap'")
-        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-    )
+    write_archive(read_table(spark, data_dir, "pages"), f"{path}/records")
+    found = quarantine_gaps(read_archive(spark, f"{path}/records"), f"{path}/gaps")
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

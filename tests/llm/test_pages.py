@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
+from shoplake.llm import warc
 from shoplake.llm.extraction import Slot, Wrapper, extract_text, parse
-from shoplake.llm.warc import read_archive, salvage, write_archive
+from shoplake.llm.warc import quarantine_gaps, read_archive, salvage, write_archive
 
 LONG = " words on the events of the day, told at some length" * 2
 PAGES = "page_id BIGINT, url STRING, html STRING, text STRING"
@@ -130,3 +132,42 @@ def test_plain_records_are_read_too():
     found = list(salvage(record + b"noise" + record))
     assert [(f is not None, block) for _, _, f, block in found] == [(True, b"body"), (False, b""), (True, b"body")]
     assert list(salvage(b"")) == []
+
+
+def test_reading_takes_time_in_proportion():
+    # Made up: every block is full of false starts of records.
+    block = b"WARC/1.0\r\nno field\r\n" * 500
+    record = b"WARC/1.0\r\nFolded: a\r\n b\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
+    begun = time.process_time()
+    found = list(salvage(record * 8000 + record[:-1]))
+    assert time.process_time() - begun < 20
+    assert len(found) == 8001 and found[0][2]["folded"] == "a b"
+    assert [(end - start, fields) for start, end, fields, _ in found[-1:]] == [(len(record) - 1, None)]
+
+
+def test_gaps_are_listed_in_a_table(spark, tmp_path):
+    pages, texts = _pages(spark)
+    write_archive(pages.coalesce(1), str(tmp_path / "a"))
+    (part,) = (tmp_path / "a").glob("part-*")
+    data = bytearray(part.read_bytes())
+    start, end = list(salvage(bytes(data)))[4][:2]
+    # Deliberately corrupted for this test.
+    data[start + 30 : start + 40] = bytes(10)
+    (tmp_path / "damaged").write_bytes(data)
+    sound = quarantine_gaps(read_archive(spark, str(tmp_path / "damaged")), str(tmp_path / "gaps"))
+    assert sound.count() == len(texts)
+    assert [(r["start"], r["end"]) for r in spark.read.parquet(str(tmp_path / "gaps")).collect()] == [(start, end)]
+
+
+def test_archives_are_split_by_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "GROUP_BYTES", 500)
+    monkeypatch.setattr(warc, "GROUPS_PER_FILE", 2)
+    pages, texts = _pages(spark)
+    write_archive(pages.coalesce(1), str(tmp_path / "a"))
+    assert len(list((tmp_path / "a").glob("part-*"))) > 2
+    assert read_archive(spark, str(tmp_path / "a")).where("record_type != 'gap'").count() == len(texts) + 1
+
+
+def test_archive_of_no_pages(spark, tmp_path):
+    write_archive(spark.createDataFrame([], PAGES), str(tmp_path / "a"))
+    assert quarantine_gaps(read_archive(spark, str(tmp_path / "a")), str(tmp_path / "gaps")).count() == 0
