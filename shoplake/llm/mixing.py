@@ -32,6 +32,8 @@ LARGEST_SOURCE = 0.25
 #: Languages and topics get their share to this power: small ones gain.
 TEMPER = 0.8
 MARGINS = ("source", "lang", "topic")
+#: Up to so many rates are sent to every task; more are joined by a shuffle.
+SENT_RATES = 100_000
 
 
 def _points(texts: list[str]) -> np.ndarray:
@@ -151,7 +153,8 @@ def with_mixing(
         ((own["n_tokens"] == 0) | (draw < cell["rate"])).alias("kept"),
     )
     measured = docs.select("*", topic_of("text").alias(name))
-    return measured.join(F.broadcast(rates), same, "left").select(*[F.col(f"`{c}`") for c in docs.columns], decision.alias(name))
+    rates = F.broadcast(rates) if len(cells) <= SENT_RATES else rates
+    return measured.join(rates, same, "left").select(*[F.col(f"`{c}`") for c in docs.columns], decision.alias(name))
 
 
 def mixing_rates(docs: DataFrame, weights: Mapping[str, Mapping[str | None, float]] | None = None, largest_source: float = LARGEST_SOURCE) -> DataFrame:
