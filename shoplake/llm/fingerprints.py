@@ -31,6 +31,8 @@ MOST_COMMON = 0.1
 #: Subsets take one in 2, 4, 8 ... terms, so many subsets of each size.
 SIZES = 10
 SUBSETS = 8
+#: A task hands its counts on when it holds more terms than this.
+COUNTED = 1_000_000
 
 _IN_WORDS = np.zeros(256, bool)
 _IN_WORDS[128:] = True
@@ -51,40 +53,27 @@ def distinct_terms(texts: list[str]) -> list[np.ndarray]:
 def learn_lexicon(docs: DataFrame) -> np.ndarray:
     """Sorted hashes of the terms within the frequency band, counted over all texts.
 
-    A term that reaches the band in all documents reaches it in at least one
-    partition. A first pass collects such candidates per partition, a second
-    counts them exactly. Their number is bounded by the terms of an average
-    document over the lower end of the band, whatever the number of documents.
+    Tasks count the terms of their own texts, and Spark adds the counts up. Only
+    the band itself comes to the driver. It has at most as many terms as an
+    average document, over the band's lower end, whatever the number of documents.
     """
 
-    def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms, counts, total = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        terms, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             for group in in_groups(batch["text"]):
                 new, n = np.unique(np.concatenate(distinct_terms(group)), return_counts=True)
                 both, place = np.unique(np.concatenate([terms, new]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, n]), len(both)).astype(np.int64)
-                terms, total = both, total + len(group)
-        yield pd.DataFrame({"term": terms[counts >= RAREST * total].view(np.int64)})
-
-    def count(known: np.ndarray):
-        def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            counts = np.zeros(len(known), np.int64)
-            for batch in batches:
-                for group in in_groups(batch["text"]):
-                    found = np.concatenate(distinct_terms(group))
-                    place = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
-                    counts += np.bincount(place[known[place] == found], minlength=len(known)) if len(known) else 0
-            yield pd.DataFrame({"term": known.view(np.int64), "n": counts})
-
-        return scan
-
-    texts = docs.select("text")
-    candidates = texts.mapInPandas(frequent, "term BIGINT").distinct().collect()
-    known = np.sort(np.array([r[0] for r in candidates], np.int64).view(np.uint64))
+                terms = both
+                if len(terms) > COUNTED:
+                    yield pd.DataFrame({"term": terms.view(np.int64), "n": counts})
+                    terms, counts = terms[:0], counts[:0]
+        yield pd.DataFrame({"term": terms.view(np.int64), "n": counts})
+
     total = docs.count()
-    counted = texts.mapInPandas(count(known), "term BIGINT, n BIGINT").groupBy("term").agg(F.sum("n").alias("n"))
-    kept = counted.where((F.col("n") >= RAREST * total) & (F.col("n") <= MOST_COMMON * total)).collect()
+    counted = docs.select("text").mapInPandas(count, "term BIGINT, n BIGINT").groupBy("term").agg(F.sum("n").alias("n"))
+    kept = counted.where((F.col("n") >= RAREST * total) & (F.col("n") <= MOST_COMMON * total)).select("term").collect()
     return np.sort(np.array([r["term"] for r in kept], np.int64).view(np.uint64))
 
 

@@ -13,7 +13,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shoplake.llm.fingerprints import fingerprint_documents
+from shoplake.llm import fingerprints, mixing
+from shoplake.llm.fingerprints import Fingerprinter, distinct_terms, fingerprint_documents, learn_lexicon
 from shoplake.llm.mixing import KEPT, mixing_rates, rake, target_shares
 from shoplake.llm.near_dedup import BATCH, MISS, _fewest_matches, near_duplicates
 from shoplake.llm.packing import hilbert_keys, pack_documents
@@ -141,6 +142,36 @@ def test_fingerprints_of_odd_rows(odd_docs):
             assert prints.setdefault(texts[r["doc_id"]] or "", r["fingerprint"]) == r["fingerprint"]
 
 
+def _terms(text):
+    return set(re.findall(r"(?:[a-z0-9]|[^\x00-\x7f])+", re.sub(r"[A-Z]", lambda m: m[0].lower(), text or "")))
+
+
+def test_lexicon_counts_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "COUNTED", 40)
+    rnd = np.random.default_rng(4)
+    # Word k is in about one text of k; most words are rare.
+    texts = [" ".join(f"W{k}, É{k}" for k in range(1, 900) if rnd.random() < 1 / k) for _ in range(1000)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text STRING").repartition(100)
+    held = Counter(t for text in texts for t in _terms(text))
+    band = [t for t, n in held.items() if 5 <= n <= 100]
+    assert 100 < len(band) < len(held)
+    assert learn_lexicon(docs).tolist() == distinct_terms([" ".join(band)])[0].tolist()
+
+
+def test_values_are_equal_where_the_subsets_terms_are():
+    rnd = np.random.default_rng(5)
+    words = [f"w{k}" for k in range(300)]
+    of = Fingerprinter(distinct_terms([" ".join(words[:200])])[0])
+    texts = [" ".join(rnd.choice(words, 40)) for _ in range(20)]
+    texts += [t.replace(t.split()[3], "w7") for t in texts]
+    prints = [of(t) for t in distinct_terms(texts)]
+    subsets = {w: of(distinct_terms([w])[0]) != 0 for w in words[:200]}
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            changed = [subsets[w] for w in _terms(a) ^ _terms(b) if w in subsets]
+            assert ((prints[i] == prints[j]) == ~np.any([np.zeros(len(prints[i]), bool), *changed], axis=0)).mean() > 0.98
+
+
 def test_raking_meets_all_margins():
     rnd = np.random.default_rng(1)
     tokens = rnd.integers(100, 1000, 24).astype(float)
@@ -181,6 +212,12 @@ def test_targets_stay_within_limits_and_tokens():
     assert np.allclose(found, [1 - 0.1 / KEPT, 0.05 / KEPT, 0.05 / KEPT])
 
 
+def test_rates_may_be_too_many_to_send(odd_docs, monkeypatch):
+    sent = Counter(mixing_rates(odd_docs).collect())
+    monkeypatch.setattr(mixing, "SENT_RATES", 0)
+    assert Counter(mixing_rates(odd_docs).collect()) == sent
+
+
 def test_mixing_keeps_every_row_and_column(odd_docs):
     found = mixing_rates(odd_docs)
     assert found.columns == ["doc_id", "text", "lang", "source", "n_chars", "topic", "n_tokens", "rate", "kept"]
