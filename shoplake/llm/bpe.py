@@ -45,6 +45,13 @@ def _ids(*tokens: int) -> bytes:
     return b"".join(t.to_bytes(4, "little") for t in tokens)
 
 
+def _spelled(word: str) -> str:
+    """A word with each of its UTF-8 bytes as one visible character."""
+    if word.isascii() and word.isprintable():
+        return word
+    return word.encode("utf-8").decode("latin-1").translate(_VISIBLE)
+
+
 class Merges:
     """The merge rules of a BPE vocabulary, and what follows from them for neighbours."""
 
@@ -61,6 +68,7 @@ class Merges:
             if a in whole and b in whole and not self._crossed(left, right, rank):
                 whole[a + b] = both
         self.tokens = {t.removesuffix(suffix) + END if t.endswith(suffix) else t: i for t, i in whole.items()}
+        self.packed = {i: _ids(i) for i in self.tokens.values()}
         self.separate = lru_cache(1 << 18)(lambda a, b: not self._crossed(a, b))
 
     def _crossed(self, a: int, b: int, own: int | None = None) -> bool:
@@ -93,8 +101,7 @@ def encode_words(words: list[str], merges: Merges) -> Iterator[tuple[str, bytes]
     and ``encoded`` hold, for each node on the path, its last token, where that
     token starts, and all ids up to the node.
     """
-    tokens, separate = merges.tokens, merges.separate
-    packed = {t: _ids(t) for t in tokens.values()}
+    tokens, separate, packed = merges.tokens, merges.separate, merges.packed
     last, starts, encoded, path = [-1], [0], [b""], ""
     for word in sorted(words):
         shared = len(os.path.commonprefix((path, word)))
@@ -155,7 +162,7 @@ class TextEncoder:
         known, parts = self._known, [self._parts(t) for t in texts]
         new = set().union(*parts).difference(known)
         strange = [w for w in new if w[0] == " "]
-        spelled = {w.encode("utf-8").decode("latin-1").translate(_VISIBLE): w for w in new if w[0] != " "}
+        spelled = {_spelled(w): w for w in new if w[0] != " "}
         known.update((spelled[w], ids) for w, ids in encode_words(list(spelled), self._merges))
         for word, found in zip(strange, self._tokenizer.encode_batch_fast(strange, add_special_tokens=False)):
             known[word] = _ids(*found.ids)

@@ -8,16 +8,18 @@ so sequences hold related documents and only the last one needs padding.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.bpe import text_encoder
+from shoplake.llm.bpe import TextEncoder
 from shoplake.llm.ordering import running_total
 from shoplake.llm.token_counts import in_groups
 from shoplake.session import materialize
@@ -28,6 +30,32 @@ END = 2
 BITS = 10
 DIMENSIONS = 3
 
+
+class JoinedWordEncoder(TextEncoder):
+    """Has the tokenizer encode all new words in one call, as a text of their own."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        suffix = json.loads(definition)["model"]["end_of_word_suffix"]
+        self._ends = np.array([name.endswith(suffix) for name in self.names])
+
+    def encode_new(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        found = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, "<u4")
+        cuts = 4 * (np.flatnonzero(self._ends[ids]) + 1)
+        if len(cuts) != len(words):
+            # The tokenizer cut some word that is one to us.
+            return super().encode_new(words)
+        data = ids.tobytes()
+        return ((w, data[a:b]) for w, a, b in zip(words, [0, *cuts.tolist()], cuts.tolist()))
+
+
+@lru_cache(maxsize=2)
+def _encoder(definition: str) -> JoinedWordEncoder:
+    """Kept by the worker process, so that later tasks find its words known."""
+    return JoinedWordEncoder(definition)
+
+
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Position along the Hilbert curve of each row of non-negative coordinates.
 
@@ -77,7 +105,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, e
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, last = text_encoder(known.value), end.to_bytes(4, "little")
+        encoder, last = _encoder(known.value), end.to_bytes(4, "little")
         directions = np.random.default_rng(5).standard_normal((1 << 16, DIMENSIONS), np.float32)
         for batch in batches:
             at = 0
