@@ -14,7 +14,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -128,13 +128,22 @@ class TextEncoder:
     """Token ids of whole texts under a lower-case BPE vocabulary with word ends."""
 
     def __init__(self, definition: str) -> None:
-        model = json.loads(definition)["model"]
-        self._merges = Merges(model["vocab"], model["merges"], model["end_of_word_suffix"])
+        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._strange = [*CONTROLS, *(t.content for t in self._tokenizer.get_added_tokens_decoder().values())]
         self.names = [self._tokenizer.id_to_token(i) for i in range(self._tokenizer.get_vocab_size())]
         self._known: dict[str, bytes] = {}
 
+    @cached_property
+    def _merges(self) -> Merges:
+        model = json.loads(self._definition)["model"]
+        return Merges(model["vocab"], model["merges"], model["end_of_word_suffix"])
+
+    def encode_new(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Distinct words, as ``WORD_PARTS`` finds them, with their token ids."""
+        spelled = {_spelled(w): w for w in words}
+        return ((spelled[w], ids) for w, ids in encode_words(list(spelled), self._merges))
+
     def _is_plain(self, text: str) -> bool:
         """Whether ``WORD_PARTS`` splits the text as the tokenizer does."""
         try:
@@ -162,8 +171,7 @@ class TextEncoder:
         known, parts = self._known, [self._parts(t) for t in texts]
         new = set().union(*parts).difference(known)
         strange = [w for w in new if w[0] == " "]
-        spelled = {_spelled(w): w for w in new if w[0] != " "}
-        known.update((spelled[w], ids) for w, ids in encode_words(list(spelled), self._merges))
+        known.update(self.encode_new([w for w in new if w[0] != " "]))
         for word, found in zip(strange, self._tokenizer.encode_batch_fast(strange, add_special_tokens=False)):
             known[word] = _ids(*found.ids)
         return [b"".join(map(known.__getitem__, p)) for p in parts]

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shoplake.llm.bpe import TextEncoder, encode_documents
+from shoplake.llm.packing import JoinedWordEncoder
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 pytestmark = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
@@ -21,10 +22,11 @@ def path():
     return os.path.join(TOKENIZERS, "word_bpe_49k.json")
 
 
-def test_ids_equal_the_library(path):
+@pytest.mark.parametrize("kind", [TextEncoder, JoinedWordEncoder])
+def test_ids_equal_the_library(path, kind):
     with open(path, encoding="utf-8") as f:
         definition = f.read()
-    library, encoder = Tokenizer.from_str(definition), TextEncoder(definition)
+    library, encoder = Tokenizer.from_str(definition), kind(definition)
     rnd = random.Random(1)
     letters = "abcdefghijklmnopqrstuvwxyzABCÄéß'''s   \n\t.,!?_-12½\xa0\x85\x1cć’—"
     # Made-up texts: every single character up to U+07FF, random words, random Latin-1.
