@@ -3,9 +3,11 @@ parsed once per row, lines are shuffled once, no hot key is windowed alone."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from shoplake.plans import events, ingest, sales
+from shoplake.plans import approx, events, ingest, models, quality, sales, stock, upkeep
 from shoplake.sources.lake import read_table
 
 
@@ -55,3 +57,25 @@ def test_customer_sequences_are_not_windowed_by_customer_alone(spark, small_dir)
     for line in plan.splitlines():
         if "Window [" in line:
             assert "_pid" in line, line
+
+
+def test_lines_per_task_are_bounded(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 100)
+    items = read_table(spark, small_dir, "order_items")
+    lines = sales.lines_by_order(items)
+    assert lines.rdd.getNumPartitions() >= items.count() / 100
+
+
+#: Queries that sum or filter lines by order, with the tables they take.
+BY_ORDER = [
+    (stock.stock_cover, "products", "order_items", "shop_orders"),
+]
+
+
+@pytest.mark.parametrize("query, tables", [(q, t) for q, *t in BY_ORDER], ids=lambda x: getattr(x, "__name__", ""))
+def test_queries_bound_lines_per_task(spark, small_dir, monkeypatch, query, tables):
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 100)
+    tables = [read_table(spark, small_dir, t) for t in tables]
+    parts = -(-read_table(spark, small_dir, "order_items").where("order_item_order_id IS NOT NULL").count() // 100)
+    exchanges = re.findall(r"hashpartitioning\(order_item_order_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan_of(query(*tables)))
+    assert exchanges and all(int(n) >= parts for n in exchanges)
