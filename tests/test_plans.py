@@ -69,6 +69,7 @@ def test_lines_per_task_are_bounded(spark, small_dir, monkeypatch):
 #: Queries that sum or filter lines by order, with the tables they take.
 BY_ORDER = [
     (stock.stock_cover, "products", "order_items", "shop_orders"),
+    (quality.orphan_order_items, "order_items", "shop_orders"),
 ]
 
 
