@@ -70,6 +70,7 @@ def test_lines_per_task_are_bounded(spark, small_dir, monkeypatch):
 BY_ORDER = [
     (stock.stock_cover, "products", "order_items", "shop_orders"),
     (quality.orphan_order_items, "order_items", "shop_orders"),
+    (sales.product_rank_per_month, "order_items", "shop_orders"),
 ]
 
 
