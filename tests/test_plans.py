@@ -71,6 +71,7 @@ BY_ORDER = [
     (stock.stock_cover, "products", "order_items", "shop_orders"),
     (quality.orphan_order_items, "order_items", "shop_orders"),
     (sales.product_rank_per_month, "order_items", "shop_orders"),
+    (sales.order_totals, "order_items"),
 ]
 
 
