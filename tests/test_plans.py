@@ -72,6 +72,7 @@ BY_ORDER = [
     (quality.orphan_order_items, "order_items", "shop_orders"),
     (sales.product_rank_per_month, "order_items", "shop_orders"),
     (sales.order_totals, "order_items"),
+    (sales.daily_revenue, "order_items", "shop_orders"),
 ]
 
 
