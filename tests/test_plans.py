@@ -73,6 +73,7 @@ BY_ORDER = [
     (sales.product_rank_per_month, "order_items", "shop_orders"),
     (sales.order_totals, "order_items"),
     (sales.daily_revenue, "order_items", "shop_orders"),
+    (sales.customer_lifetime_value, "shop_orders", "order_items"),
 ]
 
 
