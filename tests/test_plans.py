@@ -75,6 +75,7 @@ BY_ORDER = [
     (sales.daily_revenue, "order_items", "shop_orders"),
     (sales.customer_lifetime_value, "shop_orders", "order_items"),
     (approx.approx_order_value_quantiles, "order_items", "shop_orders"),
+    (sales.monthly_revenue_growth, "order_items", "shop_orders"),
 ]
 
 
