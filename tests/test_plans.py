@@ -76,6 +76,7 @@ BY_ORDER = [
     (sales.customer_lifetime_value, "shop_orders", "order_items"),
     (approx.approx_order_value_quantiles, "order_items", "shop_orders"),
     (sales.monthly_revenue_growth, "order_items", "shop_orders"),
+    (models.rfm_features, "shop_orders", "order_items"),
 ]
 
 
