@@ -77,6 +77,7 @@ BY_ORDER = [
     (approx.approx_order_value_quantiles, "order_items", "shop_orders"),
     (sales.monthly_revenue_growth, "order_items", "shop_orders"),
     (models.rfm_features, "shop_orders", "order_items"),
+    (sales.revenue_by_status, "order_items", "shop_orders"),
 ]
 
 
