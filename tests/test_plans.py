@@ -78,6 +78,7 @@ BY_ORDER = [
     (sales.monthly_revenue_growth, "order_items", "shop_orders"),
     (models.rfm_features, "shop_orders", "order_items"),
     (sales.revenue_by_status, "order_items", "shop_orders"),
+    (upkeep.revenue_restatements, "shop_orders", "order_updates", "order_items"),
 ]
 
 
