@@ -79,6 +79,7 @@ BY_ORDER = [
     (models.rfm_features, "shop_orders", "order_items"),
     (sales.revenue_by_status, "order_items", "shop_orders"),
     (upkeep.revenue_restatements, "shop_orders", "order_updates", "order_items"),
+    (sales.revenue_by_city, "order_items", "shop_orders", "customers"),
 ]
 
 
