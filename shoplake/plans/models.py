@@ -3,8 +3,11 @@ product recommendations, churn scores and an order-volume forecast."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.ranking import rank_by
-from shoplake.plans.sales import ORDER_KEY, PRODUCT_KEY, customer_lifetime_value, unique_items
+from shoplake.plans.sales import ORDER_KEY, PRODUCT_KEY, customer_lifetime_value, lines_by_order
 from shoplake.session import materialize
 from shoplake.sources.lake import read_table
 
@@ -58,7 +61,7 @@ def customer_segments(
 
 def purchase_feedback(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Implicit feedback: units of each product bought by each customer."""
-    lines = unique_items(items, ORDER_KEY, PRODUCT_KEY, "order_item_quantity").where(
+    lines = lines_by_order(items.where(F.col(ORDER_KEY).isNotNull()), PRODUCT_KEY, "order_item_quantity").where(
         F.col(PRODUCT_KEY).isNotNull() & (F.col("order_item_quantity") > 0)
     )
     heads = orders.where(F.col("order_customer_id").isNotNull()).select("orders_id", "order_customer_id")
@@ -72,6 +75,66 @@ def purchase_feedback(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def best_items(users: DataFrame, items: DataFrame, n: int, at_once: int = 4096) -> DataFrame:
+    """The ``n`` highest inner products of each user's factors with items' factors.
+
+    Both tables have ``id`` and ``features``; the result has user, rank, item and
+    score. No score exceeds the product of the two vectors' lengths. Users meet the
+    longest items first, ``at_once`` and then more at a time, and are done when no
+    item left is long enough to beat their ``n``-th score. Popular items have long
+    vectors, so few items are scored although the answer is exact.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
+    items = materialize(items.select("id", "features", length.alias("length")))
+    result = "id INT, features ARRAY<FLOAT>, items ARRAY<INT>, scores ARRAY<FLOAT>, open BOOLEAN"
+    waiting = users.select(
+        "id", "features", F.array().cast("array<int>").alias("items"), F.array().cast("array<float>").alias("scores")
+    )
+    left, done = items, []
+    while part := left.orderBy(F.desc("length"), "id").limit(at_once).collect():
+        last = part[-1]
+        left = items.where((F.col("length") < last["length"]) | ((F.col("length") == last["length"]) & (F.col("id") > last["id"])))
+        seen = materialize(waiting.mapInPandas(_scorer(part, n), result))
+        done.append(seen.where(~F.col("open")))
+        waiting = seen.where("open")
+        if waiting.isEmpty():
+            break
+        at_once = min(2 * at_once, 65_536)
+    found = waiting.select("id", "items", "scores")
+    for rows in done:
+        found = found.unionByName(rows.select("id", "items", "scores"))
+    return found.select(F.col("id").alias("user"), F.posexplode(F.arrays_zip("items", "scores")).alias("pos", "best")).select(
+        "user", (F.col("pos") + 1).cast("int").alias("rank"), F.col("best.items").alias("item"), F.col("best.scores").cast("double").alias("score")
+    )
+
+
+def _scorer(part: list, n: int):
+    """Adds the items of ``part`` to each user's best; a user stays open if shorter items may still enter."""
+    ids = np.array([r["id"] for r in part], np.int32)
+    factors = np.array([r["features"] for r in part], np.float32)
+    # A little more than the length of any item left, for rounding.
+    longest = part[-1]["length"] * (1 + 1e-5)
+    step = max(1, 4_000_000 // len(part))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), step):
+                users = batch.iloc[at : at + step]
+                vectors = np.stack(users["features"]).astype(np.float32)
+                scores = vectors @ factors.T
+                best = np.argpartition(-scores, min(n, len(ids)) - 1, axis=1)[:, :n]
+                scores = np.hstack([np.stack(users["scores"]).astype(np.float32), np.take_along_axis(scores, best, axis=1)])
+                found = np.hstack([np.stack(users["items"]).astype(np.int32), ids[best]])
+                order = np.lexsort((found, -scores), axis=1)[:, :n]
+                scores, found = np.take_along_axis(scores, order, axis=1), np.take_along_axis(found, order, axis=1)
+                is_open = (scores[:, -1] < np.linalg.norm(vectors, axis=1) * longest) | (scores.shape[1] < n)
+                yield pd.DataFrame(
+                    {"id": users["id"].to_numpy(), "features": list(vectors), "items": list(found), "scores": list(scores), "open": is_open}
+                )
+
+    return score
+
+
 def product_recommendations(
     items: DataFrame, orders: DataFrame, n: int = 10, rank: int = 16, seed: int = 3
 ) -> DataFrame:
@@ -93,15 +156,8 @@ def product_recommendations(
         coldStartStrategy="drop", nonnegative=True,
     )
     model = als.fit(feedback)
-    recs = model.recommendForAllUsers(n)
-    return recs.select(
-        "user", F.posexplode("recommendations").alias("pos", "rec")
-    ).select(
-        "user",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.item").alias("item"),
-        F.col("rec.rating").cast("double").alias("score"),
-    ).join(users, "user").join(products, "item").select("customer_id", "rank", "product_id", "score")
+    recs = best_items(model.userFactors, model.itemFactors, n)
+    return recs.join(users, "user").join(products, "item").select("customer_id", "rank", "product_id", "score")
 
 
 def churn_features(orders: DataFrame, items: DataFrame, start: str, end: str) -> DataFrame:

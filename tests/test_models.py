@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.plans import models
@@ -147,3 +149,23 @@ def test_churn_model_held_out(spark):
     neg = [scored[c] for c in held_out if loyal[c]]
     auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert auc > 0.9
+
+
+def test_best_items_are_those_of_all_scores(spark):
+    # Made-up factors: lengths that differ much (few items are scored) and hardly (all are).
+    random = np.random.default_rng(5)
+    for spread in (1.0, 0.01):
+        users, items = random.random((40, 4)).astype("f4"), (random.random((300, 4)) * random.pareto(1 / spread, (300, 1)) + 0.1).astype("f4")
+        tables = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "id INT, features ARRAY<FLOAT>") for m in (users, items)]
+        found = models.best_items(*tables, n=5, at_once=16).collect()
+        assert len(found) == 40 * 5
+        expected = -np.sort(-(users @ items.T), axis=1)
+        for r in found:
+            assert r["score"] == pytest.approx(expected[r["user"], r["rank"] - 1], rel=1e-5)
+            assert r["score"] == pytest.approx(float(users[r["user"]] @ items[r["item"]]), rel=1e-5)
+
+
+def test_best_items_with_fewer_items_than_asked(spark):
+    users, items = (spark.createDataFrame([(1, [1.0]), (2, [2.0])], "id INT, features ARRAY<FLOAT>") for _ in range(2))
+    found = models.best_items(users, items, n=5).orderBy("user", "rank").collect()
+    assert [(r["user"], r["rank"], r["item"]) for r in found] == [(1, 1, 2), (1, 2, 1), (2, 1, 2), (2, 2, 1)]
