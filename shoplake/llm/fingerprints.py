@@ -126,7 +126,9 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     lexicon = spark.sparkContext.broadcast(learn_lexicon(docs))
     columns = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    result = "doc_id BIGINT, n_chars BIGINT, edited_sha256 STRING, fingerprint STRING, edited_fingerprint STRING, near_edited DOUBLE, near_next DOUBLE"
+    # Digests stay binary until the end: the saved rows take half the space.
+    digests = ("edited_sha256", "fingerprint", "edited_fingerprint")
+    result = "doc_id BIGINT, n_chars BIGINT, edited_sha256 BINARY, fingerprint BINARY, edited_fingerprint BINARY, near_edited DOUBLE, near_next DOUBLE"
 
     def compare(ids: list, texts: list[str]) -> pd.DataFrame:
         """Rows for all texts but the last, each with its successor."""
@@ -136,8 +138,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         other = [of(t) for t in distinct_terms(edited)] if edited else []
         rows = [
             (
-                doc, len(text), hashlib.sha256(new.encode("utf-8", "surrogatepass")).hexdigest(),
-                a.astype(">u2").tobytes().hex(), b.astype(">u2").tobytes().hex(), likeness(a, b), likeness(a, after),
+                doc, len(text), hashlib.sha256(new.encode("utf-8", "surrogatepass")).digest(),
+                a.astype(">u2").tobytes(), b.astype(">u2").tobytes(), likeness(a, b), likeness(a, after),
             )
             for doc, text, new, a, b, after in zip(ids, texts, edited, own, other, own[1:])
         ]
@@ -180,7 +182,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     lasts = (
         found.where("end = 'last'").select("part", F.col("doc_id").cast("string"), "text").join(following, "part").join(firsts, "next")
     )
-    return found.where("end IS NULL").select(columns).unionByName(lasts.select("doc_id", "text", "after").mapInPandas(complete, result))
+    rows = found.where("end IS NULL").select(columns).unionByName(lasts.select("doc_id", "text", "after").mapInPandas(complete, result))
+    return rows.select(*[F.lower(F.hex(c)).alias(c) if c in digests else c for c in columns])
 
 
 def run_fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
