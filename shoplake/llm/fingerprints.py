@@ -33,6 +33,8 @@ SIZES = 10
 SUBSETS = 8
 #: A task hands its counts on when it holds more terms than this.
 COUNTED = 1_000_000
+#: Up to so many terms are sent to every task; more are not worth it.
+SENT = 1_000_000
 
 _IN_WORDS = np.zeros(256, bool)
 _IN_WORDS[128:] = True
@@ -53,26 +55,34 @@ def distinct_terms(texts: list[str]) -> list[np.ndarray]:
 def learn_lexicon(docs: DataFrame) -> np.ndarray:
     """Sorted hashes of the terms within the frequency band, counted over all texts.
 
-    Tasks count the terms of their own texts, and Spark adds the counts up. Only
-    the band itself comes to the driver. It has at most as many terms as an
-    average document, over the band's lower end, whatever the number of documents.
+    Tasks count the terms of their own texts, and Spark adds the counts up. A term
+    that is frequent enough in all texts is so in the texts of some count, too:
+    these terms are found first, so that the counts of the many rare ones are not
+    shuffled. Only the band itself comes to the driver. It has at most as many terms
+    as an average document, over the band's lower end, whatever the number of documents.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        terms, counts, texts = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
         for batch in batches:
             for group in in_groups(batch["text"]):
+                texts += len(group)
                 new, n = np.unique(np.concatenate(distinct_terms(group)), return_counts=True)
                 both, place = np.unique(np.concatenate([terms, new]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, n]), len(both)).astype(np.int64)
                 terms = both
                 if len(terms) > COUNTED:
-                    yield pd.DataFrame({"term": terms.view(np.int64), "n": counts})
-                    terms, counts = terms[:0], counts[:0]
-        yield pd.DataFrame({"term": terms.view(np.int64), "n": counts})
+                    yield pd.DataFrame({"term": terms.view(np.int64), "n": counts, "texts": texts})
+                    terms, counts, texts = terms[:0], counts[:0], 0
+        yield pd.DataFrame({"term": terms.view(np.int64), "n": counts, "texts": texts})
 
     total = docs.count()
-    counted = docs.select("text").mapInPandas(count, "term BIGINT, n BIGINT").groupBy("term").agg(F.sum("n").alias("n"))
+    parts = docs.select("text").mapInPandas(count, "term BIGINT, n BIGINT, texts BIGINT")
+    # One less than the share asks for, as products are rounded.
+    frequent = materialize(parts.where(F.col("n") + 1 >= RAREST * F.col("texts")).select("term").distinct())
+    if frequent.count() <= SENT:
+        parts = parts.join(F.broadcast(frequent), "term", "left_semi")
+    counted = parts.groupBy("term").agg(F.sum("n").alias("n"))
     kept = counted.where((F.col("n") >= RAREST * total) & (F.col("n") <= MOST_COMMON * total)).select("term").collect()
     return np.sort(np.array([r["term"] for r in kept], np.int64).view(np.uint64))
 

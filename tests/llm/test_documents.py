@@ -20,6 +20,7 @@ from shoplake.llm.near_dedup import BATCH, MISS, _fewest_matches, near_duplicate
 from shoplake.llm.packing import hilbert_keys, pack_documents
 from shoplake.llm.sharding import Permutation, shard_documents
 from shoplake.llm.token_counts import count_tokens
+from shoplake.session import materialize
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 with_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
@@ -146,18 +147,32 @@ def _terms(text):
     return set(re.findall(r"(?:[a-z0-9]|[^\x00-\x7f])+", re.sub(r"[A-Z]", lambda m: m[0].lower(), text or "")))
 
 
-def test_lexicon_counts_all_texts(spark, monkeypatch):
-    monkeypatch.setattr(fingerprints, "COUNTED", 40)
+def _mostly_rare_words():
+    """Texts made up for the test: word k is in about one text of k."""
     rnd = np.random.default_rng(4)
-    # Word k is in about one text of k; most words are rare.
-    texts = [" ".join(f"W{k}, É{k}" for k in range(1, 900) if rnd.random() < 1 / k) for _ in range(1000)]
-    docs = spark.createDataFrame([(t,) for t in texts], "text STRING").repartition(100)
+    return [" ".join(f"W{k}, É{k}" for k in range(1, 900) if rnd.random() < 1 / k) for _ in range(1000)]
+
+
+@pytest.mark.parametrize("parts, counted, sent", [(100, 40, 10**6), (2, 10**6, 10**6), (2, 10**6, 0)])
+def test_lexicon_counts_all_texts(spark, monkeypatch, parts, counted, sent):
+    monkeypatch.setattr(fingerprints, "COUNTED", counted)
+    monkeypatch.setattr(fingerprints, "SENT", sent)
+    texts = _mostly_rare_words()
+    docs = spark.createDataFrame([(t,) for t in texts], "text STRING").repartition(parts)
     held = Counter(t for text in texts for t in _terms(text))
     band = [t for t, n in held.items() if 5 <= n <= 100]
     assert 100 < len(band) < len(held)
     assert learn_lexicon(docs).tolist() == distinct_terms([" ".join(band)])[0].tolist()
 
 
+def test_rare_terms_are_left_out_before_counts_are_shuffled(spark, monkeypatch):
+    saved = []
+    monkeypatch.setattr(fingerprints, "materialize", lambda df: saved.append(materialize(df)) or saved[-1])
+    texts = _mostly_rare_words()
+    learn_lexicon(spark.createDataFrame([(t,) for t in texts], "text STRING").repartition(2))
+    assert len(saved) == 1 and saved[0].count() < 0.8 * len({t for text in texts for t in _terms(text)})
+
+
 def test_values_are_equal_where_the_subsets_terms_are():
     rnd = np.random.default_rng(5)
     words = [f"w{k}" for k in range(300)]
